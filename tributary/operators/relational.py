@@ -247,7 +247,7 @@ def global_rank(df: DataFrame, order, rank_col: str = "position") -> DataFrame:
     ).fillna(0, ["_off"])
     # One row per partition: the offsets table is bounded by the partition count.
     out = tagged.join(F.broadcast(offsets), "_pid")
-    pos = F.col("_off") + F.bitwise_and(F.col("_mid"), F.lit((1 << 33) - 1)) + F.lit(1)
+    pos = F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)
     return out.withColumn(rank_col, pos.cast("int")).drop("_mid", "_pid", "_off")
 
 
