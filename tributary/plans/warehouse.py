@@ -58,14 +58,15 @@ def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Dat
 
 def row_counts(tables: dict[str, DataFrame], rejects: DataFrame) -> DataFrame:
     """Loaded and rejected row counts per table, counted from what was written."""
-    out = None
+    parts = [rejects.select("table_name", F.lit(0).alias("loaded"), F.lit(1).alias("rejected"))]
     for spec in STAR_TABLES:
-        loaded = tables[spec.name].agg(F.count(F.lit(1)).alias("loaded_rows"))
-        rejected = (rejects.where(F.col("table_name") == spec.name)
-                    .agg(F.count(F.lit(1)).alias("rejected_rows")))
-        row = loaded.crossJoin(rejected).select(F.lit(spec.name).alias("table_name"), "loaded_rows", "rejected_rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+        parts.append(tables[spec.name].agg(F.count(F.lit(1)).alias("loaded"))
+                     .select(F.lit(spec.name).alias("table_name"), "loaded", F.lit(0).alias("rejected")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("table_name").agg(F.sum("loaded").cast("bigint").alias("loaded_rows"),
+                                           F.sum("rejected").cast("bigint").alias("rejected_rows"))
 
 
 def ssb_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:

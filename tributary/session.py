@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,3 +96,24 @@ def is_local(path: str) -> bool:
 def makedirs(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Arrow UDFs), once per session.
+
+    The archive is written below the shared checkpoint folder so every executor can fetch it.
+    """
+    if spark.conf.get("tributary.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    makedirs(target)
+    archive = f"{local_path(target)}/tributary.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tributary", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("tributary.shipped", "true")
