@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import NON_WORD_RUN, WHITESPACE_TOKEN
-from tributary.operators.relational import global_rank
+from tributary.operators.relational import global_rank, spread
 
 # ------------------------------------------------------------------------- keyed aggregates
 
@@ -63,7 +63,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def word_count(df: DataFrame, col: str) -> DataFrame:
     """Occurrences of each whitespace-separated word; case and punctuation stay."""
-    words = df.select(F.explode(F.regexp_extract_all(F.col(col), F.lit(WHITESPACE_TOKEN), 0)).alias("word"))
+    words = spread(df).select(F.explode(F.regexp_extract_all(F.col(col), F.lit(WHITESPACE_TOKEN), 0)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -71,7 +71,7 @@ def word_count_normalized(df: DataFrame, col: str, keep_empty: bool = False,
                           rank_col: str | None = "position") -> DataFrame:
     """Lower-cased words split on runs of non-word characters, counted and ranked from
     least to most frequent (ties by word)."""
-    words = df.select(F.explode(F.split(F.lower(F.col(col)), NON_WORD_RUN)).alias("word"))
+    words = spread(df).select(F.explode(F.split(F.lower(F.col(col)), NON_WORD_RUN)).alias("word"))
     if not keep_empty:
         words = words.where(F.col("word") != "")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

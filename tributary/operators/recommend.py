@@ -23,15 +23,27 @@ HOT_USER_ROWS = 50_000
 def co_ratings(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     """Every pair of one user's rating rows a, b with a.item_id < b.item_id as
     ``(item1, item2, x, y)``; duplicate rows and re-ratings give further pairs."""
-    r = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"),
+    r = ratings.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"),
                        F.xxhash64(*ratings.columns).alias("_row"))
     chunks = (r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > hot_rows)
               .select("user_id", F.ceil(F.col("n") / hot_rows).cast("int").alias("_b")))
+    chunks = chunks.cache()
+    # The join multiplies rows, so its input is spread over a fixed number of tasks instead
+    # of letting adaptive execution merge the (small) input into a few partitions.
+    parts = max(int(r.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                r.sparkSession.sparkContext.defaultParallelism * 4)
+    if chunks.isEmpty():
+        # No user is large enough to need splitting: a plain self-join on user.
+        r = r.repartition(parts, "user_id")
+        a = r.select("user_id", F.col("item_id").alias("item1"), F.col("rating").alias("x"))
+        b = r.select("user_id", F.col("item_id").alias("item2"), F.col("rating").alias("y"))
+        return a.join(b, "user_id").where(F.col("item1") < F.col("item2")).select("item1", "item2", "x", "y")
     chunks = broadcast_if_small(chunks, 1_000_000)
     r = (r.join(chunks, "user_id", "left")
          .withColumn("_b", F.coalesce("_b", F.lit(1)))
-         .withColumn("_chunk", F.pmod(F.xxhash64("_row", "item_id"), F.col("_b")).cast("int")))
+         .withColumn("_chunk", F.pmod(F.xxhash64("_row", "item_id"), F.col("_b")).cast("int"))
+         .repartition(parts, "user_id"))
     # Side a pairs its chunk with every chunk of the user; side b does the converse, so each
     # pair of rows meets under exactly one key whatever chunks the rows fell into.
     a = r.select("user_id", F.col("item_id").alias("item1"), F.col("rating").alias("x"),
@@ -49,8 +61,8 @@ def item_cosine_similarity(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) ->
     sums = pairs.groupBy("item1", "item2").agg(
         F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("y") * F.col("y")).alias("syy"), F.count(F.lit(1)).alias("pairs"))
-    denom = F.sqrt("sxx") * F.sqrt("syy")
-    score = F.when(denom == 0, F.lit(0.0)).otherwise(F.col("sxy") / denom)
+    denom = F.sqrt(F.col("sxx").cast("double")) * F.sqrt(F.col("syy").cast("double"))
+    score = F.when(denom == 0, F.lit(0.0)).otherwise(F.col("sxy").cast("double") / denom)
     return sums.select("item1", "item2", score.alias("score"), "pairs")
 
 

@@ -164,6 +164,15 @@ def get_by_ids(df: DataFrame, key: str, ids: Sequence) -> DataFrame:
     return df.where(F.col(key).isin(wanted))
 
 
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread a frame read as few partitions over the cluster before a step that multiplies
+    its rows (tokenizing, exploding, pairing); frames already split finely pass unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism * factor
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 # ---------------------------------------------------------------------------------- joins
 
 

@@ -63,12 +63,23 @@ def _ratings(spark, data_dir):
     return read_table(spark, data_dir, "ratings")
 
 
+_PAIR_TABLES: dict[tuple, str] = {}
+
+
+def pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-pair similarity table, written once per session and data folder."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PAIR_TABLES:
+        sims = rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
+        path = f"{work_dir(spark, 'item_pairs')}/pairs"
+        sims.write.mode("overwrite").parquet(path)
+        _PAIR_TABLES[key] = path
+    return spark.read.parquet(_PAIR_TABLES[key])
+
+
 def item_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of every co-rated item pair, written as a table for reuse."""
-    sims = rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
-    path = f"{work_dir(spark, 'item_pairs')}/pairs"
-    sims.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return pair_table(spark, data_dir)
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +91,7 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_titles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's ten most similar items above the limits."""
-    sims = rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
-    return rec.similar_items_all(sims, MIN_SCORE, MIN_PAIRS, TOP_K)
+    return rec.similar_items_all(pair_table(spark, data_dir), MIN_SCORE, MIN_PAIRS, TOP_K)
 
 
 def _model(spark, ratings):
