@@ -121,11 +121,9 @@ def test_window_free_group_rank_with_hot_group(spark):
     rows = [(0, random.randint(0, 10_000)) for _ in range(4000)] + [(u, random.randint(0, 50)) for u in range(1, 40) for _ in range(5)]
     df = spark.createDataFrame(rows, "u int, t int").repartition(5)
     ranked = group_rank(df, ["u"], [F.col("t")], "p")
-    w = Window.partitionBy("u").orderBy("t")
     check = ranked.withColumn("t_at", F.first("t").over(Window.partitionBy("u", "p")))
     assert check.groupBy("u").agg(F.min("p"), F.max("p"), F.count("*").alias("n"), F.count_distinct("p").alias("d")) \
         .where("`min(p)` != 1 or `max(p)` != n or d != n").count() == 0
     # positions follow the order within each group
     bad = ranked.withColumn("prev", F.lag("t").over(Window.partitionBy("u").orderBy("p"))).where("prev > t")
     assert bad.count() == 0
-    assert w is not None

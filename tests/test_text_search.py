@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tributary.functions import porter
 from tributary.functions.edit_distance import fuzzy_allowance, osa_distance
@@ -162,4 +161,3 @@ def test_field_terms(spark):
                                 (4, "TUNA", ["Red MEAT"])], "product_id long, name string, tags array<string>")
     got = {r.product_id for r in products.field_terms(df, {"tags": "meat", "name": "tuna"}).collect()}
     assert got == {1, 4}
-    assert F is not None
