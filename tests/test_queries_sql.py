@@ -51,6 +51,7 @@ CASES = [
     (recommend.similar_titles_all, recommend.SIMILAR_TITLES_ALL_SQL),
     (recommend.ratings_holdout_split, recommend.RATINGS_HOLDOUT_SPLIT_SQL),
     (recommend.ratings_kfold_split, recommend.RATINGS_KFOLD_SPLIT_SQL),
+    (recommend.user_rating_history, recommend.USER_RATING_HISTORY_SQL),
     (feeds.topic_consume_records, feeds.TOPIC_CONSUME_RECORDS_SQL),
     (feeds.stream_hashtag_counts, feeds.STREAM_HASHTAG_COUNTS_SQL),
     (feeds.stream_trending_hashtags, feeds.STREAM_TRENDING_HASHTAGS_SQL),

@@ -80,22 +80,31 @@ def top_and_bottom_k(metric: DataFrame, names: DataFrame, col: str, k: int = 10)
 
 
 def _bfs(expand, root, max_hops: int, spark, target=None) -> DataFrame:
-    """Generic frontier loop; ``expand(frontier, state)`` gives vertices one hop further."""
+    """Generic frontier loop; ``expand(frontier, state, hop)`` gives vertices one hop further.
+
+    Each round's new vertices are checkpointed, so every round reads short lineages; the
+    visited set is the union of those checkpoints.
+    """
     use_checkpoint_dir(spark)
-    visited = spark.createDataFrame([(root, 0)], "vertex_id long, hops int")
-    frontier = visited.select("vertex_id")
+    rounds = [spark.createDataFrame([(root, 0)], "vertex_id long, hops int")]
+    frontier = rounds[0].select("vertex_id")
     state = {}
     for hop in range(1, max_hops + 1):
-        nxt = expand(frontier, state, hop)
-        nxt = nxt.join(visited.select("vertex_id"), "vertex_id", "left_anti").distinct()
-        nxt = nxt.checkpoint(eager=True)
+        visited = rounds[0].select("vertex_id")
+        for r in rounds[1:]:
+            visited = visited.unionByName(r.select("vertex_id"))
+        nxt = (expand(frontier, state, hop).join(visited, "vertex_id", "left_anti").distinct()
+               .select("vertex_id", F.lit(hop).alias("hops")).checkpoint(eager=True))
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt.select("vertex_id", F.lit(hop).alias("hops"))).checkpoint(eager=True)
-        frontier = nxt
+        rounds.append(nxt)
+        frontier = nxt.select("vertex_id")
         if target is not None and not nxt.where(F.col("vertex_id") == target).isEmpty():
             break
-    return visited
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def bfs_edges(edges: DataFrame, root, max_hops: int = 10, target=None) -> DataFrame:
@@ -118,11 +127,14 @@ def bfs_co_membership(members: DataFrame, root, max_hops: int = 10, target=None)
     def expand(frontier, state, hop):
         f = broadcast_if_small(frontier.withColumnRenamed("vertex_id", "vertex"), FRONTIER_BROADCAST_ROWS)
         groups = m.join(f, "vertex").select("group").distinct()
-        if "groups" in state:
-            groups = groups.join(state["groups"], "group", "left_anti")
+        seen = state.get("groups", [])
+        if seen:
+            expanded = seen[0]
+            for s in seen[1:]:
+                expanded = expanded.unionByName(s)
+            groups = groups.join(expanded, "group", "left_anti")
         groups = groups.checkpoint(eager=True)
-        seen = state.get("groups")
-        state["groups"] = groups if seen is None else seen.unionByName(groups).checkpoint(eager=True)
+        state.setdefault("groups", []).append(groups)
         g = broadcast_if_small(groups, FRONTIER_BROADCAST_ROWS)
         return m.join(g, "group").select(F.col("vertex").alias("vertex_id"))
     return _bfs(expand, root, max_hops, spark, target)

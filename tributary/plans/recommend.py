@@ -94,8 +94,29 @@ def similar_titles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.similar_items_all(pair_table(spark, data_dir), MIN_SCORE, MIN_PAIRS, TOP_K)
 
 
-def _model(spark, ratings):
-    return rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
+USER_RATING_HISTORY_SQL = """
+SELECT r.item_id, r.user_id, r.rating, r.ts, t.title FROM ratings r LEFT JOIN titles t ON t.item_id = r.item_id
+WHERE r.user_id = 1
+"""
+
+
+def user_rating_history(spark: SparkSession, data_dir: str, user: int = 1) -> DataFrame:
+    """One user's ratings with their titles (null for unknown items)."""
+    return rec.user_history(_ratings(spark, data_dir), read_table(spark, data_dir, "titles"), user).select(
+        "item_id", "user_id", "rating", "ts", "title")
+
+
+_MODELS: dict[tuple, object] = {}
+
+
+def _model(spark, ratings, key=None):
+    """ALS with the fixed settings; a model of all ratings is fitted once per session."""
+    if key is None:
+        return rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
+    full = (spark.sparkContext.applicationId, key)
+    if full not in _MODELS:
+        _MODELS[full] = rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
+    return _MODELS[full]
 
 
 def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> DataFrame:
@@ -105,7 +126,7 @@ def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> D
     titles = read_table(spark, data_dir, "titles")
     out = work_dir(spark, "als")
     rec.user_history(ratings, titles, user).write.mode("overwrite").parquet(f"{out}/history")
-    model = _model(spark, ratings)
+    model = _model(spark, ratings, data_dir)
     users = spark.createDataFrame([(user,)], "user_id long")
     recs = rec.als_recommend(model, users, TOP_K)
     named = recs.join(F.broadcast(titles.select("item_id", "title")), "item_id", "left")
@@ -114,7 +135,7 @@ def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> D
 
 def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten predicted items for every user."""
-    return rec.als_recommend_all(_model(spark, _ratings(spark, data_dir)), TOP_K)
+    return rec.als_recommend_all(_model(spark, _ratings(spark, data_dir), data_dir), TOP_K)
 
 
 def ratings_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
