@@ -21,6 +21,7 @@ def build_session(app_name: str = "tributary", master: str | None = None,
 
     * UTC session time zone, so month truncation and timestamp text agree everywhere.
     * Adaptive execution with partition coalescing and skew-join splitting on.
+    * Streaming state kept in RocksDB, so large keyed state does not fill the heap.
     * No web UI.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -34,6 +35,9 @@ def build_session(app_name: str = "tributary", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (running counts) lives in RocksDB on local disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
