@@ -55,12 +55,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The library never invents a machine-local folder: on a cluster the setting must point
-    at storage that every executor and the driver can reach.
+    The library never invents a machine-local folder.  When the setting is missing it falls
+    back to a folder below the session's warehouse directory (``spark.sql.warehouse.dir``),
+    which on a cluster is shared storage as well, and records that choice in the setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
