@@ -15,7 +15,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf):
 
 
 def test_no_cartesian_products(spark, sf):
-    for df in (warehouse.revenue_by_city_pair(warehouse.star_views(spark, sf)),
+    for df in (warehouse.revenue_by_city_pair(warehouse.loaded_star(spark, sf)),
                recommend.similar_titles(spark, sf), ratings.popular_titles(spark, sf)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -24,3 +24,9 @@ def test_no_cartesian_products(spark, sf):
 def test_dimensions_are_broadcast_after_a_size_check(spark, sf):
     plan = _plan(warehouse.revenue_by_region_category_brand(warehouse.star_views(spark, sf)))
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_summaries_read_only_the_columns_they_use(spark, sf):
+    plan = _plan(warehouse.revenue_by_city_pair(warehouse.loaded_star(spark, sf)))
+    fact_scan = [line for line in plan.splitlines() if "lo_custkey" in line and "ReadSchema" in line]
+    assert fact_scan and all("lo_shipmode" not in line for line in fact_scan)
