@@ -182,3 +182,20 @@ def test_producer_profiles(profile):
     if profile == "throughput":
         assert opts["kafka.compression.type"] == "snappy" and opts["kafka.linger.ms"] == "20"
         assert opts["kafka.batch.size"] == str(32 * 1024)
+
+
+def test_topic_folder_from_latest_offsets_then_resume(spark):
+    base = _tmp()
+    topic = os.path.join(base, "topic")
+    os.makedirs(topic)
+    _write_parquet_topic(spark, topic, [_post("old one"), _post("old two")])
+    out, ck, marker = os.path.join(base, "out"), os.path.join(base, "ck"), os.path.join(base, "start")
+
+    def run():
+        recs = sources.stream_topic_records(spark, "posts", path=topic, starting="latest", start_marker=marker)
+        return sorted(r.value for r in jobs.consume_records_job(recs, out, ck).collect())
+
+    assert run() == []
+    rows = [(None, _post("new").encode(), "posts", 0, 2, None)]
+    spark.createDataFrame(rows, sources.TOPIC_SCHEMA).write.parquet(os.path.join(topic, "part-new"))
+    assert run() == [_post("new")]
