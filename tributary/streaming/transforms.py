@@ -81,12 +81,17 @@ def track_keywords(post_rows: DataFrame, terms: list[str]) -> DataFrame:
     return post_rows.where(F.coalesce(F.arrays_overlap(words, wanted), F.lit(False)))
 
 
-def within_boxes(post_rows: DataFrame, boxes: list[tuple[float, float, float, float]]) -> DataFrame:
-    """Posts whose point lies in any (lon_min, lat_min, lon_max, lat_max) box, bounds included."""
-    cond = F.lit(False)
+def within_boxes(post_rows: DataFrame, boxes: list[tuple[float, float, float, float]],
+                 track: list[str] | None = None) -> DataFrame:
+    """Posts whose point lies in any (lon_min, lat_min, lon_max, lat_max) box, bounds
+    included; with ``track``, posts whose text contains any tracked text are kept too."""
+    inside = F.lit(False)
     for lon0, lat0, lon1, lat1 in boxes:
-        cond = cond | (F.col("lon").between(lon0, lon1) & F.col("lat").between(lat0, lat1))
-    return post_rows.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.coalesce(cond, F.lit(False)))
+        inside = inside | (F.col("lon").between(lon0, lon1) & F.col("lat").between(lat0, lat1))
+    cond = F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.coalesce(inside, F.lit(False))
+    for t in track or []:
+        cond = cond | F.coalesce(F.col("text").contains(t), F.lit(False))
+    return post_rows.where(cond)
 
 
 def route(records: DataFrame) -> DataFrame:
