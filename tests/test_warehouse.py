@@ -31,3 +31,13 @@ def test_reject_reason_takes_first_column(spark):
     out = {r.row_key: r.reason for r in wh.rejected_rows(wh.conform(raw, spec), spec).collect()}
     assert out == {1: "null:s_name", 2: "too_long:s_city"}
     assert wh.loaded_rows(wh.conform(raw, spec)).count() == 1
+
+
+def test_warehouse_jobs_on_odd_tables(spark, data_root):
+    import os
+    odd = os.path.join(data_root, "odd")
+    for job, sql in [(wh.ssb_load_verify, "star_load_counts"), (wh.ssb_load_rejects, "star_load_rejects"),
+                     (wh.ssb_revenue_by_manufacturer, "revenue_by_manufacturer"),
+                     (wh.ssb_revenue_by_city_brand, "revenue_by_city_brand"),
+                     (wh.ssb_revenue_by_city_pair, "revenue_by_city_pair")]:
+        assert_same_rows(job(spark, odd), odd, wh.sql_text(sql)) >= 0
