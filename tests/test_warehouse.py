@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tributary.plans import warehouse as wh
 from tests.oracle import assert_same_rows
