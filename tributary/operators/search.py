@@ -56,11 +56,16 @@ class TextIndex:
 def build_index(docs: DataFrame, id_col: str, col: str, analyzer: Analyzer,
                 path: str | None = None) -> TextIndex:
     """Analyze ``docs[col]`` and build its postings; written sorted by term when ``path`` is given."""
-    post = postings(analyzer(docs, id_col, col), id_col)
     spark = docs.sparkSession
     if path:
+        held: list = []
+        post = postings(analyzer(docs, id_col, col), id_col, held)
         post.orderBy("term", id_col).write.mode("overwrite").parquet(path)
+        for frame in held:
+            frame.unpersist()
         post = spark.read.parquet(path)
+    else:
+        post = postings(analyzer(docs, id_col, col), id_col)
     stats = post.groupBy(id_col).agg(F.first("dl").alias("dl")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
     return TextIndex(post, id_col, int(stats["n"] or 0), float(stats["avgdl"] or 0.0), analyzer)

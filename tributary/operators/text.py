@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from tributary.functions import porter, portuguese
 from tributary.functions.text import LETTER_RUN, STANDARD_TOKEN, WHITESPACE_TOKEN
 from tributary.operators.relational import broadcast_if_small
-from tributary.session import ship_package, use_checkpoint_dir
+from tributary.session import ship_package
 
 # Vocabulary size up to which a term mapping is broadcast to the token table.
 VOCABULARY_BROADCAST_ROWS = 5_000_000
@@ -196,21 +196,28 @@ def tokens_custom_chain(tokens: DataFrame, rules: Iterable[str]) -> DataFrame:
 # -------------------------------------------------------------------------- index statistics
 
 
-def postings(tokens: DataFrame, id_col: str) -> DataFrame:
+def postings(tokens: DataFrame, id_col: str, persisted: list | None = None) -> DataFrame:
     """Per (document, term): tf (rows of the term), sorted positions, and the document's
     field length ``dl`` (distinct positions).
 
-    One shuffle by document id serves everything: each document's tokens (a group bounded
-    by the document's length) give its length, and the regrouping by (document, term) runs
-    on the same partitioning without another exchange.
+    Both aggregates run on one partitioning of the tokens by document id (a document is a
+    group bounded by its length), so the join between them needs no further exchange.
+    With ``persisted`` (a list), the partitioned tokens are persisted (memory, spilling to
+    disk) so the text is analyzed once for every branch that reads them; the frame is
+    appended to the list for the caller to unpersist once the result is written.
     """
-    by_doc = tokens.groupBy(id_col).agg(F.collect_list(F.struct("pos", "term")).alias("_toks"))
-    flat = by_doc.select(id_col, F.size(F.array_distinct("_toks.pos")).cast("int").alias("dl"),
-                         F.explode("_toks").alias("_t"))
-    return flat.groupBy(id_col, F.col("_t.term").alias("term"), "dl").agg(
+    by_doc = tokens.repartition(id_col)
+    if persisted is not None:
+        from pyspark import StorageLevel
+
+        by_doc = by_doc.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(by_doc)
+    lengths = by_doc.groupBy(id_col).agg(F.count_distinct("pos").cast("int").alias("dl"))
+    grouped = by_doc.groupBy(id_col, "term").agg(
         F.count(F.lit(1)).cast("int").alias("tf"),
-        F.sort_array(F.collect_list("_t.pos")).alias("positions"),
-    ).select(id_col, "term", "tf", "positions", "dl")
+        F.sort_array(F.collect_list("pos")).alias("positions"),
+    )
+    return grouped.join(lengths, id_col).select(id_col, "term", "tf", "positions", "dl")
 
 
 def doc_freq(post: DataFrame) -> DataFrame:
@@ -218,14 +225,12 @@ def doc_freq(post: DataFrame) -> DataFrame:
     return post.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
-def term_statistics(tokens: DataFrame, id_col: str) -> DataFrame:
+def term_statistics(tokens: DataFrame, id_col: str, persisted: list | None = None) -> DataFrame:
     """tf, positions, field length and document frequency per (document, term).
 
-    The postings are checkpointed once, so the document frequencies and the final join read
-    them instead of tokenizing the text again.
+    Pass ``persisted`` to analyze the text once for all branches (see ``postings``).
     """
-    use_checkpoint_dir(tokens.sparkSession)
-    post = postings(tokens, id_col).checkpoint(eager=True)
+    post = postings(tokens, id_col, persisted)
     freq = broadcast_if_small(doc_freq(post), VOCABULARY_BROADCAST_ROWS)
     return post.join(freq, "term").select(
         id_col, "term", "tf", "positions", F.col("dl").alias("field_length"), "doc_freq")

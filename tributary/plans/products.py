@@ -180,9 +180,12 @@ def tokens_custom_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index statistics of descriptions, stored as a table sorted by term."""
-    stats = txt.term_statistics(tokens_standard(spark, data_dir), "product_id")
+    held: list = []
+    stats = txt.term_statistics(tokens_standard(spark, data_dir), "product_id", held)
     path = f"{work_dir(spark, 'term_statistics')}/table"
     stats.orderBy("term", "product_id").write.mode("overwrite").parquet(path)
+    for frame in held:
+        frame.unpersist()
     return spark.read.parquet(path)
 
 
