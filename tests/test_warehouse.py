@@ -40,3 +40,34 @@ def test_warehouse_jobs_on_odd_tables(spark, data_root):
                      (wh.ssb_revenue_by_city_brand, "revenue_by_city_brand"),
                      (wh.ssb_revenue_by_city_pair, "revenue_by_city_pair")]:
         assert_same_rows(job(spark, odd), odd, wh.sql_text(sql)) >= 0
+
+
+def test_large_dimension_path_matches_sql(spark, sf):
+    """With the broadcast limit forced down, dimensions are joined by sort-merge after
+    re-aggregation; the answer must not change."""
+    star = wh.loaded_star(spark, sf)
+    dims = [
+        (star["ssb_customer"].select("c_custkey", "c_city"), "lo_custkey", "c_custkey"),
+        (star["ssb_supplier"].select("s_suppkey", "s_city"), "lo_suppkey", "s_suppkey"),
+        (star["dwdate"].select("d_datekey", "d_month", "d_year"), "lo_orderdate", "d_datekey"),
+    ]
+    from pyspark.sql import functions as F
+    group = [F.col("c_city").alias("customer_city"), F.col("s_city").alias("supplier_city"),
+             F.col("d_year").alias("year"), F.col("d_month").alias("month")]
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:  # keep Spark from broadcasting the small test tables on its own
+            spark.conf.set(k, "-1")
+        for limit in (0, 100):
+            out = wh.star_revenue(star["lineorder"], dims, group, broadcast_rows=limit)
+            if limit == 0:
+                plan = out._jdf.queryExecution().executedPlan().toString()
+                assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+            assert_same_rows(out, sf, wh.sql_text("revenue_by_city_pair"))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -104,26 +104,28 @@ def ssb_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------ revenue summaries
 
 
-def star_revenue(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], group: list) -> DataFrame:
+def star_revenue(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], group: list,
+                 broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Sum ``lo_revenue`` over the fact joined (inner) to ``dims``, grouped by ``group``.
 
-    ``dims`` holds ``(dimension, fact_key, dimension_key)``.  When every dimension is
-    proven small, each is broadcast and the fact streams through hash joins with a single
-    partial/final aggregation.  Otherwise the fact is first summed by its join keys (a
-    partial aggregate that also collapses a hot key such as one large customer into a few
-    rows) and then joined by sort-merge with adaptive skew splitting.
+    ``dims`` holds ``(dimension, fact_key, dimension_key)``.  Dimensions proven small are
+    broadcast and probed while the fact streams by, with no shuffle.  A dimension too large
+    to broadcast is joined by sort-merge, but only after the rows are summed to the grain of
+    the keys still needed and the attributes gathered so far: each such step shuffles far
+    fewer rows than the fact holds, and a hot key (one large customer) arrives as a few
+    partial sums.  Adaptive execution splits whatever skew remains.
     """
-    keys = [fk for _, fk, _ in dims]
-    small = all(fits(d, DIMENSION_BROADCAST_ROWS) for d, _, _ in dims)
-    if small:
-        joined = fact.select(*keys, "lo_revenue")
-        for dim, fk, dk in dims:
-            joined = joined.join(F.broadcast(dim), F.col(fk) == F.col(dk), "inner")
-    else:
-        joined = fact.groupBy(*keys).agg(F.sum("lo_revenue").alias("lo_revenue"))
-        for dim, fk, dk in dims:
-            joined = joined.join(dim, F.col(fk) == F.col(dk), "inner")
-    return joined.groupBy(*group).agg(F.sum("lo_revenue").cast("bigint").alias("revenue"))
+    small = [fits(d, broadcast_rows) for d, _, _ in dims]
+    cur = fact.select(*[fk for _, fk, _ in dims], "lo_revenue")
+    for (dim, fk, dk), is_small in zip(dims, small):
+        if is_small:
+            cur = cur.join(F.broadcast(dim), F.col(fk) == F.col(dk), "inner").drop(fk, dk)
+    for (dim, fk, dk), is_small in zip(dims, small):
+        if not is_small:
+            grain = [c for c in cur.columns if c != "lo_revenue"]
+            cur = (cur.groupBy(*grain).agg(F.sum("lo_revenue").alias("lo_revenue"))
+                   .join(dim, F.col(fk) == F.col(dk), "inner").drop(fk, dk))
+    return cur.groupBy(*group).agg(F.sum("lo_revenue").cast("bigint").alias("revenue"))
 
 
 def revenue_by_region_category_brand(star: dict[str, DataFrame]) -> DataFrame:
