@@ -127,3 +127,16 @@ def test_window_free_group_rank_with_hot_group(spark):
     # positions follow the order within each group
     bad = ranked.withColumn("prev", F.lag("t").over(Window.partitionBy("u").orderBy("p"))).where("prev > t")
     assert bad.count() == 0
+
+
+def test_months_are_utc_whatever_the_session_zone(spark):
+    import datetime
+    ts = datetime.datetime(2024, 1, 31, 23, 30, tzinfo=datetime.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        months = [r.month for r in agg.date_histogram(df, "t").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert months == [datetime.date(2024, 1, 1)]

@@ -170,11 +170,16 @@ def histogram_extended(docs: DataFrame, col: str, interval: float = 25, bounds=(
     return _fill_buckets(counts, interval, lo, hi)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def date_histogram(docs: DataFrame, col: str, unit: str = "month", name: str = "month") -> DataFrame:
     """Documents per calendar month (UTC), every month between the first and last included."""
     if unit != "month":
         raise ValueError("only calendar months are supported")
-    month = F.to_date(F.date_trunc("month", F.col(col)))
+    month = F.trunc(utc_date(F.col(col)), "month")
     counts = (docs.where(F.col(col).isNotNull()).groupBy(month.alias(name))
               .agg(F.count(F.lit(1)).alias("doc_count")).cache())
     lo, hi = counts.agg(F.min(name), F.max(name)).first()
