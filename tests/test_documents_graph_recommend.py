@@ -58,7 +58,7 @@ def test_change_log_odd_cases(spark):
 
 
 def _fold(products_df: pd.DataFrame, changes: pd.DataFrame) -> dict:
-    """Apply the change log one change at a time (the brute-force reference)."""
+    """Apply the change log one change at a time (the brute-force answer)."""
     cols = list(products.CHANGED_FIELDS)
     state = {}
     for r in products_df.to_dict("records"):
