@@ -71,3 +71,12 @@ def test_large_dimension_path_matches_sql(spark, sf):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_quarantine_keeps_whole_rejected_rows(spark, sf):
+    out = wh.work_dir(spark, "quarantine-test")
+    conformed = wh.conform(spark.read.parquet(f"{sf}/lineorder.parquet"), wh.LINEORDER)
+    wh.quarantine_raw(conformed, wh.LINEORDER, out)
+    q = spark.read.parquet(f"{out}/quarantine/lineorder")
+    assert q.columns == wh.LINEORDER.column_names + ["reason"]
+    assert q.count() == wh.rejected_rows(conformed, wh.LINEORDER).count() > 0

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tributary.operators.relational import broadcast_if_small, top_k
 from tributary.session import use_checkpoint_dir
 
-# A user with more rating rows than this is split into chunks for the pair self-join.
-HOT_USER_ROWS = 50_000
+# A user with more rating rows than this is split into chunks of about this many rows for
+# the pair self-join, so one task handles at most about this many squared pairs.
+HOT_USER_ROWS = 5_000
 
 
 def co_ratings(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:

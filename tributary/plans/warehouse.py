@@ -41,14 +41,22 @@ def star_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: loaded_rows(df) for name, df in conformed_star(spark, data_dir).items()}
 
 
+def quarantine_raw(conformed: DataFrame, spec: TableSpec, out_dir: str) -> None:
+    """Write the rejected raw rows, every column kept, with their reason."""
+    bad = conformed.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{spec.name}")
+
+
 def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Load the five tables under ``out_dir``; rejected rows go to ``ssb_rejects``."""
+    """Load the five tables under ``out_dir``; rejected rows go to ``ssb_rejects`` (their
+    identity and reason) and, whole, to ``quarantine/<table>``."""
     conformed = conformed_star(spark, data_dir)
     rejects = None
     tables = {}
     for spec in STAR_TABLES:
         c = conformed[spec.name]
         tables[spec.name] = create_typed_table(spark, loaded_rows(c), spec, f"{out_dir}/{spec.name}")
+        quarantine_raw(c, spec, out_dir)
         r = rejected_rows(c, spec)
         rejects = r if rejects is None else rejects.unionByName(r)
     replace_table_as(spark, "ssb_rejects", rejects, f"{out_dir}/ssb_rejects")
@@ -92,13 +100,16 @@ def ssb_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ssb_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row the load rejects, with the first rule it breaks, kept in a quarantine table."""
+    """Every raw row the load rejects, with the first rule it breaks, kept in a quarantine table
+    (and each rejected raw row, whole, under ``quarantine/<table>``)."""
     conformed = conformed_star(spark, data_dir)
+    out_dir = work_dir(spark, "warehouse")
     rejects = None
     for spec in STAR_TABLES:
+        quarantine_raw(conformed[spec.name], spec, out_dir)
         r = rejected_rows(conformed[spec.name], spec)
         rejects = r if rejects is None else rejects.unionByName(r)
-    return replace_table_as(spark, "ssb_rejects", rejects, f"{work_dir(spark, 'warehouse')}/ssb_rejects")
+    return replace_table_as(spark, "ssb_rejects", rejects, f"{out_dir}/ssb_rejects")
 
 
 # ------------------------------------------------------------------------ revenue summaries
