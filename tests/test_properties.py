@@ -71,7 +71,7 @@ def test_gzip_prefix_load_into_typed_tables(spark):
 
 def test_fact_table_is_bucketed_and_sorted(spark, sf):
     tables = warehouse.loaded_star(spark, sf)
-    info = spark.sql("DESCRIBE TABLE EXTENDED lineorder").collect()
+    info = spark.sql("DESCRIBE TABLE EXTENDED warehouse_lineorder").collect()
     text = " ".join(f"{r.col_name}={r.data_type}" for r in info)
     assert "Bucket Columns=[`lo_partkey`]" in text and "Sort Columns=[`lo_orderdate`]" in text
     assert tables["lineorder"].count() > 0

@@ -29,6 +29,11 @@ class TableSpec:
     def column_names(self) -> list[str]:
         return [c for c, _, _ in self.columns]
 
+    @property
+    def table(self) -> str:
+        """Catalog name of the loaded table."""
+        return f"warehouse_{self.name}"
+
 
 def _cols(*spec):
     return tuple(spec)
@@ -117,22 +122,21 @@ def rejected_rows(conformed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def create_typed_table(spark: SparkSession, df: DataFrame, spec: TableSpec, path: str,
                        buckets: int | None = None) -> DataFrame:
-    """Write ``df`` as the warehouse table ``spec.name`` at ``path`` with its layout.
+    """Write ``df`` as the warehouse table ``spec.table`` at ``path`` with its layout.
 
     The fact table is bucketed by its distribution key and sorted by its sort key inside
     each bucket, so joins on that key can skip the shuffle and range filters on the sort key
     can skip row groups.  Dimensions are written sorted by key.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {spec.name}")
-    writer_df = df
+    spark.sql(f"DROP TABLE IF EXISTS {spec.table}")
     if spec.bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (writer_df.write.mode("overwrite").format("parquet").option("path", path)
-         .bucketBy(n, spec.bucket_by).sortBy(*spec.sort_by).saveAsTable(spec.name))
+        (df.write.mode("overwrite").format("parquet").option("path", path)
+         .bucketBy(n, spec.bucket_by).sortBy(*spec.sort_by).saveAsTable(spec.table))
     else:
-        (writer_df.orderBy(*spec.sort_by).write.mode("overwrite").format("parquet")
-         .option("path", path).saveAsTable(spec.name))
-    return spark.table(spec.name)
+        (df.orderBy(*spec.sort_by).write.mode("overwrite").format("parquet")
+         .option("path", path).saveAsTable(spec.table))
+    return spark.table(spec.table)
 
 
 def load_gzip_prefix(spark: SparkSession, prefix: str, spec: TableSpec, sep: str = "|") -> DataFrame:
