@@ -41,10 +41,13 @@ def star_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: loaded_rows(df) for name, df in conformed_star(spark, data_dir).items()}
 
 
-def quarantine_raw(conformed: DataFrame, spec: TableSpec, out_dir: str) -> None:
-    """Write the rejected raw rows, every column kept, with their reason."""
+def quarantine_raw(conformed: DataFrame, spec: TableSpec, out_dir: str) -> DataFrame:
+    """Write the rejected raw rows, every column kept, with their reason; returns them read
+    back tagged as conformed rows, so later reports need not scan the raw table again."""
     bad = conformed.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{spec.name}")
+    path = f"{out_dir}/quarantine/{spec.name}"
+    bad.write.mode("overwrite").parquet(path)
+    return conformed.sparkSession.read.parquet(path).withColumnRenamed("reason", "_reject")
 
 
 def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
@@ -56,8 +59,7 @@ def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Dat
     for spec in STAR_TABLES:
         c = conformed[spec.name]
         tables[spec.name] = create_typed_table(spark, loaded_rows(c), spec, f"{out_dir}/{spec.name}")
-        quarantine_raw(c, spec, out_dir)
-        r = rejected_rows(c, spec)
+        r = rejected_rows(quarantine_raw(c, spec, out_dir), spec)
         rejects = r if rejects is None else rejects.unionByName(r)
     replace_table_as(spark, "ssb_rejects", rejects, f"{out_dir}/ssb_rejects")
     tables["ssb_rejects"] = spark.table("ssb_rejects")
@@ -106,8 +108,7 @@ def ssb_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "warehouse")
     rejects = None
     for spec in STAR_TABLES:
-        quarantine_raw(conformed[spec.name], spec, out_dir)
-        r = rejected_rows(conformed[spec.name], spec)
+        r = rejected_rows(quarantine_raw(conformed[spec.name], spec, out_dir), spec)
         rejects = r if rejects is None else rejects.unionByName(r)
     return replace_table_as(spark, "ssb_rejects", rejects, f"{out_dir}/ssb_rejects")
 
