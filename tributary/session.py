@@ -8,6 +8,7 @@ survives the loss of any executor and is visible to all of them.
 
 from __future__ import annotations
 
+import io
 import os
 import uuid
 import zipfile
@@ -91,36 +92,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tributary/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain file-system calls can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for Arrow UDFs), once per session.
+    """Make this package importable by Python workers, once for each Spark context.
 
-    The archive is written below the shared checkpoint folder so every executor can fetch it.
+    The archive is written below the shared checkpoint folder through Hadoop's file system, so
+    that folder may be in any store that Spark reads.
     """
-    if spark.conf.get("tributary.shipped", "false") == "true":
+    context = spark.sparkContext
+    if any(path.endswith("/tributary.zip") for path in context.listFiles):
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "pyfiles")
-    makedirs(target)
-    archive = f"{local_path(target)}/tributary.zip"
+    archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("tributary", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("tributary.shipped", "true")
+    target = f"{work_dir(spark, 'pyfiles')}/tributary.zip"
+    write_bytes(spark, target, archive.getvalue())
+    context.addPyFile(target)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file through Hadoop's file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = place.getFileSystem(spark._jsc.hadoopConfiguration()).create(place)
+    try:
+        out.write(content)
+    finally:
+        out.close()
