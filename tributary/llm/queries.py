@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, line_dedup, packing, quality_rules, secret_scan, simhash
+from tributary.llm import bpe, line_dedup, minhash, packing, quality_rules, secret_scan, simhash
 from tributary.llm.token_counts import count_tokens
 from tributary.session import read_table
 
@@ -40,6 +40,11 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def fingerprints_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MinHash fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return minhash.compare_with_edits(documents(spark, data_dir))
+
+
 def documents_judged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every document and whether the learned quality rules keep it."""
     docs = documents(spark, data_dir)
