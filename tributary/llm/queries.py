@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, line_dedup, minhash, packing, quality_rules, secret_scan, simhash
+from tributary.llm import bpe, context_tree, line_dedup, minhash, packing, quality_rules, secret_scan, simhash, suffix_dedup
 from tributary.llm.token_counts import count_tokens
 from tributary.session import read_table
 
@@ -18,6 +18,19 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def texts_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under word frequencies and under a context tree."""
+    return context_tree.score_documents(documents(spark, data_dir))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand more than once."""
+    done = suffix_dedup.remove_repeated_strings(documents(spark, data_dir))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return done.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the strong kinds, their digest, and all spans."""
     found = secret_scan.scan_secrets(documents(spark, data_dir))

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +82,8 @@ def _pivot_tables(value: Column) -> list[Column]:
 def near_fingerprints(fingerprints: DataFrame, bits: int = 2, name: str = "fingerprint") -> DataFrame:
     """All pairs (a, b), a < b, of different fingerprints that differ in at most ``bits`` bits.
 
-    ``fingerprints`` holds distinct values in column ``name``.
+    ``fingerprints`` holds distinct values in column ``name``.  A pair comes once for each choice of
+    blocks in which it agrees.
     """
     blocks = bits + 4
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -97,29 +100,45 @@ def near_fingerprints(fingerprints: DataFrame, bits: int = 2, name: str = "finge
         close = close & (F.abs(_byte(F.col(f"a.{table}"), i % 8) - _byte(F.col(f"b.{table}"), i % 8)) <= bits)
     close = close & (F.bit_count(F.col("a.value").bitwiseXOR(F.col("b.value"))) <= bits)
     same = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.part") == F.col("b.part"))
-    return a.join(b, same & close).select(F.col("a.value").alias("a"), F.col("b.value").alias("b")).distinct()
+    return a.join(b, same & close).select(F.col("a.value").alias("a"), F.col("b.value").alias("b"))
+
+
+def _joined_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of one partition by links from each node to the smallest one it reaches there."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = above[up]
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            above[high] = low
+    nodes = [n for n in above if root(n) != n]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([root(n) for n in nodes], pa.int64())], names=["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: (node, root).
 
-    Alternates two steps until nothing changes: every node hands its larger neighbours, then its
-    smaller ones, over to the smallest node it knows.  Only links are shuffled, never a whole
-    component to one task, and the number of rounds grows with the logarithm of its size.
+    Each round first joins up the links inside each partition, then hands all neighbours of a node
+    over to the smallest of them, until every node but the roots has its root as only neighbour.
+    Only links are shuffled, and no task sees more than its partition of them.
     """
-    links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
-    state = None
+    links = saved(links.select("a", "b"), "links")
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        here = links.select("a", "b").mapInArrow(_joined_here, "a long, b long")
+        both = here.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        joined = large.join(least, "a")
-        small = joined.select(F.col("b").alias("a"), F.col("root").alias("b")).union(least.select("a", "root")).where("a <> b").distinct()
-        links = saved(small, "links")
-        before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if before == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        joined = both.join(least, "a")
+        moved = F.explode(F.array_distinct(F.array("a", "b"))).alias("a")
+        links = saved(joined.select(moved, F.col("root").alias("b"), ((F.col("b") != F.col("root")) & (F.col("a") != F.col("root"))).alias("open"))
+                      .where("a <> b OR open"), "links")
+        if links.where("open").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, bits: int = 2, seed: int = 42, doc_id: str = "doc_id",
