@@ -149,7 +149,8 @@ def test_file_sources(spark):
     names = os.path.join(base, "names.txt")
     with open(names, "w") as fh:
         fh.write('1 "Alpha Beta"\n2 unquoted\n9999 "Too big"\n')
-    assert [(r.vertex_id, r.name) for r in files.scan_vertex_names(spark, names).collect()] == [(1, "Alpha Beta")]
+    assert [(r.vertex_id, r.name) for r in files.scan_vertex_names(spark, names, max_id=6486).collect()] == [(1, "Alpha Beta")]
+    assert files.scan_vertex_names(spark, names).count() > 1
 
 
 def test_bulk_ndjson(spark):

@@ -13,13 +13,16 @@ WHITESPACE_CLASS = (
 # A maximal run of characters that are not white space.
 WHITESPACE_TOKEN = "[^" + WHITESPACE_CLASS + "]+"
 
+# The same, cut at Unicode white space only.
+UNICODE_WHITESPACE_TOKEN = "[^" + WHITESPACE_CLASS.replace(r"\x{1C}-\x{1F}", "") + "]+"
+
 # A run of characters that are not Unicode letters, numbers or underscore.
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 
 # Standard word token: letters, marks, numbers and underscore; a run continues across one
 # ' ’ . : between two letters, or one . , between two digits.
 STANDARD_TOKEN = (
-    r"[\p{L}\p{M}\p{N}_]+(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})[.,](?=\p{N}))[\p{L}\p{M}\p{N}_]+)*"
+    r"[\p{L}\p{M}\p{N}_]+(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{Nd})[.,](?=\p{Nd}))[\p{L}\p{M}\p{N}_]+)*"
 )
 
 # Maximal run of Unicode letters.

@@ -118,32 +118,31 @@ def stats(docs: DataFrame, col: str) -> DataFrame:
 # -------------------------------------------------------------------------------- histograms
 
 
-def _bucket(col: str, interval: float) -> Column:
-    return (F.floor(F.col(col) / F.lit(float(interval))) * F.lit(float(interval))).cast("double")
+def _bucket_counts(docs: DataFrame, col: str, interval: float) -> DataFrame:
+    """Documents by whole bucket number; multiples of a fractional width don't compare equal."""
+    number = F.floor(F.col(col) / F.lit(float(interval))).cast("bigint")
+    return docs.where(F.col(col).isNotNull()).groupBy(number.alias("number")).agg(F.count(F.lit(1)).alias("doc_count"))
 
 
-def _bucket_counts(docs: DataFrame, col: str, interval: float) -> DataFrame:
-    return (docs.where(F.col(col).isNotNull())
-            .groupBy(_bucket(col, interval).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("doc_count")))
+def _from_number(counts: DataFrame, interval: float) -> DataFrame:
+    return counts.select((F.col("number") * F.lit(float(interval))).alias("bucket"), "doc_count")
 
 
-def _fill_buckets(counts: DataFrame, interval: float, lo: float | None, hi: float | None) -> DataFrame:
+def _fill_buckets(counts: DataFrame, interval: float, lo: int | None, hi: int | None) -> DataFrame:
     """Left-join the counts onto every bucket from ``lo`` to ``hi``; gaps get 0."""
     spark = counts.sparkSession
     if lo is None or hi is None:
-        return counts.limit(0)
-    n = int(round((hi - lo) / interval)) + 1
-    grid = spark.range(0, n).select((F.lit(float(lo)) + F.col("id") * F.lit(float(interval))).alias("bucket"))
-    return (grid.join(counts, "bucket", "left")
-            .select("bucket", F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count")))
+        return _from_number(counts.limit(0), interval)
+    filled = (spark.range(lo, hi + 1).withColumnRenamed("id", "number").join(counts, "number", "left")
+              .select("number", F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count")))
+    return _from_number(filled, interval)
 
 
 def histogram(docs: DataFrame, col: str, interval: float = 25) -> DataFrame:
     """Documents per bucket ``floor(v / interval) * interval`` from the lowest to the
     highest non-empty bucket, empty buckets included."""
     counts = _bucket_counts(docs, col, interval).cache()
-    lo, hi = counts.agg(F.min("bucket"), F.max("bucket")).first()
+    lo, hi = counts.agg(F.min("number"), F.max("number")).first()
     out = _fill_buckets(counts, interval, lo, hi)
     return out
 
@@ -152,7 +151,7 @@ def histogram_min_count(docs: DataFrame, col: str, interval: float = 25, min_doc
     """Histogram keeping only buckets with at least ``min_doc_count`` documents."""
     if min_doc_count <= 0:
         return histogram(docs, col, interval)
-    return _bucket_counts(docs, col, interval).where(F.col("doc_count") >= min_doc_count)
+    return _from_number(_bucket_counts(docs, col, interval).where(F.col("doc_count") >= min_doc_count), interval)
 
 
 def histogram_extended(docs: DataFrame, col: str, interval: float = 25, bounds=(0, 500),
@@ -162,9 +161,8 @@ def histogram_extended(docs: DataFrame, col: str, interval: float = 25, bounds=(
     if where is not None:
         docs = docs.where(where)
     counts = _bucket_counts(docs, col, interval).cache()
-    lo, hi = counts.agg(F.min("bucket"), F.max("bucket")).first()
-    b_lo = float(bounds[0]) // interval * interval
-    b_hi = float(bounds[1]) // interval * interval
+    lo, hi = counts.agg(F.min("number"), F.max("number")).first()
+    b_lo, b_hi = (int(float(b) // interval) for b in bounds)
     lo = b_lo if lo is None else min(lo, b_lo)
     hi = b_hi if hi is None else max(hi, b_hi)
     return _fill_buckets(counts, interval, lo, hi)

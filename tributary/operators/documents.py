@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.json import is_json_object, one_json_value
 from tributary.operators.relational import strict_date
 
 # ------------------------------------------------------------------------------- typing
@@ -128,7 +129,7 @@ ARITHMETIC = ("decrement", "assign", "subtract")
 
 
 def _is_object(doc: Column) -> Column:
-    return F.json_object_keys(doc).isNotNull()
+    return is_json_object(one_json_value(doc))
 
 
 def split_change_log(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,10 +168,11 @@ def apply_change_log(docs: DataFrame, changes: DataFrame, id_col: str, fields: d
               .agg(F.max_by(F.struct("seq", "op", "doc"), "seq").alias("r"))
               .select(id_col, F.col("r.seq").alias("reset_seq"), F.col("r.op").alias("reset_op"),
                       F.col("r.doc").alias("reset_doc")))
-    schema = ", ".join(f"`{k}` {v}" for k, v in fields.items())
+    # JSON has one kind of number: whole fields are read as double, so that 3.0 is 3.
+    schema = ", ".join(f"`{k}` {'double' if v in ('int', 'bigint', 'smallint') else v}" for k, v in fields.items())
     indexed = resets.where(F.col("reset_op") == INDEX).select(
         id_col, "reset_seq", F.from_json("reset_doc", schema).alias("d"))
-    indexed = indexed.select(id_col, "reset_seq", *[F.col(f"d.`{k}`").alias(k) for k in fields])
+    indexed = indexed.select(id_col, "reset_seq", *[F.col(f"d.`{k}`").cast(v).alias(k) for k, v in fields.items()])
     untouched = docs.join(resets.select(id_col), id_col, "left_anti")
     for k, v in fields.items():
         if k not in untouched.columns:

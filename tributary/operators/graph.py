@@ -62,8 +62,8 @@ def co_membership_degrees(members: DataFrame) -> DataFrame:
 
 
 def top_degrees(degrees: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
-    """The k named vertices of highest degree (ties by id); unnamed vertices drop out first."""
-    named = degrees.join(names, "vertex_id", "inner")
+    """The k named vertices of highest degree (ties by id); vertices without a name or an edge drop out first."""
+    named = degrees.where("degree > 0").join(names, "vertex_id", "inner")
     return top_k(named, [F.col("degree").desc(), F.col("vertex_id").asc()], k).select(
         "rank", "vertex_id", "name", "degree")
 

@@ -29,21 +29,6 @@ def _cols(cols) -> list[Column]:
 # --------------------------------------------------------------------------- projections
 
 
-def project(df: DataFrame, *cols) -> DataFrame:
-    """Pick or reorder columns."""
-    return df.select(*cols)
-
-
-def derive_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add a computed column, e.g. ``age + 10``."""
-    return df.withColumn(name, expr)
-
-
-def filter_compare(df: DataFrame, cond: Column) -> DataFrame:
-    """Rows satisfying a comparison predicate (combine with ``&`` / ``|``)."""
-    return df.where(cond)
-
-
 def filter_range(df: DataFrame, col: str, gte=None, lte=None) -> DataFrame:
     """Inclusive numeric range; either bound may be omitted.  Null never matches."""
     cond = F.lit(True)
@@ -54,11 +39,6 @@ def filter_range(df: DataFrame, col: str, gte=None, lte=None) -> DataFrame:
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
-def filter_contains(df: DataFrame, col: str, s: str) -> DataFrame:
-    """Case-sensitive substring test."""
-    return df.where(F.col(col).contains(s))
-
-
 # --------------------------------------------------------------------- document predicates
 # A predicate on an array column holds when any element matches; a missing value is false.
 
@@ -195,11 +175,6 @@ def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, max_rows: int = BR
     return df.join(broadcast_if_small(dim, max_rows), key, "left")
 
 
-def join_names(metrics: DataFrame, names: DataFrame, key: str) -> DataFrame:
-    """Inner equi-join to a name table; rows without a name drop out."""
-    return metrics.join(names, key, "inner")
-
-
 # ------------------------------------------------------------------------- sorts and ranks
 
 
@@ -257,9 +232,4 @@ def global_rank(df: DataFrame, order, rank_col: str = "position") -> DataFrame:
     # One row per partition: the offsets table is bounded by the partition count.
     out = tagged.join(F.broadcast(offsets), "_pid")
     pos = F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)
-    return out.withColumn(rank_col, pos.cast("int")).drop("_mid", "_pid", "_off")
-
-
-def preview(df: DataFrame, n: int, key=None) -> DataFrame:
-    """Any ``n`` rows; ordered by ``key`` when given so the result is repeatable."""
-    return (df.orderBy(*_cols([key] if isinstance(key, str) else key)) if key else df).limit(n)
+    return out.withColumn(rank_col, pos).drop("_mid", "_pid", "_off")

@@ -265,7 +265,3 @@ def search_fuzzy(ix: TextIndex, text: str) -> DataFrame:
     scored = term_scores(ix, terms).join(F.broadcast(exp), "term")
     best = scored.groupBy(ix.id_col, "q").agg(F.max(F.col("score") / (F.lit(1.0) + F.col("d"))).alias("s"))
     return best.groupBy(ix.id_col).agg(F.sum("s").alias("score"))
-
-
-def idf_value(n: int, df: int) -> float:
-    return math.log(1.0 + (n - df + 0.5) / (df + 0.5))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tributary.functions import porter, portuguese
-from tributary.functions.text import LETTER_RUN, STANDARD_TOKEN, WHITESPACE_TOKEN
+from tributary.functions.text import LETTER_RUN, STANDARD_TOKEN, UNICODE_WHITESPACE_TOKEN
 from tributary.operators.relational import broadcast_if_small
 from tributary.session import ship_package
 
@@ -35,31 +35,30 @@ ENGLISH_STOP_WORDS = (
 # ------------------------------------------------------------------------------ tokenizers
 
 
-def _tokens(docs: DataFrame, id_col: str, text: Column, pattern: str) -> DataFrame:
-    return docs.select(
-        F.col(id_col),
-        F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("pos", "term"),
-    )
+def _tokens(docs: DataFrame, id_col: str, text: Column, pattern: str, lower: bool = True) -> DataFrame:
+    """Cut first, then lower-case: some capitals become two characters, which would cut a word."""
+    cut = docs.select(F.col(id_col), F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("pos", "term"))
+    return cut.withColumn("term", F.lower("term")) if lower else cut
 
 
 def tokens_standard(docs: DataFrame, id_col: str, col: str) -> DataFrame:
     """Lower-cased word and number tokens; punctuation dropped (``don't`` and ``3.14`` stay whole)."""
-    return _tokens(docs, id_col, F.lower(F.col(col)), STANDARD_TOKEN)
+    return _tokens(docs, id_col, F.col(col), STANDARD_TOKEN)
 
 
 def tokens_simple(docs: DataFrame, id_col: str, col: str) -> DataFrame:
     """Lower-cased runs of letters; digits and punctuation separate tokens."""
-    return _tokens(docs, id_col, F.lower(F.col(col)), LETTER_RUN)
+    return _tokens(docs, id_col, F.col(col), LETTER_RUN)
 
 
 def tokens_whitespace(docs: DataFrame, id_col: str, col: str) -> DataFrame:
     """Runs of non-white-space characters; case and punctuation stay."""
-    return _tokens(docs, id_col, F.col(col), WHITESPACE_TOKEN)
+    return _tokens(docs, id_col, F.col(col), UNICODE_WHITESPACE_TOKEN, lower=False)
 
 
 def standard_terms(text: Column) -> Column:
     """The standard tokens of a text column as an array (for predicates on small fields)."""
-    return F.regexp_extract_all(F.lower(text), F.lit(STANDARD_TOKEN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(STANDARD_TOKEN), 0), lambda term: F.lower(term))
 
 
 # --------------------------------------------------------------------------- term mappings

@@ -8,11 +8,12 @@ from tributary.session import work_dir
 from tributary.streaming import jobs
 from tributary.streaming.sources import stream_topic_records
 
-FEED_FILE = "feed_records.parquet"
+#: A pattern, so that the stream reads a table stored as one file or as a folder.
+FEED_TABLE = "feed_records.parque[t]"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_topic_records(spark, "posts", path=data_dir, glob=FEED_FILE)
+    return stream_topic_records(spark, path=f"{data_dir}/{FEED_TABLE}")
 
 
 def _dirs(spark, name):

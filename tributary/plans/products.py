@@ -54,17 +54,12 @@ def chain_analyzer(docs: DataFrame, id_col: str, col: str) -> DataFrame:
 
 
 ANALYZERS = {"standard": standard_analyzer, "synonyms": synonym_analyzer, "chain": chain_analyzer}
-_INDEXES: dict[tuple, srch.TextIndex] = {}
 
 
 def description_index(spark: SparkSession, data_dir: str, analysis: str = "standard") -> srch.TextIndex:
-    """The description index for ``analysis``, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, data_dir, analysis)
-    if key not in _INDEXES:
-        docs = products(spark, data_dir).select("product_id", "description")
-        _INDEXES[key] = srch.build_index(docs, "product_id", "description", ANALYZERS[analysis],
-                                         path=f"{work_dir(spark, 'index')}/{analysis}")
-    return _INDEXES[key]
+    """The description index for ``analysis``, built from the table as it is now."""
+    docs = products(spark, data_dir).select("product_id", "description")
+    return srch.build_index(docs, "product_id", "description", ANALYZERS[analysis], path=f"{work_dir(spark, 'index')}/{analysis}")
 
 
 # ------------------------------------------------------------------------------ documents

@@ -63,22 +63,13 @@ def _ratings(spark, data_dir):
     return read_table(spark, data_dir, "ratings")
 
 
-_PAIR_TABLES: dict[tuple, str] = {}
-
-
 def pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item-pair similarity table, written once per session and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PAIR_TABLES:
-        sims = rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
-        path = f"{work_dir(spark, 'item_pairs')}/pairs"
-        sims.write.mode("overwrite").parquet(path)
-        _PAIR_TABLES[key] = path
-    return spark.read.parquet(_PAIR_TABLES[key])
+    """The similarity of every co-rated item pair."""
+    return rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
 
 
 def item_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cosine similarity of every co-rated item pair, written as a table for reuse."""
+    """Cosine similarity of every co-rated item pair."""
     return pair_table(spark, data_dir)
 
 
@@ -106,17 +97,9 @@ def user_rating_history(spark: SparkSession, data_dir: str, user: int = 1) -> Da
         "item_id", "user_id", "rating", "ts", "title")
 
 
-_MODELS: dict[tuple, object] = {}
-
-
-def _model(spark, ratings, key=None):
-    """ALS with the fixed settings; a model of all ratings is fitted once per session."""
-    if key is None:
-        return rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
-    full = (spark.sparkContext.applicationId, key)
-    if full not in _MODELS:
-        _MODELS[full] = rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
-    return _MODELS[full]
+def _model(ratings: DataFrame):
+    """ALS with the fixed settings."""
+    return rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
 
 
 def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> DataFrame:
@@ -126,7 +109,7 @@ def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> D
     titles = read_table(spark, data_dir, "titles")
     out = work_dir(spark, "als")
     rec.user_history(ratings, titles, user).write.mode("overwrite").parquet(f"{out}/history")
-    model = _model(spark, ratings, data_dir)
+    model = _model(ratings)
     users = spark.createDataFrame([(user,)], "user_id long")
     recs = rec.als_recommend(model, users, TOP_K)
     named = recs.join(F.broadcast(titles.select("item_id", "title")), "item_id", "left")
@@ -135,7 +118,7 @@ def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> D
 
 def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten predicted items for every user."""
-    return rec.als_recommend_all(_model(spark, _ratings(spark, data_dir), data_dir), TOP_K)
+    return rec.als_recommend_all(_model(_ratings(spark, data_dir)), TOP_K)
 
 
 def ratings_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +139,7 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split.checkpoint(eager=True)
     base = split.where(F.col("split") == "base")
     test = split.where(F.col("split") == "test")
-    model = _model(spark, base)
+    model = _model(base)
     mean = base.agg(F.avg(F.col("rating").cast("double"))).first()[0]
     known = (test.join(base.select("user_id").distinct(), "user_id", "left_semi")
              .join(base.select("item_id").distinct(), "item_id", "left_semi"))

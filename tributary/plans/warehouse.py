@@ -66,19 +66,9 @@ def load_star(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Dat
     return tables
 
 
-_LOADS: dict[tuple, dict[str, DataFrame]] = {}
-
-
 def loaded_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The typed warehouse tables of ``data_dir``, loaded once per session.
-
-    Summaries read these tables rather than re-checking the raw rows, so each summary scans
-    only the columns it uses.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _LOADS:
-        _LOADS[key] = load_star(spark, data_dir, work_dir(spark, "warehouse"))
-    return _LOADS[key]
+    """The typed warehouse tables of ``data_dir``, loaded anew into a fresh folder."""
+    return load_star(spark, data_dir, work_dir(spark, "warehouse"))
 
 
 def row_counts(tables: dict[str, DataFrame], rejects: DataFrame) -> DataFrame:
@@ -97,7 +87,6 @@ def row_counts(tables: dict[str, DataFrame], rejects: DataFrame) -> DataFrame:
 def ssb_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema into typed not-null tables and count what each table holds."""
     tables = load_star(spark, data_dir, work_dir(spark, "warehouse"))
-    _LOADS[(spark.sparkContext.applicationId, data_dir)] = tables
     return row_counts(tables, tables["ssb_rejects"])
 
 
@@ -185,24 +174,20 @@ def save_and_export(spark: SparkSession, summary: DataFrame, name: str, by: list
 
 def ssb_revenue_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by supplier region, manufacturer, category and brand."""
-    summary = revenue_by_region_category_brand(loaded_star(spark, data_dir))
+    summary = revenue_by_region_category_brand(star_views(spark, data_dir))
     return save_and_export(spark, summary, "revenue_by_manufacturer", ["year", "month", "supplier_region"],
                            work_dir(spark, "warehouse"))
 
 
 def ssb_revenue_by_city_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by supplier region, supplier city and brand."""
-    summary = revenue_by_region_city_brand(loaded_star(spark, data_dir))
+    summary = revenue_by_region_city_brand(star_views(spark, data_dir))
     return save_and_export(spark, summary, "revenue_by_city_brand", ["year", "month", "supplier_region"],
                            work_dir(spark, "warehouse"))
 
 
 def ssb_revenue_by_city_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by customer city, supplier city, year and month."""
-    summary = revenue_by_city_pair(loaded_star(spark, data_dir))
+    summary = revenue_by_city_pair(star_views(spark, data_dir))
     return save_and_export(spark, summary, "revenue_by_city_pair", ["year", "month"],
                            work_dir(spark, "warehouse"))
-
-
-def spec_by_name(name: str) -> TableSpec:
-    return {s.name: s for s in (LINEORDER, DWDATE, SSB_CUSTOMER, SSB_SUPPLIER, SSB_PART)}[name]

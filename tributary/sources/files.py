@@ -77,7 +77,7 @@ def vertex_names(lines: DataFrame, max_id: int | None = None, col: str = "value"
     return out
 
 
-def scan_vertex_names(spark: SparkSession, path: str, max_id: int | None = 6486) -> DataFrame:
+def scan_vertex_names(spark: SparkSession, path: str, max_id: int | None = None) -> DataFrame:
     return vertex_names(spark.read.text(path), max_id)
 
 

@@ -5,34 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.json import is_json_object, one_json_value, utf8_text
 from tributary.functions.logs import status_of
 from tributary.functions.text import WORD_RUN
 
 
 def _json(value: Column) -> Column:
-    return F.try_parse_json(F.decode(value, "UTF-8"))
+    return one_json_value(utf8_text(value))
 
 
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_object(j: Column) -> Column:
-    return F.try_variant_get(j, "$", "map<string,variant>").isNotNull()
-
-
 def _has(j: Column, field: str) -> Column:
     return F.try_variant_get(j, f"$.{field}", "variant").isNotNull()
 
 
 def is_post(j: Column) -> Column:
     """A JSON object with a string ``text`` and no ``delete`` field."""
-    return F.coalesce(_is_object(j) & ~_has(j, "delete")
+    return F.coalesce(is_json_object(j) & ~_has(j, "delete")
                       & (_kind(F.try_variant_get(j, "$.text", "variant")) == "STRING"), F.lit(False))
 
 
 def is_delete(j: Column) -> Column:
-    return F.coalesce(_is_object(j) & _has(j, "delete"), F.lit(False))
+    return F.coalesce(is_json_object(j) & _has(j, "delete"), F.lit(False))
 
 
 def posts(records: DataFrame) -> DataFrame:
