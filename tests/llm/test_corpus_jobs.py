@@ -111,7 +111,13 @@ def test_repeated_passage_goes_and_the_first_stays(docs):
     assert done["Hello world"] == ("Hello world", [])
 
 
-def test_long_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("shard_bytes", [0, 500_000])
+def test_long_repeats_match_brute_force(docs, shard_bytes, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
+    draw = random.Random(5)
+    made_up = [["".join(draw.choices("abcd ", k=draw.randrange(90))) + PASSAGE[draw.randrange(200):][:draw.randrange(40, 200)]
+                + "".join(draw.choices("abcd ", k=draw.randrange(90)))] for _ in range(60)]
+    docs = docs.select("text").union(docs.sparkSession.createDataFrame(made_up, "text string"))
     texts = [(r["text"] or "").encode() for r in docs.collect()]
     length = 60
     seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))

@@ -1,18 +1,23 @@
 """Removal of every long string that occurs more than once, byte for byte, with suffix arrays.
 
 Comparing all suffixes of a corpus is out of reach, so strings are brought together first.  Every
-window of ``length`` bytes is filed under the smallest hash of the short strings inside it; equal
-windows are filed alike.  Neighbouring windows with the same hash form a stretch.  Stretches that
-are equal as a whole need no more work.  The others that share a hash meet in one shard, where a
-suffix array is built by induced sorting: suffixes are classed as falling or rising, the leftmost
-rising ones are sorted by their substrings, recursively where those tie, and the order of all
-others is induced in two linear passes.  Permuted common prefixes then tell which windows occur
-twice.
+window of ``length`` bytes is filed under the smallest hash of the shorter strings inside it, its
+anchor; equal windows are filed alike.  Neighbouring windows with the same anchor form a stretch.
+Stretches that are equal as a whole need no more work.  The others that share an anchor are compared
+in one small suffix array for each anchor, built by induced sorting: suffixes are classed as falling
+or rising, the leftmost rising ones are sorted by their substrings, recursively where those tie, and
+the order of all others is induced in two linear passes.  Permuted common prefixes then tell which
+windows occur twice.  All stretches hold their anchor, so it is one letter there.
+
+An anchor with very many different stretches, such as a passage that is quoted everywhere, would
+outgrow a task.  Its windows are spread over the cluster by their digests instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.texts import saved, text_or_empty, with_text_columns
+from tributary.session import ship_package
 
 LENGTH = 400
-#: Bytes of the short strings whose hashes file a window.
-ANCHOR = 32
+#: Share of a window that its anchor takes up.
+ANCHOR_SHARE = 0.4
+#: Bytes in one suffix array, at most; larger groups are compared by the digests of their windows.
+SHARD_BYTES = 500_000
+#: Windows that are handed on at once.
+WINDOW_ROWS = 50_000
 FACTOR = 0x9E3779B97F4A7C15
-STRETCH = "struct<anchor: bigint, digest: binary, low: bigint, high: bigint, twice: boolean>"
+STRETCH = "struct<anchor: bigint, digest: binary, low: bigint, high: bigint, place: bigint, twice: boolean>"
 
 
 def suffix_array(text: list[int], letters: int) -> list[int]:
@@ -97,22 +107,29 @@ def repeated_starts(text: list[int], order: list[int], length: int) -> np.ndarra
     return found
 
 
-def stretches(text: str, length: int) -> list[dict]:
-    """Runs of windows of a text that are filed under one hash, each with a digest of its bytes.
+def anchor_size(length: int) -> int:
+    """Bytes of the anchors of windows of ``length`` bytes."""
+    return max(int(length * ANCHOR_SHARE), 1)
+
 
-    twice tells that the hash occurs again inside the run, so the run may repeat itself.
+def stretches(text: str, length: int) -> list[tuple]:
+    """Runs of windows of a text that are filed under one anchor, as rows of ``STRETCH``.
+
+    place is the anchor's first position.  twice tells that the anchor stands again inside the run,
+    so the run may repeat itself.
     """
     raw = text.encode()
     if len(raw) < length:
         return []
+    size = anchor_size(length)
     data = np.frombuffer(raw, np.uint8).astype(np.uint64)
     up, down = (np.multiply.accumulate(np.full(len(data), x, np.uint64)) for x in (FACTOR, pow(FACTOR, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * up)])
-    hashes = (sums[ANCHOR:] - sums[:-ANCHOR]) * down[:len(data) - ANCHOR + 1]
+    hashes = (sums[size:] - sums[:-size]) * down[:len(data) - size + 1]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
-    wide = length - ANCHOR + 1
+    wide = length - size + 1
     blocks = np.pad(hashes, (0, -len(hashes) % wide), constant_values=np.iinfo(np.uint64).max).reshape(-1, wide)
     left = np.minimum.accumulate(blocks, axis=1).ravel()
     right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -120,9 +137,22 @@ def stretches(text: str, length: int) -> list[dict]:
     least = np.minimum(right[:windows], left[wide - 1:wide - 1 + windows])
     lows = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     highs = [*(lows[1:] - 1).tolist(), windows - 1]
-    return [{"anchor": a.view(np.int64), "digest": xxhash.xxh3_128_digest(raw[lo:hi + length]), "low": lo, "high": hi,
-             "twice": np.count_nonzero(hashes[lo:hi + wide] == a) > 1}
-            for a, lo, hi in zip(least[lows], lows.tolist(), highs)]
+    found = []
+    for anchor, low, high in zip(least[lows], lows.tolist(), highs):
+        places = (hashes[low:high + wide] == anchor).nonzero()[0]
+        found.append((anchor, xxhash.xxh3_128_digest(raw[low:high + length]), low, high, low + int(places[0]), len(places) > 1))
+    return found
+
+
+def filed_stretches(texts: list[str], length: int) -> pa.Array:
+    """The stretches of each text, as an Arrow array of lists."""
+    found = [stretches(t, length) for t in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])])
+    anchors, digests, *others = zip(*(row for f in found for row in f)) if offsets[-1] else ((),) * 6
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+    columns = [pa.array(np.array(anchors, np.uint64).view(np.int64)), pa.array(digests, pa.binary()), *map(pa.array, others, kinds)]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                    pa.StructArray.from_arrays(columns, ["anchor", "digest", "low", "high", "place", "twice"]))
 
 
 def runs_of(marks: np.ndarray) -> list[tuple[int, int]]:
@@ -131,40 +161,81 @@ def runs_of(marks: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()))
 
 
+def repeated_in_group(rows: list[tuple], length: int) -> list[tuple[int, int, int]]:
+    """The windows that occur twice in stretches with one anchor: (text_key, low, high).
+
+    ``rows`` has text_key, low, place, twice and the bytes of each stretch.  Where every stretch has
+    its anchor once, the anchor is one letter, and a window has so many letters less.
+    """
+    size = 1 if any(twice for _, _, _, twice, _ in rows) else anchor_size(length)
+    letters: dict[bytes, int] = {}
+    text: list[int] = []
+    begins = []
+    for _, low, place, _, piece in rows:
+        begins.append(len(text))
+        at = place - low
+        if size > 1:
+            text += [x + 1 for x in piece[:at]]
+            text.append(letters.setdefault(piece[at:at + size], 258 + len(letters)))
+            piece = piece[at + size:]
+        text += [x + 1 for x in piece]
+        text.append(257)  # no byte has this letter
+    text.append(0)
+    marks = repeated_starts(text, suffix_array(text, 258 + len(letters)), length - size + 1)
+    return [(key, low + a, low + b) for (key, low, _, _, piece), begin in zip(rows, begins)
+            for a, b in runs_of(marks[begin:begin + len(piece) - length + 1])]
+
+
 def compare_stretches(pieces: DataFrame, length: int) -> DataFrame:
-    """The windows of each piece that occur twice in its shard: (text_key, low, high)."""
+    """The windows of each piece that occur twice under its anchor: (text_key, low, high)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(3)))]
-        if not rows:
-            return
-        joined = b"".join(piece + b"\xff" for _, _, piece in rows)  # a byte that UTF-8 never has
-        text = [*(np.frombuffer(joined, np.uint8).astype(int) + 1).tolist(), 0]
-        marks = repeated_starts(text, suffix_array(text, 257), length)
-        found, at = [], 0
-        for key, low, piece in rows:
-            windows = len(piece) - length + 1
-            found += [(key, low + a, low + b) for a, b in runs_of(marks[at:at + windows])]
-            at += len(piece) + 1
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], names=["text_key", "low", "high"])
-
-    return pieces.repartition("anchor").select("text_key", "low", "piece").mapInArrow(run, "text_key long, low long, high long")
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        for _, group in groupby(rows, itemgetter(0)):
+            found = repeated_in_group([row[1:] for row in group], length)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["text_key", "low", "high"])
+
+    grouped = pieces.select("anchor", "text_key", "low", "place", "twice", "piece").repartition("anchor").sortWithinPartitions("anchor")
+    return grouped.mapInArrow(run, "text_key long, low long, high long")
+
+
+def compare_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as ``compare_stretches`` for anchors of any size, from one digest for each window."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, low, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                windows = len(piece) - length + 1
+                for begin in range(0, windows, WINDOW_ROWS):
+                    at = range(begin, min(begin + WINDOW_ROWS, windows))
+                    digests = pa.array([xxhash.xxh3_128_digest(piece[i:i + length]) for i in at], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array([key] * len(at), pa.int64()), pa.array([low + i for i in at], pa.int64()), digests],
+                                                     names=["text_key", "low", "digest"])
+
+    windows = saved(pieces.select("text_key", "low", "piece").mapInArrow(run, "text_key long, low long, digest binary"), "windows")
+    common = windows.groupBy("digest").count().where("count > 1")
+    return windows.join(common, "digest", "left_semi").select("text_key", "low", F.col("low").alias("high"))
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """Every window that stands more than once: (text_key, low, high), from (text_key, text)."""
-    filed = with_text_columns(texts, "text", f"found array<{STRETCH}>", lambda t: [[stretches(x, length) for x in t]], keep=["text_key"])
+    ship_package(texts.sparkSession)
+    filed = with_text_columns(texts, "text", f"found array<{STRETCH}>", lambda t: [filed_stretches(t, length)], keep=["text_key"])
     found = saved(filed.select("text_key", F.inline("found")), "stretches")
-    classes = saved(found.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "low", "high")).alias("at"),
-                                                             F.bool_or("twice").alias("twice")), "stretch-classes")
-    copies = found.join(classes.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("text_key", "low", "high")
-    # A hash with one class needs a closer look only if the stretch may repeat itself.
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("classes"), F.min("n").alias("fewest"), F.bool_or("twice").alias("twice"))
-    mixed = mixed.where((F.col("fewest") == 1) & ((F.col("classes") > 1) | F.col("twice")))
-    wanted = classes.join(mixed.select("anchor"), "anchor").select("anchor", "at.*")
-    once = texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    pieces = wanted.join(once, "text_key").select("anchor", "text_key", "low", F.substring(
-        F.col("text").cast("binary"), F.col("low").cast("int") + 1, (F.col("high") - F.col("low")).cast("int") + length).alias("piece"))
-    return copies.union(compare_stretches(pieces, length))
+    first = F.min(F.struct("text_key", "low", "high", "place", "twice")).alias("first")
+    classes = saved(found.groupBy("anchor", "digest").agg(F.count("*").alias("n"), first), "stretch-classes")
+    copies = found.join(classes.where("n > 1").select("digest"), "digest", "left_semi").select("text_key", "low", "high")
+    # An anchor with one class needs a closer look only if the stretch may repeat itself.
+    size = F.sum(F.col("first.high") - F.col("first.low") + length)
+    mixed = classes.groupBy("anchor").agg(F.count("*").alias("classes"), F.min("n").alias("fewest"), F.bool_or("first.twice").alias("again"),
+                                          size.alias("bytes"))
+    mixed = mixed.where((F.col("fewest") == 1) & ((F.col("classes") > 1) | F.col("again"))).select("anchor", (F.col("bytes") > SHARD_BYTES).alias("large"))
+    wanted = classes.join(mixed, "anchor").select("anchor", "large", "first.*")
+    by_text = wanted.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "large", "low", "high", "place", "twice")).alias("wanted"))
+    # Repeated texts have one key and are reduced to one before they meet.
+    cut = texts.dropDuplicates(["text_key"]).join(by_text, "text_key").select("text_key", "text", F.inline("wanted"))
+    pieces = saved(cut.select("anchor", "large", "text_key", "low", "place", "twice", F.substring(
+        F.col("text").cast("binary"), F.col("low").cast("int") + 1, (F.col("high") - F.col("low")).cast("int") + length).alias("piece")), "pieces")
+    return copies.union(compare_stretches(pieces.where("NOT large"), length)).union(compare_windows(pieces.where("large"), length))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text: str = "text") -> DataFrame:
@@ -174,8 +245,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text: str = "
     same text or another; all are judged on the input.  Strings never run over the end of a text.
     Of repeated rows with long texts nothing is kept.  Null texts are read as empty.
     """
-    keyed = docs.select(F.struct("*").alias("row"), text_or_empty(text).alias("text")).withColumn("text_key", F.xxhash64("text", F.octet_length("text")))
-    marks = repeated_windows(keyed.select("text_key", "text"), length).distinct()
+    whole = text_or_empty(f"`{text}`")
+    key = F.xxhash64(whole, F.octet_length(whole)).alias("text_key")
+    marks = repeated_windows(docs.select(key, whole.alias("text")), length).distinct()
     spans = marks.groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("marks"))
 
     def work(texts: list[str], marks: list) -> list:
@@ -192,6 +264,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text: str = "
             removed.append([{"start": a, "end": b} for a, b in spans])
         return [removed, kept]
 
-    joined = keyed.join(spans, "text_key", "left")
-    done = with_text_columns(joined, "text", "removed array<struct<start: bigint, `end`: bigint>>, kept binary", work, keep=["row"], also="marks")
+    joined = docs.select(F.struct("*").alias("row"), key).join(spans, "text_key", "left")
+    done = with_text_columns(joined, f"row.`{text}`", "removed array<struct<start: bigint, `end`: bigint>>, kept binary", work, keep=["row"], also="marks")
     return done.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in ("removed", "kept")], "removed", "kept")
