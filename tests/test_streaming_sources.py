@@ -1,3 +1,4 @@
+import json
 import os
 import tempfile
 import uuid
@@ -23,7 +24,6 @@ def _post(text, followers=None):
     body = {"id": 1, "text": text}
     if followers is not None:
         body["user"] = {"followers_count": followers}
-    import json
     return json.dumps(body)
 
 
@@ -122,6 +122,30 @@ def test_spool_to_archive_sets_bad_lines_apart(spark):
     archived = [os.path.join(d, f) for d, _, fs in os.walk(os.path.join(base, "work", "archive")) for f in fs
                 if f.endswith(".json")]
     assert archived and all("partition=" in p for p in archived)
+    lines = [r["value"] for r in spark.read.text(archived).collect()]
+    assert lines and all(set(json.loads(line)) == {"schema", "payload"} for line in lines)
+
+
+def test_publishing_to_servers_reads_nothing_back(spark, monkeypatch):
+    """A stand-in for the writer takes the place of a Kafka cluster."""
+    class Done:
+        isActive = False
+
+        def awaitTermination(self):
+            pass
+
+        def exception(self):
+            return None
+
+    sent = []
+    monkeypatch.setattr(ssinks, "publish_records", lambda df, topic, *rest: sent.append((topic, rest[2])) or Done())
+    folder, out = _tmp(), os.path.join(_tmp(), "never-written")
+    _write_parquet_topic(spark, folder, [_post("coffee", 20000)])
+    records = sources.stream_topic_records(spark, path=folder)
+    assert jobs.follower_filter_job(records, "big", out, _tmp(), servers="broker:9092") is None
+    assert jobs.tracked_posts_job(records, "tracked", out, _tmp(), servers="broker:9092") is None
+    assert jobs.lines_to_topic_job(spark, _tmp(), "lines", out, _tmp(), servers="broker:9092") is None
+    assert sent == [("big", "broker:9092"), ("tracked", "broker:9092"), ("lines", "broker:9092")]
 
 
 def test_json_envelope_round_trip(spark):
