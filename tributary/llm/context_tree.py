@@ -6,22 +6,26 @@ one to five bytes before it to the whole beginning of the word, are mixed with t
 context-tree weighting.  Contexts don't reach over the start of a word, so a word costs the same
 wherever it stands and is priced once.
 
-The tree prices spellings.  A word's own share of the training tokens is one more estimate above
-them, mixed in with the same weight of one half that every longer context starts from.
+The tree prices spellings.  Above it stand two longer estimates: a word's own share of the training
+tokens, and the share of a whole phrase, which is what repeated lines and copied passages are made of.
+At both levels every known entry gives up a fixed part of one occurrence, set from how many occur once
+and twice, and the level below shares out what is given up.
 
-Counts go through Spark in two inverted lists, both cut into blocks: words by document, and byte
+Counts go through Spark in two inverted lists, both cut into blocks: words by phrase, and byte
 runs by word.  A block holds each key once with the places where it occurs, so a frequent word is
 one row for each block, and the sums for a block's members are formed where its rows meet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tributary.llm.texts import groups_of, saved, text_or_empty
@@ -38,7 +42,13 @@ NEAREST = 8 + BEGINNING + 8 * (CONTEXT - 1)
 #: Characters of text, and words, in a block.
 BLOCK_CHARS = 8_000_000
 BLOCK_TERMS = 50_000
-END = b"\n"
+#: The end of a text as a word; no UTF-8 text has this byte.
+END = b"\xff"
+#: Phrases are kept among the words under a key that starts with a space.
+PHRASE = b" "
+#: One word in 2 to the power of this many ends a phrase.
+PHRASE_BITS = 4
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 #: An odd multiplier for hashes of beginnings.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,78 +76,105 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma_of(zeros, HALVES, 0.5) + log_gamma_of(ones, HALVES, 0.5) - log_gamma_of(zeros + ones, WHOLES, 1.0) - np.log(np.pi)
 
 
-def inverted(keys: pa.Array, owners: np.ndarray, kind: str) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The distinct keys, the owners of each as packed integers, and each key's number by occurrence."""
-    coded = keys.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    sizes = np.bincount(codes, minlength=len(coded.dictionary))
-    width = np.dtype(kind).itemsize
-    offsets = np.concatenate([[0], np.cumsum(sizes)]) * width
-    places = owners[np.argsort(codes, kind="stable")].astype(kind)
-    packed = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype("i4")), pa.py_buffer(places)])
-    return coded.dictionary, packed, codes
+def owners_by_key(codes: np.ndarray, owners: np.ndarray, keys: int) -> pa.Array:
+    """For each key, numbered by ``codes``, the owners of its occurrences as packed integers."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=keys))]) * 4
+    places = owners[np.argsort(codes, kind="stable")].astype("<u4")
+    return pa.BinaryArray.from_buffers(pa.binary(), keys, [None, pa.py_buffer(offsets.astype("i4")), pa.py_buffer(places)])
 
 
-def owner_sums(places: pa.ChunkedArray, values: np.ndarray, kind: str, owners: int) -> np.ndarray:
+def owner_sums(places: pa.ChunkedArray, values: np.ndarray, owners: int) -> np.ndarray:
     """For each owner the sum of the values of its keys, as often as they occur."""
     lists = places.combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    width = np.dtype(kind).itemsize
     offsets = np.frombuffer(lists.buffers()[1], "i4")[lists.offset:lists.offset + len(lists) + 1]
-    found = np.frombuffer(lists.buffers()[2], kind, (offsets[-1] - offsets[0]) // width, offsets[0])
-    return np.bincount(found, np.repeat(values, np.diff(offsets) // width), owners)
+    found = np.frombuffer(lists.buffers()[2], "<u4", (offsets[-1] - offsets[0]) // 4, offsets[0])
+    return np.bincount(found, np.repeat(values, np.diff(offsets) // 4), owners)
 
 
-def words_of(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """All words of some texts with A-Z lower-cased, and the number of the text of each."""
-    raw = [t.encode().lower() for t in texts]
-    data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
+def words_of(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of some texts with A-Z lower-cased, each text closed by an end, and which words are ends."""
+    data = np.frombuffer(b"".join(t.encode().lower() + b" " + END + b" " for t in texts), np.uint8)
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype("i4")
     words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    begins = np.cumsum([0, *[len(r) + 1 for r in raw[:-1]]])
-    return words, np.searchsorted(begins, starts, "right") - 1
+    return words.dictionary_encode(), data[starts] == END[0]
+
+
+def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each sequence of values; ``starts`` says where the sequences, none of them empty, begin."""
+    sizes = np.diff(np.append(starts, len(values)))
+    powers = np.multiply.accumulate(np.full(sizes.max(initial=0), MIX))
+    sums = np.add.reduceat((values.astype(np.uint64) + np.uint64(1)) * powers[np.arange(len(values)) - np.repeat(starts, sizes)], starts)
+    return (sums ^ (sums >> np.uint64(32))) * MIX
+
+
+def phrases_of(words: pa.DictionaryArray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word's phrase, and a hash of each phrase.
+
+    A phrase closes with the end of its text, or after a word that is drawn by a hash of itself and
+    the word before it, so copied passages fall into the same phrases wherever they stand.
+    """
+    offsets, letters = (np.frombuffer(b, k) for b, k in zip(words.dictionary.buffers()[1:], ("i4", np.uint8)))
+    size = len(words.dictionary)
+    spelled = sequence_hashes(letters[:offsets[size]], offsets[:size].astype(np.int64))[words.indices.to_numpy()]
+    pairs = (spelled ^ (np.roll(spelled, 1) >> np.uint64(7))) * MIX
+    closes = ends | (pairs >> np.uint64(64 - PHRASE_BITS) == 0)
+    starts = np.flatnonzero(np.concatenate([[True], closes[:-1]]))
+    return np.cumsum(closes) - closes, sequence_hashes(spelled, starts)
 
 
 def document_blocks(docs: DataFrame) -> DataFrame:
-    """Words by document: for each block and word the documents and the number of training occurrences.
+    """Words by phrase: for each block and word its phrases and the number of training occurrences.
 
-    ``docs`` has doc_id, text and held_out.  Each block also has one row without a word that
-    lists its documents.  Blocks are numbered by partition, so ``docs`` must be a table.
+    The phrases themselves are further keys.  ``docs`` has doc_id, text and held_out.  Each block also
+    has one row without a key that lists its documents.  Blocks are numbered by partition, so ``docs``
+    must be a table.
     """
+    names = ["block", "term", "trained", "places", "members"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in groups_of(texts, BLOCK_CHARS):
-                words, owners = words_of(texts[part])
+                words, ends = words_of(texts[part])
+                phrase_of, hashes = phrases_of(words, ends)
+                phrases = pa.array(hashes).dictionary_encode()
+                size = len(phrases.dictionary)
+                spelled = np.full((size, 9), PHRASE[0], np.uint8)
+                spelled[:, 1:] = phrases.dictionary.to_numpy().view(np.uint8).reshape(size, 8)
+                keys = pa.BinaryArray.from_buffers(pa.binary(), size, [None, pa.py_buffer(np.arange(0, 9 * size + 1, 9, "i4")), pa.py_buffer(spelled)])
                 ids, held = (batch.column(i).slice(part.start, part.stop - part.start) for i in (0, 2))
-                terms, places, codes = inverted(words, owners, "<u2")
-                trained = np.bincount(codes, ~held.to_numpy(zero_copy_only=False)[owners], len(terms)).astype("i8")
-                tokens = pa.array(np.bincount(owners, minlength=len(ids)) + 1)
-                members = pa.StructArray.from_arrays([ids, held, tokens], ["doc_id", "held_out", "n_tokens"])
-                none = pa.nulls(len(terms), pa.list_(members.type))
+                document_of = np.cumsum(ends) - ends
+                last = np.flatnonzero(ends)
+                trained = ~held.to_numpy(zero_copy_only=False)[document_of]
+                closing = np.flatnonzero(np.diff(phrase_of, append=len(hashes)))
+                members = pa.StructArray.from_arrays(
+                    [ids, held, pa.array(np.diff(last, prepend=-1)), pa.array(np.diff(phrase_of[last], prepend=-1))], ["doc_id", "held_out", "n_tokens", "n_phrases"])
+                for terms, codes, owners, counted in (
+                        (words.dictionary, words.indices.to_numpy(), phrase_of, trained),
+                        (keys, phrases.indices.to_numpy(), np.arange(len(hashes)), trained[closing])):
+                    n = np.bincount(codes, counted, len(terms)).astype("i8")
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), block)), terms, pa.array(n), owners_by_key(codes, owners, len(terms)),
+                                                      pa.nulls(len(terms), pa.list_(members.type))], names)
                 listed = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), members)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), block)), terms, pa.array(trained), places, none],
-                                                 ["block", "term", "trained", "places", "members"])
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.binary()), pa.array([0]), pa.nulls(1, pa.binary()), listed],
-                                                 ["block", "term", "trained", "places", "members"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.binary()), pa.array([0]), pa.nulls(1, pa.binary()), listed], names)
                 block += 1
 
     return docs.mapInArrow(run, "block long, term binary, trained long, places binary, "
-                                "members array<struct<doc_id: long, held_out: boolean, n_tokens: long>>")
+                                "members array<struct<doc_id: long, held_out: boolean, n_tokens: long, n_phrases: long>>")
 
 
 def byte_runs(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of some words with its context as one key, and the number of the word of each.
 
     From its highest bits on, a key has the five bytes before, the nearest first, a hash of the whole
-    beginning of the word, and the coded byte.  A word ends with a space and is preceded by spaces;
-    the end of a text is a lone line end.
+    beginning of the word, and the coded byte.  A word ends with a space and is preceded by spaces.
     """
-    words = [b" " * CONTEXT + t + (b"" if t == END else b" ") for t in terms.to_pylist()]
+    words = [b" " * CONTEXT + t + b" " for t in terms.to_pylist()]
     data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
     sizes = np.array([len(w) for w in words])
     begins = np.cumsum(sizes) - sizes
@@ -161,7 +198,9 @@ def term_blocks(vocabulary: DataFrame) -> DataFrame:
             table = pa.Table.from_batches(waiting).combine_chunks()
             terms, counts = table["term"].combine_chunks(), table["n"].to_numpy()
             keys, owners = byte_runs(terms)
-            runs, places, codes = inverted(pa.array(keys), owners, "<u4")
+            coded = pa.array(keys).dictionary_encode()
+            runs, codes = coded.dictionary, coded.indices.to_numpy()
+            places = owners_by_key(codes, owners, len(runs))
             trained = pa.array(np.bincount(codes, counts[owners], len(runs)).astype("i8"))
             listed = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms)
             names = ["block", "run", "trained", "places", "terms"]
@@ -260,7 +299,8 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, top: TopContexts) -> np.n
 
 def price_runs(runs: DataFrame) -> DataFrame:
     """The code length of every byte run: (run, log_p), from (run, n)."""
-    shards = runs.repartition(F.shiftright("run", SHIFTS[-1]))  # all runs with the same two bytes before them
+    # All runs with the same two bytes before them meet.  With a number given, small partitions stay apart: their rows are few but dear.
+    shards = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.shiftright("run", SHIFTS[-1]))
 
     def table_of(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         columns = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
@@ -299,7 +339,7 @@ def price_terms(vocabulary: DataFrame) -> DataFrame:
 
     def add_up(table: pa.Table) -> pa.Table:
         terms, rows = members_and_rows(table, "terms")
-        return pa.table({"term": terms, "log_p": owner_sums(rows["places"], rows["log_p"].to_numpy(), "<u4", len(terms))})
+        return pa.table({"term": terms, "log_p": owner_sums(rows["places"], rows["log_p"].to_numpy(), len(terms))})
 
     return priced.groupBy("block").applyInArrow(add_up, "term binary, log_p double")
 
@@ -311,13 +351,19 @@ def members_and_rows(table: pa.Table, members: str) -> tuple[pa.Array, pa.Table]
     return header.flatten(), table.filter(table["places"].is_valid())
 
 
+def given_up(level: Row) -> tuple[float, float]:
+    """What each known entry of a level gives up of its count, and the share that this makes of all."""
+    part = (level["once"] + 1) / (level["once"] + 2 * level["twice"] + 2)
+    return part, part * level["known"] / level["total"] if level["total"] else 1.0
+
+
 def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model learned from the documents that aren't held out.
 
     ``held_out`` turns the id column into a condition; by default a tenth of the ids, drawn by
     CRC-32, is held out.  Returns one row per row: doc_id, held_out, n_tokens (words and one end),
     n_known (tokens that training has), train_tokens, base_score (word frequencies with additive
-    smoothing) and score (the context tree), both as base-10 logarithms.  A null text is empty and
+    smoothing) and score (phrases, words and the context tree), both as base-10 logarithms.  A null text is empty and
     costs one end; a null id counts as the empty id; repeated rows are each scored and counted.
     """
     ship_package(docs.sparkSession)
@@ -325,27 +371,38 @@ def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: s
     held = F.crc32(name.cast("binary")) % 10 == 0 if held_out is None else held_out(F.col(doc_id))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"), held.alias("held_out"))
     blocks = saved(document_blocks(rows), "words")
-    ends = blocks.select(F.explode("members").alias("m")).agg(F.count_if(~F.col("m.held_out"))).first()[0]
-    end = docs.sparkSession.createDataFrame([(END, ends)], "term binary, n long")
-    words = blocks.where("term IS NOT NULL").groupBy("term").agg(F.sum("trained").alias("n"))
-    vocabulary = saved(words.unionByName(end), "vocabulary")
-    total, distinct = vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    spelled = F.pow(F.lit(10.0), F.col("log_p"))
-    mixed = F.when(F.col("n") > 0, F.log10((F.col("n") / max(total, 1) + spelled) / 2)).otherwise(F.col("log_p") - float(np.log10(2)))
-    prices = saved(price_terms(vocabulary).join(vocabulary, "term").select("term", "n", mixed.alias("log_p")), "word-prices")
-    end_price = prices.where(F.col("term") == F.lit(END)).first()["log_p"]
-
-    def base(n):
-        return np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+    is_phrase = F.substring("term", 1, 1) == F.lit(PHRASE)
+    counted = saved(blocks.where("term IS NOT NULL").groupBy("term").agg(F.sum("trained").alias("n")), "vocabulary")
+    levels = {r["phrase"]: r for r in counted.groupBy(is_phrase.alias("phrase")).agg(
+        F.sum("n").alias("total"), *[F.count_if(c).alias(k) for k, c in (("known", F.col("n") > 0), ("once", F.col("n") == 1), ("twice", F.col("n") == 2))]).collect()}
+    if not levels:
+        return docs.sparkSession.createDataFrame([], SCORES)
+    total, distinct = levels[False]["total"], levels[False]["known"]
+    word_part, spelling = given_up(levels[False])
+    phrase_part, wording = given_up(levels[True])
+    vocabulary = counted.where(~is_phrase)
+    share = F.when(F.col("n") > 0, (F.col("n") - word_part) / max(total, 1)).otherwise(0.0)
+    log_p = F.when(share > 0, F.log10(share + F.pow(F.lit(10.0), F.col("log_p")) * spelling)).otherwise(F.col("log_p") + math.log10(spelling))
+    words = price_terms(vocabulary).join(vocabulary, "term").select("term", "n", log_p.alias("log_p"))
+    phrases = counted.where(is_phrase & (F.col("n") > 0)).select("term", "n", F.log10((F.col("n") - phrase_part) / max(levels[True]["total"], 1)).alias("log_p"))
+    prices = saved(words.unionByName(phrases), "prices")
 
     def add_up(table: pa.Table) -> pa.Table:
         members, found = members_and_rows(table, "members")
-        ids, held, tokens = members.flatten()
+        ids, held, tokens, sizes = members.flatten()
+        document_of = np.repeat(np.arange(len(ids)), sizes.to_numpy())
+        whole = found.filter(found["phrase"])
+        found = found.filter(pc.invert(found["phrase"]))
         n = found["n"].to_numpy().astype(float)
-        known, plain, score = (owner_sums(found["places"], v, "<u2", len(ids)) for v in (n > 0, base(n), found["log_p"].to_numpy()))
-        return pa.table({"doc_id": ids, "held_out": held, "n_tokens": tokens, "n_known": (known + (ends > 0)).astype("i8"),
-                         "train_tokens": np.full(len(ids), total), "base_score": plain + base(ends), "score": score + end_price})
-
-    priced = blocks.join(prices, "term", "left").select("block", "places", "members", "n", "log_p")
-    return priced.groupBy("block").applyInArrow(
-        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+        known, plain, worded = (owner_sums(found["places"], v, len(document_of)) for v in (n > 0, base, found["log_p"].to_numpy()))
+        whole = whole.filter(whole["log_p"].is_valid())
+        seen = owner_sums(whole["places"], np.ones(len(whole)), len(document_of)) > 0
+        own = np.where(seen, owner_sums(whole["places"], whole["log_p"].to_numpy(), len(document_of)), -np.inf)
+        score = np.logaddexp(own * np.log(10), (worded + np.log10(wording)) * np.log(10)) / np.log(10)
+        known, plain, score = (np.bincount(document_of, v, len(ids)) for v in (known, plain, score))
+        return pa.table({"doc_id": ids, "held_out": held, "n_tokens": tokens, "n_known": known.astype("i8"),
+                         "train_tokens": np.full(len(ids), total), "base_score": plain, "score": score})
+
+    priced = blocks.join(prices, "term", "left").select("block", F.coalesce(is_phrase, F.lit(False)).alias("phrase"), "places", "members", "n", "log_p")
+    return priced.groupBy("block").applyInArrow(add_up, SCORES)
