@@ -47,7 +47,7 @@ END = b"\xff"
 #: Phrases are kept among the words under a key that starts with a space.
 PHRASE = b" "
 #: One word in 2 to the power of this many ends a phrase.
-PHRASE_BITS = 4
+PHRASE_BITS = 5
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 #: An odd multiplier for hashes of beginnings.
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -76,10 +76,16 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma_of(zeros, HALVES, 0.5) + log_gamma_of(ones, HALVES, 0.5) - log_gamma_of(zeros + ones, WHOLES, 1.0) - np.log(np.pi)
 
 
-def owners_by_key(codes: np.ndarray, owners: np.ndarray, keys: int) -> pa.Array:
+def place_type(owners: int) -> np.dtype:
+    """The integers that number so many owners."""
+    return np.dtype("<u2" if owners <= 1 << 16 else "<u4")
+
+
+def owners_by_key(codes: np.ndarray, keys: int, owner_of: np.ndarray, owners: int) -> pa.Array:
     """For each key, numbered by ``codes``, the owners of its occurrences as packed integers."""
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=keys))]) * 4
-    places = owners[np.argsort(codes, kind="stable")].astype("<u4")
+    kind = place_type(owners)
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=keys))]) * kind.itemsize
+    places = owner_of[np.argsort(codes, kind="stable")].astype(kind)
     return pa.BinaryArray.from_buffers(pa.binary(), keys, [None, pa.py_buffer(offsets.astype("i4")), pa.py_buffer(places)])
 
 
@@ -88,8 +94,9 @@ def owner_sums(places: pa.ChunkedArray, values: np.ndarray, owners: int) -> np.n
     lists = places.combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
     offsets = np.frombuffer(lists.buffers()[1], "i4")[lists.offset:lists.offset + len(lists) + 1]
-    found = np.frombuffer(lists.buffers()[2], "<u4", (offsets[-1] - offsets[0]) // 4, offsets[0])
-    return np.bincount(found, np.repeat(values, np.diff(offsets) // 4), owners)
+    kind = place_type(owners)
+    found = np.frombuffer(lists.buffers()[2], kind, (offsets[-1] - offsets[0]) // kind.itemsize, offsets[0])
+    return np.bincount(found, np.repeat(values, np.diff(offsets) // kind.itemsize), owners)
 
 
 def words_of(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -158,7 +165,7 @@ def document_blocks(docs: DataFrame) -> DataFrame:
                         (words.dictionary, words.indices.to_numpy(), phrase_of, trained),
                         (keys, phrases.indices.to_numpy(), np.arange(len(hashes)), trained[closing])):
                     n = np.bincount(codes, counted, len(terms)).astype("i8")
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), block)), terms, pa.array(n), owners_by_key(codes, owners, len(terms)),
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), block)), terms, pa.array(n), owners_by_key(codes, len(terms), owners, len(hashes)),
                                                       pa.nulls(len(terms), pa.list_(members.type))], names)
                 listed = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), members)
                 yield pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.binary()), pa.array([0]), pa.nulls(1, pa.binary()), listed], names)
@@ -200,7 +207,7 @@ def term_blocks(vocabulary: DataFrame) -> DataFrame:
             keys, owners = byte_runs(terms)
             coded = pa.array(keys).dictionary_encode()
             runs, codes = coded.dictionary, coded.indices.to_numpy()
-            places = owners_by_key(codes, owners, len(runs))
+            places = owners_by_key(codes, len(runs), owners, len(terms))
             trained = pa.array(np.bincount(codes, counts[owners], len(runs)).astype("i8"))
             listed = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms)
             names = ["block", "run", "trained", "places", "terms"]
@@ -333,7 +340,7 @@ def price_runs(runs: DataFrame) -> DataFrame:
 
 def price_terms(vocabulary: DataFrame) -> DataFrame:
     """The base-10 logarithm of every word's probability: (term, log_p), from (term, n)."""
-    blocks = saved(term_blocks(vocabulary), "byte-runs")
+    blocks = term_blocks(vocabulary)  # made twice; a saved copy would be larger than the texts' own words
     runs = saved(blocks.where("run IS NOT NULL").groupBy("run").agg(F.sum("trained").alias("n")), "run-counts")
     priced = blocks.join(price_runs(runs), "run", "left").select("block", "places", "terms", "log_p")
 
