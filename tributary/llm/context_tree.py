@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tributary.llm.texts import groups_of, saved, text_or_empty
+from tributary.llm.texts import groups_of, release_shuffles, saved, text_or_empty
 from tributary.session import ship_package
 
 #: Bytes of context that a key holds as they are.
@@ -342,6 +342,7 @@ def price_terms(vocabulary: DataFrame) -> DataFrame:
     """The base-10 logarithm of every word's probability: (term, log_p), from (term, n)."""
     blocks = term_blocks(vocabulary)  # made twice; a saved copy would be larger than the texts' own words
     runs = saved(blocks.where("run IS NOT NULL").groupBy("run").agg(F.sum("trained").alias("n")), "run-counts")
+    release_shuffles(vocabulary.sparkSession)
     priced = blocks.join(price_runs(runs), "run", "left").select("block", "places", "terms", "log_p")
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -393,6 +394,7 @@ def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: s
     words = price_terms(vocabulary).join(vocabulary, "term").select("term", "n", log_p.alias("log_p"))
     phrases = counted.where(is_phrase & (F.col("n") > 0)).select("term", "n", F.log10((F.col("n") - phrase_part) / max(levels[True]["total"], 1)).alias("log_p"))
     prices = saved(words.unionByName(phrases), "prices")
+    release_shuffles(docs.sparkSession)
 
     def add_up(table: pa.Table) -> pa.Table:
         members, found = members_and_rows(table, "members")
