@@ -111,6 +111,15 @@ def test_repeated_passage_goes_and_the_first_stays(docs):
     assert done["Hello world"] == ("Hello world", [])
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    rows = [(1, "One of a kind.\nAll rights reserved.\n  Menu\nThe cat sat. It slept."), (2, "Another text\n\nall rights  reserved.\n    indented here\nMenu"),
+            (3, "The cat sat. Then it left.\nYes. No. Perhaps."), (4, "Yes. No. Perhaps.\nMenu\nlast"), (5, "twice here\nunique\ntwice here")]
+    done = {r["doc_id"]: r for r in line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r["text"] for i, r in done.items()} == {
+        1: rows[0][1], 2: "Another text\n\n    indented here\n", 3: rows[2][1], 4: "last", 5: "twice here\nunique\n"}
+    assert [(s["start"], s["end"]) for s in done[4]["removed"]] == [(0, 23)]
+
+
 @pytest.mark.parametrize("shard_bytes", [0, 500_000])
 def test_long_repeats_match_brute_force(docs, shard_bytes, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
