@@ -184,6 +184,8 @@ def test_edited_copies_take_from_the_next_document(docs):
 
 def test_statistics_and_learned_rules(spark):
     assert quality_rules.text_statistics("a b c a b c\nx\nx\n \n")[:5] == (8, 8, 0, 1, 6)
+    for space in "\u00a0\u3000\u0085\u001c":
+        assert quality_rules.text_statistics(f"a\n{space}\n{space}\n \n")[3:6] == (1, 0, 3)
     draw = random.Random(5)
     symbols = np.array([draw.random() for _ in range(3000)])
     other = np.array([draw.random() for _ in range(3000)])

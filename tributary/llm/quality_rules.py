@@ -50,7 +50,7 @@ def text_statistics(text: str) -> tuple[int, ...]:
             if seen[window] > 1:
                 repeated += i + 3 - max(i, until)
                 until = i + 3
-    lines = [line for line in text.split("\n") if line and not line.isspace() and WORD(line)]
+    lines = [line for line in text.split("\n") if WORD(line)]
     digits = sum(map(text.count, "0123456789"))
     return (len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated,
             len(lines), len(set(words)), digits)
