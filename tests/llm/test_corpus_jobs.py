@@ -161,6 +161,15 @@ def test_weak_secrets_need_their_complement(spark):
     assert clean[1] == "[secret] then [secret] later" and clean[None] is None and clean[2] == rows[1][1]
 
 
+def test_scope_is_measured_between_parts(spark):
+    # Address and credential made up for this test.
+    address, random_looking = "https://files.example/" + "signed/" * 90, "Zx9Qw8Er7Ty6Ui5Op4As3"
+    rows = [(1, f"{address} {random_looking}"), (2, f"{random_looking} {address}"), (3, address + " " * 200 + random_looking),
+            (4, address + " " * 201 + random_looking), (5, random_looking + " " * 200 + address), (6, random_looking + " " * 201 + address)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: len(r["spans"]) for r in found.collect()} == {1: 2, 2: 2, 3: 2, 4: 0, 5: 2, 6: 0}
+
+
 def test_likeness_follows_common_shingles(spark):
     line = [f"w{i}" for i in range(600)]
     rows = [(share, " ".join(line), " ".join(line[:share] + [f"v{i}" for i in range(600 - share)])) for share in (0, 150, 300, 450, 600)]

@@ -4,8 +4,8 @@ Some patterns are secrets by themselves: assignments to a password-like name, cl
 long hexadecimal strings.  Others are weak: an account name, a random-looking string, a service
 address.  Weak parts are reported only when their complement stands in the same scope: a secret
 beside an identifier or an endpoint.  Scopes are found with an interval join: the text is laid
-out in cells as wide as the scope, each part is entered in its own cell and looked up from the
-neighbouring ones, and exact distances decide.
+out in cells as wide as the scope, the end of each part meets the starts of later ones in its own
+cell and the next, and the exact distance between the two decides, however long the parts are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.texts import saved, text_or_empty, with_text_columns
@@ -87,15 +87,22 @@ def link_parts(scanned: DataFrame, scope: int) -> DataFrame:
     """The weak parts that complete a credential, collected by document: (doc_id, text_key, linked)."""
     roles = F.array(*[F.lit(ROLES[k]) for k in KINDS])
     parts = (scanned.select("doc_id", "text_key", "parts").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.inline("parts"))
-             .withColumn("secret", roles[F.col("kind")] == "secret").withColumn("cell", F.floor(F.col("start") / scope)))
-    near = (parts.withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
-            .select("cell", "secret", "text_key", F.col("doc_id").alias("other_id"), F.col("start").alias("from"), F.col("end").alias("to")))
-    a, b = parts.alias("a"), near.alias("b")
+             .withColumn("secret", roles[F.col("kind")] == "secret"))
+
+    def entered(*places: tuple[str, bool, int]) -> Column:
+        """A row for each place: the end of a part or the start of one, in its cell or one beside it."""
+        return F.inline(F.array(*[F.struct(F.lit(later).alias("later"), (F.floor(F.col(at) / scope) + beside).alias("cell"), F.col(at).alias("at"))
+                                  for at, later, beside in places]))
+
+    weak = parts.where(F.col("kind").isin([KINDS.index(k) for k in WEAK]))
+    a = weak.select("*", entered(("end", True, 0), ("start", False, 0))).alias("a")
+    b = (parts.select("secret", "text_key", F.col("doc_id").alias("other_id"),
+                      entered(("start", True, 0), ("start", True, -1), ("end", False, 0), ("end", False, 1))).alias("b"))
     complement = ((F.col("a.text_key") == F.col("b.text_key")) & F.col("a.doc_id").eqNullSafe(F.col("b.other_id"))
-                  & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.secret") != F.col("b.secret")))
-    apart = (F.abs(F.col("a.start") - F.col("b.from")) <= scope) & ((F.col("a.end") <= F.col("b.from")) | (F.col("b.to") <= F.col("a.start")))
-    found = a.where(F.col("kind").isin([KINDS.index(k) for k in WEAK])).join(b, complement & apart, "left_semi")
-    return found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked"))
+                  & (F.col("a.later") == F.col("b.later")) & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.secret") != F.col("b.secret")))
+    between = F.when(F.col("a.later"), F.col("b.at") - F.col("a.at")).otherwise(F.col("a.at") - F.col("b.at"))
+    found = a.join(b, complement & between.between(0, scope), "left_semi")
+    return found.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("linked"))
 
 
 def spelled_spans(spans: str = "spans"):
