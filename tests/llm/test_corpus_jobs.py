@@ -77,6 +77,14 @@ def test_packing_loses_no_token_and_overfills_no_sequence(docs, tokenizer):
         assert at <= 64
 
 
+def test_long_documents_are_packed_in_more_groups(docs, tokenizer, monkeypatch):
+    assert packing.number_of_groups(docs) == 1
+    monkeypatch.setattr(packing, "GROUP_BYTES", 2000)
+    size = sum(len((r["text"] or "").encode()) for r in docs.collect())
+    assert packing.number_of_groups(docs) == -(-size // 2000)
+    assert len({p["sequence_id"] >> 32 for p in packing.pack_documents(docs, tokenizer, 64).collect()}) > 1
+
+
 def test_fingerprints_link_within_two_bits(spark, docs):
     draw = random.Random(2)
     centre = [draw.getrandbits(63) for _ in range(40)]

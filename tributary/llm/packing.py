@@ -3,8 +3,9 @@
 Each document becomes its token ids and one end id.  Longer documents are cut into full
 sequences and a rest; rests and short documents are placed, longest first, into the first
 sequence with room for them.  A tournament tree over the free room of all sequences finds that
-place in logarithmic time.  Groups of about ``GROUP_DOCS`` documents, drawn by a hash, are packed
-apart from each other, so no task sees more than its group, and only lengths decide.
+place in logarithmic time.  Groups of pieces, drawn by a hash, are packed apart from each other, so
+no task sees more than its group, and only lengths decide.  A group has about ``GROUP_DOCS``
+documents' worth of pieces, or ``GROUP_BYTES`` of text if documents are long.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.llm.bpe import share_definition
-from tributary.llm.texts import with_text_columns
+from tributary.llm.texts import text_or_empty, with_text_columns
 from tributary.llm.token_counts import fast_encoding
 from tributary.session import ship_package
 
 #: Documents in a group, on average; more of them fill sequences better but take longer.
 GROUP_DOCS = 2048
+#: Most bytes of text in a group, on average; their token ids take at most four times as much memory.
+GROUP_BYTES = 32 << 20
 
 
 class RoomTree:
@@ -85,6 +88,12 @@ def document_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int, end_i
     return cuts.select("doc_id", "doc_tokens", F.inline("pieces"))
 
 
+def number_of_groups(docs: DataFrame, text: str = "text") -> int:
+    """Groups enough for both the number of documents and their size."""
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_or_empty(text))), F.lit(0))).first()
+    return max(1, -(-rows // GROUP_DOCS), -(-size // GROUP_BYTES))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 2048, end_id: int = 1, doc_id: str = "doc_id",
                    text: str = "text", with_ids: bool = True) -> DataFrame:
     """Give every piece of every document its sequence and its offset there.
@@ -94,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 2048,
     each repeated row is packed as a document of its own, and null ids are allowed.
     """
     ship_package(docs.sparkSession)
-    groups = max(1, -(-docs.count() // GROUP_DOCS))
+    groups = number_of_groups(docs, text)
     pieces = document_pieces(docs, tokenizer, sequence_tokens, end_id, doc_id, text, with_ids)
     drawn = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).alias("group")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
