@@ -98,6 +98,13 @@ def test_fingerprints_link_within_two_bits(spark, docs):
     assert kept.columns == docs.columns and kept.where("text = 'Hello world'").count() == 1
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in ("sun", "moon", "star", "rain")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (9, texts[2]), (7, texts[2])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted(zip(texts, (None, None, 7, 7)))
+
+
 def test_components_of_random_links(spark):
     draw = random.Random(3)
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(500, 560)]

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.texts import saved, with_text_columns
+from tributary.llm.texts import saved, text_or_empty, with_text_columns
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+").findall
 #: Reference fingerprints, by a rule: the start of the digest of their number.
@@ -141,6 +141,12 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).distinct()
 
 
+def with_roots(values: DataFrame, bits: int) -> DataFrame:
+    """Add the smallest fingerprint of each group to a table of distinct fingerprints."""
+    roots = components(near_fingerprints(values.select("fingerprint"), bits))
+    return values.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3, bits: int = 2, seed: int = 42, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """The fingerprint of each row and its group: (doc_id, fingerprint, component_id).
@@ -153,8 +159,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, bits: int = 2, seed:
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     marked = saved(with_fingerprints(rows, words, seed, keep=["doc_id"]), "fingerprints")
     values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprint-values")
-    roots = components(near_fingerprints(values.select("fingerprint"), bits))
-    linked = values.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = with_roots(values, bits)
     named = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = linked.join(named, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
@@ -164,10 +169,15 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 3, bits: int = 2, seed:
                            text: str = "text") -> DataFrame:
     """The documents without near-duplicates: of each group, the one with the smallest id stays.
 
-    Rows that repeat that id are reduced to one.  All columns are returned as they came.
+    A document without an id stays only if no other of its group has one.  Rows that repeat both id
+    and text are reduced to one.  All columns are returned as they came.
     """
-    groups = near_duplicate_groups(docs, words, bits, seed, doc_id, text)
-    first = groups.groupBy("component_id").agg(F.min("doc_id").alias("kept_id"))
-    numbered = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("kept_id"))
-    kept = numbered.join(first.select("kept_id").distinct(), numbered["kept_id"].eqNullSafe(first["kept_id"]), "left_semi")
-    return kept.dropDuplicates(["kept_id"]).select("row.*")
+    text_key = F.xxhash64(text_or_empty(text)).alias("text_key")
+    marked = with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_key), words, seed,
+                               keep=["doc_id", "text_key"])
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_key")
+    values = saved(marked.groupBy("fingerprint").agg(F.min(order).alias("least")), "fingerprint-values")
+    first = with_roots(values, bits).groupBy("root").agg(F.min("least").alias("least")).select("least.doc_id", "least.text_key")
+    numbered = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("row_id"), text_key.alias("row_key"))
+    same = (F.col("row_key") == F.col("text_key")) & F.col("row_id").eqNullSafe(F.col("doc_id"))
+    return numbered.join(first, same, "left_semi").dropDuplicates(["row_id", "row_key"]).select("row.*")
