@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, context_tree, line_dedup, minhash, packing, quality_rules, secret_scan, simhash, suffix_dedup
+from tributary.llm import (bpe, context_tree, hard_negatives, importance_resampling, line_dedup, minhash, packing, preference_ranking,
+                           quality_rules, secret_scan, simhash, suffix_dedup)
 from tributary.llm.token_counts import count_tokens
 from tributary.session import read_table
 
@@ -75,3 +76,26 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document's tokens with its sequence of at most 2048 tokens and its offset there."""
     return packing.pack_documents(documents(spark, data_dir), bpe.tokenizer_file(), 2048, 1, with_ids=False)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document as a ranking learned from labelled ones tells it, and whether it was held out."""
+    docs = documents(spark, data_dir).withColumn("held_out", preference_ranking.held_out())
+    ranking = preference_ranking.learn_from_labels(docs.where("NOT held_out"), read_table(spark, data_dir, "labels"))
+    return preference_ranking.score_quality(docs, ranking, keep=["doc_id", "held_out"])
+
+
+def negatives_mined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one in a hundred embeddings.
+
+    One row in seven gets the next label first, so that labels aren't the clusters of the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance of every document for the benchmark's distribution, and the ranks of the five percent drawn."""
+    drawn = importance_resampling.resample(documents(spark, data_dir), read_table(spark, data_dir, "benchmark").select("text"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
