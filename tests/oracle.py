@@ -34,7 +34,7 @@ def _norm(v, digits):
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat") and not isinstance(v, str):

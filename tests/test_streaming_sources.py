@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from tributary.sources.bulk import load_collection
 from tributary.sources import files, sinks
 from tributary.streaming import jobs, sinks as ssinks, sources, transforms as tx
 
@@ -183,8 +184,8 @@ def test_bulk_ndjson(spark):
     with open(path, "w") as fh:
         fh.write('{"index": {"_index": "products", "_id": "1"}}\n{"name": "Tuna", "price": 2.5}\n'
                  '{"index": {"_index": "products", "_id": "2"}}\n{"name": "Rice", "price": 1.0}\n')
-    rows = sorted(files.load_bulk_ndjson(spark, path, "name string, price float").collect(), key=lambda r: r._id)
-    assert [(r._id, r.name) for r in rows] == [("1", "Tuna"), ("2", "Rice")]
+    loaded, _ = load_collection(files.scan_numbered_lines(spark, path), "products", "product_id", "name string, price float", "test_bulk")
+    assert sorted(map(tuple, loaded.collect())) == [(1, "Tuna", 2.5), (2, "Rice", 1.0)]
 
 
 def test_export_partitioned_round_trip_prunes_partitions(spark):

@@ -1,6 +1,8 @@
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.functions import porter
 from tributary.functions.edit_distance import fuzzy_allowance, osa_distance
@@ -103,6 +105,32 @@ def test_bm25_against_the_formula(spark):
     assert srch.search_term(ix, "Tomato").count() == 0
 
 
+@pytest.mark.parametrize("analysis,query", [("standard", "tomato soup"), ("synonyms", "awesome"), ("chain", "enjoy work")])
+def test_one_scan_scores_like_the_whole_index(spark, analysis, query):
+    texts = ["Awesome tomato soup, great soup", "I love working on tomato", "works of art", "super soup", None, "", "plain bread"]
+    docs, analyzer = _docs(spark, *texts), products.analyzer(analysis)
+    terms = [t for _, t in srch.analyze_query(spark, analyzer, query)]
+    scanned = srch.scan_index(docs, "id", products.ANALYSES[analysis](F.col("text")), analyzer, lambda term: term.isin(terms))
+    whole = srch.build_index(docs, "id", "text", analyzer)
+    expected = {r.id: r.score for r in srch.search_match(whole, query).collect()}
+    assert expected and {r.id: r.score for r in srch.search_match(scanned, query).collect()} == pytest.approx(expected)
+    assert (scanned.n_docs, scanned.avgdl) == (whole.n_docs, pytest.approx(whole.avgdl))
+
+
+def test_stemmed_search_and_highlight(spark, sf):
+    """Every hit holds a word whose stem or synonym was asked for, and only such words are marked."""
+    hits = {r.product_id: r.highlighted for r in products.search_highlight(spark, sf).collect()}
+    assert hits.keys() == {r.product_id for r in products.search_stemmed(spark, sf).collect()} and len(hits) == 10
+    marked = {w.lower() for text in hits.values() for w in re.findall("<em>(.*?)</em>", text)}
+    assert marked and all(w.startswith(("enjoy", "lov", "work")) for w in marked)
+    assert all("<em>" in text for text in hits.values())
+
+
+def test_keyword_reindex_keeps_whole_names(spark, sf):
+    rows = products.products_reindex_keyword(spark, sf).where("name LIKE 'Tuna - %'").collect()
+    assert rows and all("tuna" in r.name_terms and "tuna" != r.name for r in rows)
+
+
 def test_bool_queries(spark):
     texts = ["sauce tomato", "sauce", "tomato", "bread"]
     ix = srch.build_index(_docs(spark, *texts), "id", "text", txt.tokens_standard)

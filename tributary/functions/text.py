@@ -29,4 +29,4 @@ STANDARD_TOKEN = (
 LETTER_RUN = r"\p{L}+"
 
 # Words for keyword tracking: runs of letters, digits and underscore.
-WORD_RUN = r"[\p{L}\p{N}_]+"
+WORD_RUN = r"[\p{L}\p{Nd}_]+"

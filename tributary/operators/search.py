@@ -1,8 +1,10 @@
 """Ranked full-text search over a term index (BM25), with boolean composition.
 
 An index is the postings table ``(id, term, tf, positions, dl)`` plus two collection
-statistics, N (documents with at least one token) and avgdl.  Written sorted by term, a
-lookup of a few query terms reads only the row groups whose term range covers them.
+statistics, N (documents with at least one token) and avgdl.  ``scan_index`` reads the
+texts once and keeps the postings of the terms that a search asks for, which is all that a single
+search needs.  ``build_index`` keeps every term, for many searches over the same texts: written
+sorted by term, a lookup reads only the row groups whose term range covers it.
 
     idf   = ln(1 + (N - df + 0.5) / (df + 0.5))
     score = idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl)),  k1 = 1.2, b = 0.75
@@ -22,14 +24,14 @@ from dataclasses import dataclass
 from itertools import product
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tributary.functions.edit_distance import fuzzy_allowance, osa_distance
 from tributary.operators.relational import top_k
 from tributary.operators.text import postings
-from tributary.session import ship_package
+from tributary.session import ship_package, work_dir
 
 K1 = 1.2
 B = 0.75
@@ -47,10 +49,13 @@ class TextIndex:
 
     def analyze(self, text: str) -> list[tuple[int, str]]:
         """(position, term) pairs of a query text, analyzed like the indexed field."""
-        spark = self.postings.sparkSession
-        q = spark.createDataFrame([(0, text)], "qid long, text string")
-        rows = self.analyzer(q, "qid", "text").select("pos", "term").collect()
-        return sorted((r.pos, r.term) for r in rows)
+        return analyze_query(self.postings.sparkSession, self.analyzer, text)
+
+
+def analyze_query(spark: SparkSession, analyzer: Analyzer, text: str) -> list[tuple[int, str]]:
+    """(position, term) pairs of a query text."""
+    query = spark.createDataFrame([(0, text)], "qid long, text string")
+    return sorted((r.pos, r.term) for r in analyzer(query, "qid", "text").select("pos", "term").collect())
 
 
 def build_index(docs: DataFrame, id_col: str, col: str, analyzer: Analyzer,
@@ -71,15 +76,39 @@ def build_index(docs: DataFrame, id_col: str, col: str, analyzer: Analyzer,
     return TextIndex(post, id_col, int(stats["n"] or 0), float(stats["avgdl"] or 0.0), analyzer)
 
 
+def scan_index(docs: DataFrame, id_col: str, positions: Column, analyzer: Analyzer, wanted: Callable[[Column], Column]) -> TextIndex:
+    """An index of the terms for which ``wanted`` holds, from one scan and without a shuffle.
+
+    ``positions`` is an array with the array of terms at each position of a document's text.  The
+    postings that were asked for are written, while the collection statistics are summed up on the way.
+    """
+    counted = docs.select(id_col, positions.alias("at")).select(id_col, "at", F.size(F.filter("at", lambda terms: F.size(terms) > 0)).alias("dl"))
+    totals = Observation()
+    counted = counted.where("dl > 0").observe(totals, F.count(F.lit(1)).alias("n"), F.sum("dl").alias("dl"))
+    found = F.flatten(F.transform("at", lambda terms, pos: F.transform(
+        F.filter(terms, wanted), lambda term: F.struct(term.alias("term"), pos.alias("pos")))))
+    hits = counted.select(id_col, "dl", found.alias("found")).select(
+        id_col, "dl", "found", F.explode(F.array_distinct("found.term")).alias("term"))
+    places = F.transform(F.filter("found", lambda x: x["term"] == F.col("term")), lambda x: x["pos"])
+    path = work_dir(docs.sparkSession, "postings")
+    hits.select(id_col, "term", F.size(places).alias("tf"), places.alias("positions"), "dl").write.parquet(path)
+    n = totals.get["n"]
+    return TextIndex(docs.sparkSession.read.parquet(path), id_col, n, totals.get["dl"] / n if n else 0.0, analyzer)
+
+
 def term_scores(ix: TextIndex, terms: list[str]) -> DataFrame:
     """BM25 parts and score of each (document, term) for the given terms."""
-    p = ix.postings.where(F.col("term").isin(sorted(set(terms))))
-    dfs = p.groupBy("term").agg(F.count(F.lit(1)).alias("df"))  # at most len(terms) rows
+    return score_postings(ix, ix.postings.where(F.col("term").isin(sorted(set(terms)))))
+
+
+def score_postings(ix: TextIndex, p: DataFrame) -> DataFrame:
+    """BM25 parts and score of some of the index's postings, with all documents of each term."""
+    dfs = p.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n, avgdl = float(ix.n_docs), float(ix.avgdl)
     idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.col("tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.lit(avgdl))
     score = idf * F.col("tf") * F.lit(K1 + 1) / norm
-    return (p.join(F.broadcast(dfs), "term")
+    return (p.join(dfs, "term")
             .select(ix.id_col, "term", "tf", "df", F.lit(ix.n_docs).cast("bigint").alias("n_docs"),
                     idf.alias("idf"), "dl", F.lit(avgdl).alias("avgdl"), score.alias("score"), "positions"))
 
@@ -228,40 +257,43 @@ def search_phrase(ix: TextIndex, text: str, slop: int = 0) -> DataFrame:
 # --------------------------------------------------------------------------------- fuzzy
 
 
-def fuzzy_expansions(ix: TextIndex, query_terms: list[str]) -> DataFrame:
-    """(query term, indexed term, distance) within the length-based edit allowance.
+def near_any(term: Column, query_terms: list[str]) -> Column:
+    """Whether a term may be within the edit allowance of a query term.
 
-    A cheap Levenshtein bound (at most twice the allowance, since a swap costs two
-    Levenshtein edits but one here) prunes the vocabulary in the JVM; the exact optimal
-    string alignment distance is then computed in Python on the few survivors.
+    A swap costs one edit, but two in the Levenshtein distance, which Spark computes: so this
+    keeps all that are near enough and a few more.
     """
-    spark = ix.postings.sparkSession
-    ship_package(spark)
-    vocab = ix.postings.select("term").distinct()
-    cand = None
+    near = F.lit(False)
     for q in sorted(set(query_terms)):
         allow = fuzzy_allowance(q)
-        near = (vocab.where(F.abs(F.char_length("term") - F.lit(len(q))) <= allow)
-                .where(F.levenshtein("term", F.lit(q)) <= 2 * allow)
-                .select(F.lit(q).alias("q"), "term", F.lit(allow).alias("allow")))
-        cand = near if cand is None else cand.unionByName(near)
+        near = near | ((F.abs(F.char_length(term) - len(q)) <= allow) & (F.levenshtein(term, F.lit(q)) <= 2 * allow))
+    return near
+
+
+def fuzzy_expansions(ix: TextIndex, query_terms: list[str]) -> DataFrame:
+    """(query term, indexed term, distance) within the length-based edit allowance.
+
+    The exact optimal string alignment distance is computed in Python, on distinct terms that
+    passed ``near_any`` only.
+    """
+    ship_package(ix.postings.sparkSession)
 
     @pandas_udf("int")
     def osa(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([osa_distance(x, y) for x, y in zip(a, b)])
 
-    return (cand.select("q", "term", "allow", osa("q", "term").alias("d"))
-            .where(F.col("d") <= F.col("allow")).select("q", "term", "d"))
+    asked = F.array(*[F.struct(F.lit(q).alias("q"), F.lit(fuzzy_allowance(q)).alias("allow")) for q in sorted(set(query_terms))])
+    near = ix.postings.select("term").where(near_any(F.col("term"), query_terms)).distinct().select("term", F.inline(asked))
+    return near.select("q", "term", "allow", osa("q", "term").alias("d")).where(F.col("d") <= F.col("allow")).select("q", "term", "d")
 
 
 def search_fuzzy(ix: TextIndex, text: str) -> DataFrame:
     """Each query term scores its best expansion held by the document, as the expansion's
     term score divided by one plus the edit distance; query terms add."""
     query_terms = [t for _, t in ix.analyze(text)]
-    exp = fuzzy_expansions(ix, query_terms).cache()
-    terms = [r.term for r in exp.select("term").distinct().collect()]  # bounded by the vocabulary near q
-    if not terms:
+    if not query_terms:
         return ix.postings.sparkSession.createDataFrame([], f"{ix.id_col} long, score double")
-    scored = term_scores(ix, terms).join(F.broadcast(exp), "term")
+    near = ix.postings.where(near_any(F.col("term"), query_terms))
+    scored = score_postings(ix, near).join(fuzzy_expansions(ix, query_terms), "term")
     best = scored.groupBy(ix.id_col, "q").agg(F.max(F.col("score") / (F.lit(1.0) + F.col("d"))).alias("s"))
     return best.groupBy(ix.id_col).agg(F.sum("s").alias("score"))

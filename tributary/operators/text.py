@@ -1,30 +1,23 @@
 """Corpus analysis: text columns to token tables ``(id, pos, term)`` and index statistics.
 
 Tokenizing is a native regular-expression extraction followed by ``posexplode``, so it
-stays inside whole-stage code generation.  Everything that works on single terms (stop
-words, possessives, synonyms, stemming) is computed once per *distinct* term: the
-vocabulary is mapped to an array of output terms, the mapping is broadcast when it is
-proven small, and the token table is joined to it and exploded.  Python (the stemmers)
-only ever sees the vocabulary, in Arrow batches.
+stays inside whole-stage code generation.  Rules for single terms (stop words, possessives,
+stemming) are Python functions that run once for each distinct term of an Arrow batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from tributary.functions import porter, portuguese
 from tributary.functions.text import LETTER_RUN, STANDARD_TOKEN, UNICODE_WHITESPACE_TOKEN
-from tributary.operators.relational import broadcast_if_small
 from tributary.session import ship_package
 
-# Vocabulary size up to which a term mapping is broadcast to the token table.
-VOCABULARY_BROADCAST_ROWS = 5_000_000
-
 # English stop words removed by the English analysis.
 ENGLISH_STOP_WORDS = (
     "a an and are as at be but by for if in into is it no not of on or such that the their then "
@@ -64,31 +57,40 @@ def standard_terms(text: Column) -> Column:
 # --------------------------------------------------------------------------- term mappings
 
 
-def vocabulary(tokens: DataFrame) -> DataFrame:
-    """Distinct terms of a token table (a partial de-duplication runs before the shuffle)."""
-    return tokens.select("term").distinct()
+def _rewritten(terms: pa.Array, fn: Callable[[str], list[str]]) -> pa.Array:
+    """``fn`` of every term; it runs once for each distinct term of the batch."""
+    coded = terms.dictionary_encode()
+    return pa.array([fn(term) for term in coded.dictionary.to_pylist()], pa.list_(pa.string())).take(coded.indices)
 
 
-def apply_term_map(tokens: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace each token by the terms ``mapping(term, terms)`` gives it, at the same position.
+def apply_term_function(tokens: DataFrame, fn: Callable[[str], list[str]]) -> DataFrame:
+    """Replace each token by the terms that ``fn`` gives it, at the same position.
 
-    A term mapped to an empty array is dropped; positions of dropped terms stay as gaps.
+    A term without any is dropped; positions of dropped terms stay as gaps.  Tokens stay where they
+    are: nothing is shuffled, joined or kept in memory.
     """
-    mapping = broadcast_if_small(mapping, VOCABULARY_BROADCAST_ROWS)
+    ship_package(tokens.sparkSession)
+
+    @F.arrow_udf("array<string>")
+    def rewritten(terms: pa.Array) -> pa.Array:
+        return _rewritten(terms, fn)
+
     id_col = [c for c in tokens.columns if c not in ("pos", "term")][0]
-    joined = tokens.join(mapping, "term", "inner")
-    return joined.select(id_col, "pos", F.explode("terms").alias("term"))
+    return tokens.select(id_col, "pos", rewritten("term").alias("terms")).select(id_col, "pos", F.explode("terms").alias("term"))
 
 
-def python_term_map(tokens: DataFrame, fn: Callable[[str], list[str]]) -> DataFrame:
-    """Vocabulary mapping computed by a Python function of one term, in Arrow batches."""
-    ship_package(tokens.sparkSession)
+def terms_by_position(terms: Column, fn: Callable[[str], list[str]]) -> Column:
+    """The same for an array of terms: an array with the array of terms at each position.
 
-    @pandas_udf("array<string>")
-    def mapped(terms: pd.Series) -> pd.Series:
-        return terms.map(fn)
+    The package must be shipped to the executors (``ship_package``) before this column is used.
+    """
+    @F.arrow_udf("array<array<string>>")
+    def rewritten(texts: pa.Array) -> pa.Array:
+        sizes = texts.value_lengths().to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, _rewritten(texts.flatten(), fn))
 
-    return vocabulary(tokens).select("term", mapped("term").alias("terms")).cache()
+    return rewritten(F.coalesce(terms, F.array().cast("array<string>")))
 
 
 def strip_possessive(term: str) -> str:
@@ -108,7 +110,7 @@ def english_terms(term: str) -> list[str]:
 
 def tokens_english(tokens: DataFrame) -> DataFrame:
     """English analysis of standard tokens; dropped words leave position gaps."""
-    return apply_term_map(tokens, python_term_map(tokens, english_terms))
+    return apply_term_function(tokens, english_terms)
 
 
 def portuguese_terms(stop_words: Iterable[str]) -> Callable[[str], list[str]]:
@@ -129,7 +131,7 @@ def tokens_portuguese(tokens: DataFrame) -> DataFrame:
     from pyspark.ml.feature import StopWordsRemover
 
     stops = StopWordsRemover.loadDefaultStopWords("portuguese")
-    return apply_term_map(tokens, python_term_map(tokens, portuguese_terms(stops)))
+    return apply_term_function(tokens, portuguese_terms(stops))
 
 
 # ------------------------------------------------------------------------------- synonyms
@@ -152,29 +154,29 @@ def parse_synonym_rules(rules: Iterable[str]) -> list[tuple[str, str]]:
     return pairs
 
 
-def synonym_map(spark, rules: Iterable[str]) -> DataFrame:
-    """Rule table ``(term, terms)``; its size is bounded by the number of rules."""
-    pairs = parse_synonym_rules(rules)
-    grouped: dict[str, list[str]] = {}
-    for a, b in pairs:
-        grouped.setdefault(a, []).append(b)
-    return spark.createDataFrame(list(grouped.items()), "term string, terms array<string>")
+def synonym_table(rules: Iterable[str]) -> dict[str, list[str]]:
+    """The terms that replace each term named by a rule."""
+    table: dict[str, list[str]] = {}
+    for a, b in parse_synonym_rules(rules):
+        table.setdefault(a, []).append(b)
+    return table
+
+
+def synonyms_of(term: Column, rules: Iterable[str]) -> Column:
+    """The terms that stand for ``term``: itself unless a rule replaces it."""
+    entries = [x for a, found in synonym_table(rules).items() for x in (F.lit(a), F.array(*map(F.lit, found)))]
+    return F.coalesce(F.create_map(*entries)[term], F.array(term)) if entries else F.array(term)
 
 
 def tokens_with_synonyms(tokens: DataFrame, rules: Iterable[str]) -> DataFrame:
     """Apply synonym rules; replacements take the position of the term they replace."""
-    rule_map = F.broadcast(synonym_map(tokens.sparkSession, rules))
     id_col = [c for c in tokens.columns if c not in ("pos", "term")][0]
-    joined = tokens.join(rule_map, "term", "left")
-    alternatives = F.coalesce(F.col("terms"), F.array(F.col("term")))
-    return joined.select(id_col, "pos", F.explode(alternatives).alias("term"))
+    return tokens.select(id_col, "pos", F.explode(synonyms_of(F.col("term"), rules)).alias("term"))
 
 
 def chain_terms(rules: Iterable[str]) -> Callable[[str], list[str]]:
     """Synonyms, then the Porter stem of every alternative (duplicates removed)."""
-    table: dict[str, list[str]] = {}
-    for a, b in parse_synonym_rules(rules):
-        table.setdefault(a, []).append(b)
+    table = synonym_table(rules)
 
     def fn(term: str) -> list[str]:
         out: list[str] = []
@@ -189,7 +191,7 @@ def chain_terms(rules: Iterable[str]) -> Callable[[str], list[str]]:
 
 def tokens_custom_chain(tokens: DataFrame, rules: Iterable[str]) -> DataFrame:
     """Standard tokens, synonyms, then English stemming; stop words are kept."""
-    return apply_term_map(tokens, python_term_map(tokens, chain_terms(list(rules))))
+    return apply_term_function(tokens, chain_terms(list(rules)))
 
 
 # -------------------------------------------------------------------------- index statistics
@@ -230,6 +232,5 @@ def term_statistics(tokens: DataFrame, id_col: str, persisted: list | None = Non
     Pass ``persisted`` to analyze the text once for all branches (see ``postings``).
     """
     post = postings(tokens, id_col, persisted)
-    freq = broadcast_if_small(doc_freq(post), VOCABULARY_BROADCAST_ROWS)
-    return post.join(freq, "term").select(
+    return post.join(doc_freq(post), "term").select(
         id_col, "term", "tf", "positions", F.col("dl").alias("field_length"), "doc_freq")

@@ -76,7 +76,7 @@ WHERE (CASE WHEN j IS NOT NULL AND json_type(j, '$.user.followers_count') IN ('B
 STREAM_TRACKED_POSTS_SQL = _PARSED + r"""
 SELECT partition, "offset", CAST(json_extract(j, '$.id') AS BIGINT) AS post_id, json_extract_string(j, '$.text') AS text
 FROM posts
-WHERE list_has_any(regexp_extract_all(lower(json_extract_string(j, '$.text')), '[\pL\pN_]+'),
+WHERE list_has_any(list_transform(regexp_extract_all(json_extract_string(j, '$.text'), '[\pL\p{Nd}_]+'), lambda w: lower(w)),
                    ['launch', 'rain', 'coffee', 'golazo'])"""
 
 STREAM_LOCATED_POSTS_SQL = _PARSED + """,

@@ -116,3 +116,28 @@ def order_amount_histogram_bounded(spark: SparkSession, data_dir: str) -> DataFr
 def orders_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar month of purchase (UTC), gaps filled."""
     return agg.date_histogram(_orders(spark, data_dir, "purchased_at"), "purchased_at", "month")
+
+
+def order_lines_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue of every product for each order status, from the lines of all orders.
+
+    Lines are summed for each order and product first, which makes the orders countable: rows of one
+    order are together since repeated documents were dropped, so this step needs no shuffle.
+    """
+    once = read_table(spark, data_dir, "order_docs").select("order_id", "status", "lines").dropDuplicates(["order_id"])
+    lines = once.select("order_id", "status", F.explode("lines").alias("line")).where("line IS NOT NULL").select("order_id", "status", "line.*")
+    units, revenue = F.coalesce("quantity", F.lit(0)), F.coalesce(F.col("amount") * F.col("quantity"), F.lit(0.0))
+    by_order = lines.groupBy("order_id", "product_id", "status").agg(F.sum(units).alias("units"), F.sum(revenue).alias("revenue"))
+    sales = by_order.groupBy("product_id", "status").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    names = read_table(spark, data_dir, "products").select("product_id", "name")
+    return sales.join(names, "product_id", "left").select("product_id", "status", "name", "orders", "units", "revenue")
+
+
+ORDER_LINES_PRODUCT_SALES_SQL = """
+WITH once AS (SELECT DISTINCT ON (order_id) order_id, status, lines FROM order_docs),
+sold AS (SELECT order_id, status, unnest(lines) AS line FROM once)
+SELECT line.product_id AS product_id, status, any_value(name) AS name, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(line.quantity), 0) AS BIGINT) AS units, round(coalesce(sum(line.amount * line.quantity), 0), 9) AS revenue
+FROM sold LEFT JOIN products p ON p.product_id = line.product_id
+WHERE line IS NOT NULL GROUP BY line.product_id, status"""

@@ -1,7 +1,6 @@
 """Product-document jobs: typing, filters, corpus analysis, index statistics and search.
 
-The description index (postings sorted by term) is built once per session and data folder
-for each analysis and reused by every search over it.
+A search scans the descriptions once and keeps the postings of its own terms.
 """
 
 from __future__ import annotations
@@ -40,26 +39,31 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------------- analyzers
 
+#: The terms at each position of a text, for each analysis.
+ANALYSES = {
+    "standard": lambda text: F.transform(txt.standard_terms(text), lambda term: F.array(term)),
+    "synonyms": lambda text: F.transform(txt.standard_terms(text), lambda term: txt.synonyms_of(term, SYNONYM_RULES)),
+    "chain": lambda text: txt.terms_by_position(txt.standard_terms(text), txt.chain_terms(CHAIN_RULES)),
+}
 
-def standard_analyzer(docs: DataFrame, id_col: str, col: str) -> DataFrame:
-    return txt.tokens_standard(docs, id_col, col)
-
-
-def synonym_analyzer(docs: DataFrame, id_col: str, col: str) -> DataFrame:
-    return txt.tokens_with_synonyms(txt.tokens_standard(docs, id_col, col), SYNONYM_RULES)
-
-
-def chain_analyzer(docs: DataFrame, id_col: str, col: str) -> DataFrame:
-    return txt.tokens_custom_chain(txt.tokens_standard(docs, id_col, col), CHAIN_RULES)
 
+def analyzer(analysis: str) -> srch.Analyzer:
+    """Texts to tokens (id, pos, term)."""
+    def tokens(docs: DataFrame, id_col: str, col: str) -> DataFrame:
+        return docs.select(id_col, F.posexplode(ANALYSES[analysis](F.col(col))).alias("pos", "terms")).select(
+            id_col, "pos", F.explode("terms").alias("term"))
 
-ANALYZERS = {"standard": standard_analyzer, "synonyms": synonym_analyzer, "chain": chain_analyzer}
+    return tokens
 
 
-def description_index(spark: SparkSession, data_dir: str, analysis: str = "standard") -> srch.TextIndex:
-    """The description index for ``analysis``, built from the table as it is now."""
+def description_index(spark: SparkSession, data_dir: str, query: str, analysis: str = "standard", fuzzy: bool = False) -> srch.TextIndex:
+    """What a search for ``query`` needs from the descriptions: the postings of its terms, or with
+    ``fuzzy`` of all terms near them."""
+    ship_package(spark)
     docs = products(spark, data_dir).select("product_id", "description")
-    return srch.build_index(docs, "product_id", "description", ANALYZERS[analysis], path=f"{work_dir(spark, 'index')}/{analysis}")
+    terms = sorted({term for _, term in srch.analyze_query(spark, analyzer(analysis), query)})
+    return srch.scan_index(docs, "product_id", ANALYSES[analysis](F.col("description")), analyzer(analysis),
+                           (lambda term: srch.near_any(term, terms)) if fuzzy else (lambda term: term.isin(terms)))
 
 
 # ------------------------------------------------------------------------------ documents
@@ -192,15 +196,15 @@ def _page(hits: DataFrame) -> DataFrame:
 
 
 def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page(srch.search_term(description_index(spark, data_dir), "lobster"))
+    return _page(srch.search_term(description_index(spark, data_dir, "lobster"), "lobster"))
 
 
 def search_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page(srch.search_match(description_index(spark, data_dir), "spicy tomato sauce"))
+    return _page(srch.search_match(description_index(spark, data_dir, "spicy tomato sauce"), "spicy tomato sauce"))
 
 
 def search_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return srch.search_score_breakdown(description_index(spark, data_dir), "lobster")
+    return srch.search_score_breakdown(description_index(spark, data_dir, "lobster"), "lobster")
 
 
 def _cheap(spark, data_dir) -> DataFrame:
@@ -208,59 +212,59 @@ def _cheap(spark, data_dir) -> DataFrame:
 
 
 def search_bool_must(spark: SparkSession, data_dir: str) -> DataFrame:
-    ix = description_index(spark, data_dir)
+    ix = description_index(spark, data_dir, "sauce")
     hits = srch.bool_query("product_id", must=[srch.search_match(ix, "sauce"),
                                                srch.constant_score(_cheap(spark, data_dir), "product_id")])
     return _page(hits)
 
 
 def search_bool_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    ix = description_index(spark, data_dir)
+    ix = description_index(spark, data_dir, "sauce")
     return _page(srch.bool_query("product_id", must=[srch.search_match(ix, "sauce")],
                                  filters=[_cheap(spark, data_dir)]))
 
 
 def search_bool_must_not(spark: SparkSession, data_dir: str) -> DataFrame:
-    ix = description_index(spark, data_dir)
+    ix = description_index(spark, data_dir, "sauce")
     meat = rel.filter_keyword(products(spark, data_dir), "tags", "Meat").select("product_id")
     return _page(srch.bool_query("product_id", must=[srch.search_match(ix, "sauce")],
                                  filters=[_cheap(spark, data_dir)], must_not=[meat]))
 
 
 def search_bool_should(spark: SparkSession, data_dir: str) -> DataFrame:
-    ix = description_index(spark, data_dir)
+    ix = description_index(spark, data_dir, "sauce tomato")
     return _page(srch.bool_query("product_id", must=[srch.search_match(ix, "sauce")],
                                  should=[srch.search_match(ix, "tomato")]))
 
 
 def search_should_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    ix = description_index(spark, data_dir)
+    ix = description_index(spark, data_dir, "lobster tuna")
     return _page(srch.bool_query("product_id", should=[srch.search_match(ix, "lobster"),
                                                        srch.search_match(ix, "tuna")]))
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page(srch.search_phrase(description_index(spark, data_dir), "spicy sauce", slop=1))
+    return _page(srch.search_phrase(description_index(spark, data_dir, "spicy sauce"), "spicy sauce", slop=1))
 
 
 def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page(srch.search_fuzzy(description_index(spark, data_dir), "l0bster"))
+    return _page(srch.search_fuzzy(description_index(spark, data_dir, "l0bster", fuzzy=True), "l0bster"))
 
 
 def search_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page(srch.search_match(description_index(spark, data_dir, "synonyms"), "awesome"))
+    return _page(srch.search_match(description_index(spark, data_dir, "awesome", "synonyms"), "awesome"))
 
 
 def search_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page(srch.search_match(description_index(spark, data_dir, "chain"), "enjoy work"))
+    return _page(srch.search_match(description_index(spark, data_dir, "enjoy work", "chain"), "enjoy work"))
 
 
 def search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stemmed search's top hits with matched original words wrapped in ``<em>``."""
-    ix = description_index(spark, data_dir, "chain")
     query = "enjoy work"
+    ix = description_index(spark, data_dir, query, "chain")
     query_terms = sorted({t for _, t in ix.analyze(query)})
-    hits = search_stemmed(spark, data_dir)  # at most ten rows
+    hits = _page(srch.search_match(ix, query))  # at most ten rows
     docs = products(spark, data_dir).select("product_id", "description")
     ship_package(spark)
     chain = txt.chain_terms(CHAIN_RULES)

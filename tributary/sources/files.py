@@ -1,5 +1,5 @@
 """Batch file sources: text lines, delimited records, lookup dictionaries, adjacency
-lists, vertex names and bulk NDJSON.  All return DataFrames with explicit schemas, so no
+lists, vertex names and numbered lines.  All return DataFrames with explicit schemas, so no
 job depends on schema inference unless it asks for it.
 """
 
@@ -81,21 +81,17 @@ def scan_vertex_names(spark: SparkSession, path: str, max_id: int | None = None)
     return vertex_names(spark.read.text(path), max_id)
 
 
-def load_bulk_ndjson(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Bulk files of ``{"index": {"_index": c, "_id": i}}`` action lines, each followed by
-    its document line.
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files with its place: (file_name, line_no from 1, value).
 
-    Files are read whole (one task per file, so each file must fit in a task's memory),
-    cut into lines, and line 2k is paired with line 2k+1 of the same file.
+    Spark reads a large file in several splits.  Lines are numbered inside each split, and the
+    lines of the splits before it are added, so no task holds a whole file.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"))
-    lines = files.select("file", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")) \
-        .where(F.trim("line") != "")
-    lines = lines.withColumn("_n", F.row_number().over(Window.partitionBy("file").orderBy("pos")) - 1)
-    pairs = lines.groupBy("file", F.floor(F.col("_n") / 2).alias("_k")).agg(
-        F.max(F.when(F.col("_n") % 2 == 0, F.col("line"))).alias("action"),
-        F.max(F.when(F.col("_n") % 2 == 1, F.col("line"))).alias("doc"))
-    action = F.from_json("action", "index struct<_index string, _id string>")
-    return pairs.select(action["index"]["_index"].alias("_index"), action["index"]["_id"].alias("_id"),
-                        F.from_json("doc", schema).alias("d")).select("_index", "_id", "d.*")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
+                                         F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"), "value")
+    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file", "start", F.coalesce(before, F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("file", "start").orderBy("at"))
+    return (lines.withColumn("within", within).join(splits, ["file", "start"])
+            .select("file_name", (F.col("before") + F.col("within")).alias("line_no"), "value"))

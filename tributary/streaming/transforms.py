@@ -72,8 +72,12 @@ def hashtag_counts(post_rows: DataFrame) -> DataFrame:
 
 
 def track_keywords(post_rows: DataFrame, terms: list[str]) -> DataFrame:
-    """Posts with any tracked term as a whole word in any case."""
-    words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD_RUN), 0)
+    """Posts with any tracked term as a whole word in any case.
+
+    Words are cut before they are lower-cased, as some capitals become a letter and a mark, which
+    would cut a word in two.
+    """
+    words = F.transform(F.regexp_extract_all("text", F.lit(WORD_RUN), 0), lambda word: F.lower(word))
     wanted = F.array(*[F.lit(t.lower()) for t in terms])
     return post_rows.where(F.coalesce(F.arrays_overlap(words, wanted), F.lit(False)))
 
