@@ -15,6 +15,9 @@ TIMESTAMP_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4})]"
 REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d+)$"
+# A time with its offset, in English month abbreviations.
+INSTANT_PATTERN = (r"\[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}"
+                   r":\d{2}:\d{2}:\d{2} [+-]\d{4})\]")
 
 
 def status_of(line: Column) -> Column:
@@ -22,6 +25,18 @@ def status_of(line: Column) -> Column:
     return F.regexp_extract(line, STATUS_PATTERN, 1).try_cast("int")
 
 
+def size_of(line: Column) -> Column:
+    """Bytes sent: digits at the end of the line, or null."""
+    return F.regexp_extract(line, SIZE_PATTERN, 1).try_cast("int")
+
+
+def hour_of(line: Column) -> Column:
+    """The start of the UTC hour in which the request was made, by the offset it carries; null
+    without a valid time."""
+    made = F.try_to_timestamp(F.regexp_extract(line, INSTANT_PATTERN, 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(made) / 3600) * 3600)
+
+
 def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Host, timestamp text, method, endpoint, protocol, status and content size."""
     v = F.col(col)
@@ -33,5 +48,5 @@ def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
         F.regexp_extract(v, REQUEST_PATTERN, 2).alias("endpoint"),
         F.regexp_extract(v, REQUEST_PATTERN, 3).alias("protocol"),
         status_of(v).alias("status"),
-        F.regexp_extract(v, SIZE_PATTERN, 1).try_cast("int").alias("content_size"),
+        size_of(v).alias("content_size"),
     )

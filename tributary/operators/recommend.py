@@ -1,8 +1,8 @@
 """Item similarity over co-ratings, and matrix-factorization recommendations (ALS).
 
 Co-ratings come from a self-join of the ratings on user.  A user with very many ratings
-would put all of their pairs in one task, so such users are salted: their rows are split
-into ``b`` chunks and each chunk pair (i, j) becomes its own join key, spreading the
+would put all of their pairs in one task, so such users' rows are dealt
+to ``b`` chunks and each chunk pair (i, j) becomes its own join key, spreading the
 user's pairs over ``b * b`` tasks without changing which pairs exist.  The pair sums are
 aggregated with a partial aggregate before the shuffle by item pair.
 """
@@ -23,35 +23,31 @@ HOT_USER_ROWS = 5_000
 
 def co_ratings(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     """Every pair of one user's rating rows a, b with a.item_id < b.item_id as
-    ``(item1, item2, x, y)``; duplicate rows and re-ratings give further pairs."""
-    r = ratings.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"),
-                       F.xxhash64(*ratings.columns).alias("_row"))
-    chunks = (r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > hot_rows)
-              .select("user_id", F.ceil(F.col("n") / hot_rows).cast("int").alias("_b")))
-    chunks = chunks.cache()
+    ``(item1, item2, x, y)``; duplicate rows and re-ratings give further pairs.
+
+    No step gathers a user's rows in one task.  The few users with more than ``hot_rows`` rows are
+    joined to the ratings under as many keys as there are tasks, and rows are dealt to chunks.
+    """
     # The join multiplies rows, so its input is spread over a fixed number of tasks instead
     # of letting adaptive execution merge the (small) input into a few partitions.
-    parts = max(int(r.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                r.sparkSession.sparkContext.defaultParallelism * 4)
-    if chunks.isEmpty():
-        # No user is large enough to need splitting: a plain self-join on user.
-        r = r.repartition(parts, "user_id")
-        a = r.select("user_id", F.col("item_id").alias("item1"), F.col("rating").alias("x"))
-        b = r.select("user_id", F.col("item_id").alias("item2"), F.col("rating").alias("y"))
-        return a.join(b, "user_id").where(F.col("item1") < F.col("item2")).select("item1", "item2", "x", "y")
-    chunks = broadcast_if_small(chunks, 1_000_000)
-    r = (r.join(chunks, "user_id", "left")
-         .withColumn("_b", F.coalesce("_b", F.lit(1)))
-         .withColumn("_chunk", F.pmod(F.xxhash64("_row", "item_id"), F.col("_b")).cast("int"))
-         .repartition(parts, "user_id"))
+    parts = max(int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                ratings.sparkSession.sparkContext.defaultParallelism * 4)
+    r = ratings.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"),
+                       F.xxhash64(*ratings.columns).alias("_row"))
+    r = r.withColumn("_deal", F.pmod("_row", F.lit(parts)))
+    hot = (r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_rows)
+           .select("user_id", F.ceil(F.col("n") / hot_rows).cast("int").alias("_b"),
+                   F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("_deal")))
+    r = r.join(hot, ["user_id", "_deal"], "left").withColumn("_b", F.coalesce("_b", F.lit(1)))
+    r = r.withColumn("_chunk", F.pmod(F.shiftright("_row", 20), F.col("_b")).cast("int"))
     # Side a pairs its chunk with every chunk of the user; side b does the converse, so each
     # pair of rows meets under exactly one key whatever chunks the rows fell into.
     a = r.select("user_id", F.col("item_id").alias("item1"), F.col("rating").alias("x"),
                  F.col("_chunk").alias("ca"), F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("cb"))
     b = r.select("user_id", F.col("item_id").alias("item2"), F.col("rating").alias("y"),
                  F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("ca"), F.col("_chunk").alias("cb"))
-    return (a.join(b, ["user_id", "ca", "cb"]).where(F.col("item1") < F.col("item2"))
+    keys = ["user_id", "ca", "cb"]
+    return (a.repartition(parts, *keys).join(b.repartition(parts, *keys), keys).where(F.col("item1") < F.col("item2"))
             .select("item1", "item2", "x", "y"))
 
 

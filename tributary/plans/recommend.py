@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.operators import recommend as rec
 from tributary.operators import splits
 from tributary.session import read_table, work_dir
+from tributary.sources.sinks import replace_table_as
 
 ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED = 10, 6, 0.01, 42
 SIMILAR_ITEM, MIN_SCORE, MIN_PAIRS, TOP_K = 1, 0.97, 50, 10
@@ -69,8 +70,8 @@ def pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cosine similarity of every co-rated item pair."""
-    return pair_table(spark, data_dir)
+    """Cosine similarity of every co-rated item pair, written as a table for further jobs."""
+    return replace_table_as(spark, "item_pairs", pair_table(spark, data_dir), f"{work_dir(spark, 'pairs')}/item_pairs")
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def als_recommend_titles(spark: SparkSession, data_dir: str, user: int = 1) -> D
     model = _model(ratings)
     users = spark.createDataFrame([(user,)], "user_id long")
     recs = rec.als_recommend(model, users, TOP_K)
-    named = recs.join(F.broadcast(titles.select("item_id", "title")), "item_id", "left")
+    named = recs.join(titles.select("item_id", "title"), "item_id", "left")
     return named.select("user_id", "rank", "item_id", "title", "prediction")
 
 
@@ -133,20 +134,54 @@ def ratings_kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "item_id", "rating", "ts", "fold")
 
 
+def held_out_rows(test: DataFrame, base: DataFrame) -> DataFrame:
+    """The test rows whose user and item both occur in the base."""
+    return (test.join(base.select("user_id").distinct(), "user_id", "left_semi")
+            .join(base.select("item_id").distinct(), "item_id", "left_semi"))
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on each user's ratings after the first ten and measure error on those ten."""
+    """Train on each user's ratings after the first ten and measure error on those ten, and on the
+    base rows that the model was trained on."""
     split = splits.holdout_per_user(_ratings(spark, data_dir), "user_id", HOLDOUT_ORDER, 1, 10, 0)
     split = split.checkpoint(eager=True)
     base = split.where(F.col("split") == "base")
     test = split.where(F.col("split") == "test")
     model = _model(base)
     mean = base.agg(F.avg(F.col("rating").cast("double"))).first()[0]
-    known = (test.join(base.select("user_id").distinct(), "user_id", "left_semi")
-             .join(base.select("item_id").distinct(), "item_id", "left_semi"))
+    known = held_out_rows(test, base)
     scored = rec.rmse(model, known)
+    trained = rec.rmse(model, base).select(F.col("rmse").alias("base_rmse"))
     baseline = known.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).alias("baseline_rmse"))
     counts = test.agg(F.count(F.lit(1)).alias("test_rows"))
     one = F.lit(1).alias("_k")
     return (counts.select("*", one).join(scored.select("*", one), "_k", "left")
-            .join(baseline.select("*", one), "_k", "left")
-            .select("test_rows", "scored_rows", "rmse", "baseline_rmse"))
+            .join(baseline.select("*", one), "_k", "left").join(trained.select("*", one), "_k", "left")
+            .select("test_rows", "scored_rows", "rmse", "baseline_rmse", "base_rmse"))
+
+
+def choose_regularization(ratings: DataFrame, model_path: str, choices: tuple[float, ...] = (0.01, 0.03, 0.1, 0.3), held: int = 10) -> DataFrame:
+    """Compare regularizations by their error on two disjoint test sets; train and save the best model.
+
+    The first ``held`` ratings of every user are test set a, the next ``held`` test set b; each is
+    predicted from all other ratings.  The model saved at ``model_path`` learns from all ratings.
+    """
+    spark = ratings.sparkSession
+    ranked = splits.group_rank(ratings, ["user_id"], HOLDOUT_ORDER, "position").checkpoint(eager=True)
+    found = {reg: [] for reg in choices}
+    for first in (1, held + 1):
+        tested = F.col("position").between(first, first + held - 1)
+        base = ranked.where(~tested)
+        known = held_out_rows(ranked.where(tested), base).checkpoint(eager=True)
+        for reg in choices:
+            found[reg].append(rec.rmse(rec.als_train(base, ALS_RANK, ALS_ITERATIONS, reg, ALS_SEED), known).first())
+    means = {reg: (a["rmse"] + b["rmse"]) / 2 for reg, (a, b) in found.items() if a["scored_rows"] and b["scored_rows"]}
+    best = min(means or choices, key=lambda reg: (means.get(reg, 0.0), reg))
+    rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, best, ALS_SEED).write().overwrite().save(model_path)
+    rows = [(reg, a["scored_rows"], b["scored_rows"], a["rmse"], b["rmse"], means.get(reg), reg == best) for reg, (a, b) in found.items()]
+    return spark.createDataFrame(rows, "regularization double, scored_a long, scored_b long, rmse_a double, rmse_b double, mean_rmse double, chosen boolean")
+
+
+def als_choose_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out errors of four regularizations; the best one trains the final model."""
+    return choose_regularization(_ratings(spark, data_dir), f"{work_dir(spark, 'als')}/model")

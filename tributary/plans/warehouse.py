@@ -8,14 +8,15 @@ table and export it as partitioned Parquet.
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import fits
 from tributary.session import read_table, work_dir
-from tributary.sources.sinks import export_partitioned, replace_table_as
+from tributary.sources.sinks import export_partitioned, exported_files, files_read, replace_table_as
 from tributary.sources.warehouse import (
     DWDATE, LINEORDER, SSB_CUSTOMER, SSB_PART, SSB_SUPPLIER, STAR_TABLES, TableSpec,
     conform, create_typed_table, loaded_rows, rejected_rows,
@@ -191,3 +192,38 @@ def ssb_revenue_by_city_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = revenue_by_city_pair(star_views(spark, data_dir))
     return save_and_export(spark, summary, "revenue_by_city_pair", ["year", "month"],
                            work_dir(spark, "warehouse"))
+
+
+# The revenue summaries by their jobs' names: how to sum them, and what their exports are partitioned by.
+EXPORTS = {
+    "ssb_revenue_by_manufacturer": (revenue_by_region_category_brand, ["year", "month", "supplier_region"]),
+    "ssb_revenue_by_city_brand": (revenue_by_region_city_brand, ["year", "month", "supplier_region"]),
+    "ssb_revenue_by_city_pair": (revenue_by_city_pair, ["year", "month"]),
+}
+
+
+def check_pruning(export: DataFrame, report: DataFrame, by: list[str]) -> None:
+    """Read one partition back and make sure that Spark opens only that partition's files."""
+    one = report.select("files", *by).first()
+    if one:
+        opened = files_read(export.where(reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(one[c])) for c in by])))
+        if opened != one["files"]:
+            raise RuntimeError(f"a partition with {one['files']} files was read from {opened}")
+
+
+def warehouse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all revenue summaries and report rows, files and file sizes of every partition.
+
+    The star schema is loaded once for the three of them.
+    """
+    star = loaded_star(spark, data_dir)
+    out_dir, reports = work_dir(spark, "exports"), []
+    for name, (summarize, by) in EXPORTS.items():
+        table = save_and_export(spark, summarize(star), f"{name}_exported", by, out_dir)
+        export = spark.read.schema(table.schema).parquet(f"{out_dir}/export/{name}_exported")
+        report = exported_files(export, by)
+        check_pruning(export, report, by)
+        region = F.col("supplier_region") if "supplier_region" in by else F.lit(None).cast("string")
+        reports.append(report.select(F.lit(name).alias("export_name"), "year", "month", region.alias("supplier_region"),
+                                     "row_count", "files", "total_bytes", "largest_bytes"))
+    return reduce(DataFrame.unionByName, reports)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.json import is_json_object, one_json_value, utf8_text
-from tributary.functions.logs import status_of
+from tributary.functions.logs import hour_of, size_of, status_of
 from tributary.functions.text import WORD_RUN
 
 
@@ -108,6 +108,17 @@ def status_counts(lines: DataFrame, col: str = "value") -> DataFrame:
         F.count(F.lit(1)).alias("count"))
 
 
+def traffic_by_hour(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Requests, server errors and bytes for each UTC hour in which requests were made.
+
+    There is no watermark: a line counts in its own hour however late it comes, and the state is
+    one row for each hour.
+    """
+    line = F.col(col)
+    return lines.select(hour_of(line).alias("hour"), status_of(line).between(500, 599).alias("failed"), size_of(line).alias("size")).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("failed").alias("server_errors"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"))
+
+
 def line_records(lines: DataFrame, topic: str, col: str = "value") -> DataFrame:
     """Keyless UTF-8 records of lines for a topic."""
     return lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
