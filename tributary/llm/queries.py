@@ -25,11 +25,11 @@ def texts_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that stand more than once."""
+    """What is left of every document without the 400-byte strings that stand more than once, and the spans of bytes removed."""
     done = suffix_dedup.remove_repeated_strings(documents(spark, data_dir))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return done.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
-                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
