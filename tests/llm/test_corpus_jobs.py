@@ -185,6 +185,64 @@ def test_scope_is_measured_between_parts(spark):
     assert {r["doc_id"]: len(r["spans"]) for r in found.collect()} == {1: 2, 2: 2, 3: 2, 4: 0, 5: 2, 6: 0}
 
 
+def test_secrets_inside_addresses_are_masked(spark):
+    # Addresses and credentials made up for this test.
+    key = "Zx9Qw8Er7Ty6Ui5Op4As3"
+    rows = [(1, f"send to https://hooks.example/services/{key} now"), (2, f"postgres://app:{key}@db.example/x"),
+            (3, "see https://docs.example/Guides/Chapter12/section/Intro"), (4, f"client_id={key}"),
+            (5, f"https://files.example/{'dir/' * 300}{key}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(docs).collect()}
+    assert clean == {1: "send to [secret] now", 2: "[secret]", 3: rows[2][1], 4: rows[3][1], 5: "[secret]"}
+
+
+def strong_spans(text):
+    """The spans of the strong kinds, found character by character."""
+    found, letters = [], "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    value = set(letters + letters.lower() + "0123456789+/_.=-")
+
+    def run(at, allowed):
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assigned(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if "".join(chr(ord(c) + 32) if c in letters else c for c in text[at:at + len(name)]) == name:
+                end = at + len(name)
+                end = run(end + (text[end:end + 1] in ("'", '"')), " ")
+                if text[end:end + 1] in (":", "="):
+                    start = run(end + 1, " ")
+                    start += text[start:start + 1] in ("'", '"')
+                    end = run(start, value)
+                    return end, end - start
+        return at, 0
+
+    def prefixed(prefix, allowed):
+        return lambda at: (end := run(at + len(prefix), allowed), end - at) if text.startswith(prefix, at) else (at, 0)
+
+    hexadecimal = prefixed("", "0123456789abcdef")
+    for kind, find, least in (("assign", assigned, 6), ("access", prefixed("AKIA", letters + "0123456789"), 20), ("hex", hexadecimal, 24)):
+        at = 0
+        while at < len(text):
+            end, size = find(at)
+            if size >= least:
+                found.append((at, ["assign", "access", "hex"].index(kind), f"{kind}:{at}:{end}"))
+            at = max(end if size and (kind != "access" or size > 4) else at, at + 1)
+    return ",".join(s for *_, s in sorted(found))
+
+
+def test_strong_secrets_match_brute_force(spark):
+    """Texts made up for this test, from parts of credentials in random order."""
+    draw = random.Random(8)
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", ":", "=", " ", "  ", "'", '"', "hunter22", "abc", "AKIA", "Q" * 16, "Q" * 15, "0af3" * 6, "0af3" * 5,
+             "\n", "é", "ſecret", "/x.y", "-"]
+    rows = [(i, "".join(draw.choices(parts, k=draw.randrange(40)))) for i in range(800)] + [(900, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit(1)).withColumn("text_key", F.lit("mine"))
+    found = {r["doc_id"]: r["base_sha256"] for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {i: hashlib.sha256(strong_spans(t or "").encode()).hexdigest() for i, t in rows}
+
+
 def test_likeness_follows_common_shingles(spark):
     line = [f"w{i}" for i in range(600)]
     rows = [(share, " ".join(line), " ".join(line[:share] + [f"v{i}" for i in range(600 - share)])) for share in (0, 150, 300, 450, 600)]

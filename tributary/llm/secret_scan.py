@@ -3,17 +3,19 @@
 Some patterns are secrets by themselves: assignments to a password-like name, cloud access ids,
 long hexadecimal strings.  Others are weak: an account name, a random-looking string, a service
 address.  Weak parts are reported only when their complement stands in the same scope: a secret
-beside an identifier or an endpoint.  Scopes are found with an interval join: the text is laid
-out in cells as wide as the scope, the end of each part meets the starts of later ones in its own
-cell and the next, and the exact distance between the two decides, however long the parts are.
+beside an identifier or an endpoint, or inside an endpoint's address.  Scopes are found with an interval
+join: the text is laid out in cells as wide as the scope, each part is entered in every cell that it
+covers, weak ones also in those that their scope reaches, and the exact distance decides.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.texts import saved, text_or_empty, with_text_columns
@@ -24,6 +26,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account(?:_?id)?|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}""",
                      re.ASCII | re.IGNORECASE)
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: The same in an address, where slashes are between the parts of a path.
+RANDOM_IN_ADDRESS = re.compile(r"[A-Za-z0-9+_-]{20,}={0,2}")
 ADDRESS = re.compile(r"""(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", re.ASCII)
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ["assign", "access", "hex", "account", "random", "address"]
@@ -40,14 +44,26 @@ def looks_random(value: str) -> bool:
     return any(map(str.isdigit, value)) and any(map(str.islower, value)) and any(map(str.isupper, value))
 
 
+def random_parts(text: str, addresses: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of every random-looking string; ``addresses`` has the spans of addresses, by start."""
+    for whole in RANDOM.finditer(text):
+        if looks_random(whole[0]):
+            at = bisect(addresses, (whole.start(), len(text)))
+            inside = at > 0 and addresses[at - 1][1] > whole.start()
+            for m in RANDOM_IN_ADDRESS.finditer(text, *whole.span()) if inside else (whole,):
+                if looks_random(m[0]):
+                    yield m.span()
+
+
 def find_parts(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of every strong and weak part of a text, by start and kind."""
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found += [(m.start(), 3, m.end()) for m in ACCOUNT.finditer(text)]
-    found += [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if looks_random(m[0])]
-    found += [(m.start(), 5, m.end()) for m in ADDRESS.finditer(text)]
+    addresses = [m.span() for m in ADDRESS.finditer(text)]
+    found += [(start, 4, end) for start, end in random_parts(text, addresses)]
+    found += [(start, 5, end) for start, end in addresses]
     return sorted(found)
 
 
@@ -87,21 +103,20 @@ def link_parts(scanned: DataFrame, scope: int) -> DataFrame:
     """The weak parts that complete a credential, collected by document: (doc_id, text_key, linked)."""
     roles = F.array(*[F.lit(ROLES[k]) for k in KINDS])
     parts = (scanned.select("doc_id", "text_key", "parts").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.inline("parts"))
-             .withColumn("secret", roles[F.col("kind")] == "secret"))
-
-    def entered(*places: tuple[str, bool, int]) -> Column:
-        """A row for each place: the end of a part or the start of one, in its cell or one beside it."""
-        return F.inline(F.array(*[F.struct(F.lit(later).alias("later"), (F.floor(F.col(at) / scope) + beside).alias("cell"), F.col(at).alias("at"))
-                                  for at, later, beside in places]))
-
-    weak = parts.where(F.col("kind").isin([KINDS.index(k) for k in WEAK]))
-    a = weak.select("*", entered(("end", True, 0), ("start", False, 0))).alias("a")
-    b = (parts.select("secret", "text_key", F.col("doc_id").alias("other_id"),
-                      entered(("start", True, 0), ("start", True, -1), ("end", False, 0), ("end", False, 1))).alias("b"))
-    complement = ((F.col("a.text_key") == F.col("b.text_key")) & F.col("a.doc_id").eqNullSafe(F.col("b.other_id"))
-                  & (F.col("a.later") == F.col("b.later")) & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.secret") != F.col("b.secret")))
-    between = F.when(F.col("a.later"), F.col("b.at") - F.col("a.at")).otherwise(F.col("a.at") - F.col("b.at"))
-    found = a.join(b, complement & between.between(0, scope), "left_semi")
+             .withColumn("role", roles[F.col("kind")]))
+
+    def cells(reach: int):
+        """Every cell that a part covers with ``reach`` characters on either side."""
+        return F.explode(F.sequence(F.floor((F.col("start") - reach) / scope), F.floor((F.col("end") + reach) / scope))).alias("cell")
+
+    a = parts.where(F.col("kind").isin([KINDS.index(k) for k in WEAK])).select("*", cells(scope)).alias("a")
+    b = parts.withColumnRenamed("doc_id", "other_id").select("*", cells(0)).alias("b")
+    complement = ((F.col("a.text_key") == F.col("b.text_key")) & F.col("a.doc_id").eqNullSafe(F.col("b.other_id")) & (F.col("a.cell") == F.col("b.cell"))
+                  & ((F.col("a.role") == "secret") != (F.col("b.role") == "secret")))
+    between = F.greatest(F.col("b.start") - F.col("a.end"), F.col("a.start") - F.col("b.end"))
+    # An account may look random itself; only an address holds other parts.
+    held = (F.col("a.role") == "endpoint") | (F.col("b.role") == "endpoint")
+    found = a.join(b, complement & (between <= scope) & ((between >= 0) | held), "left_semi")
     return found.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("linked"))
 
 
