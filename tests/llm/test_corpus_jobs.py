@@ -278,7 +278,7 @@ def test_statistics_and_learned_rules(spark):
     assert quality_rules.learn_rules({"mean_word": other}, np.zeros(3000, bool)) == []
 
 
-def test_scores_match_word_frequencies_and_are_probabilities(docs):
+def test_base_scores_match_word_frequencies(docs):
     rows = {(r["doc_id"], r["n_tokens"]): r for r in context_tree.score_documents(docs, held_out=lambda i: F.coalesce(i % 2 == 1, F.lit(False))).collect()}
     seen = Counter(w for r in docs.collect() if (r["doc_id"] or 0) % 2 == 0 for w in [*words(r["text"]), "\n"])
     total = sum(seen.values())
@@ -290,6 +290,38 @@ def test_scores_match_word_frequencies_and_are_probabilities(docs):
         assert found["n_known"] == sum(seen[w] > 0 for w in tokens) and found["train_tokens"] == total
 
 
+def test_probabilities_of_the_next_byte_add_up_to_one(spark):
+    stream = context_tree.stream_of(["the cat sat on the mat", "that hat is at the cat's", "Ünïcode"] * 3)
+    keys, _ = context_tree.byte_runs(stream)
+    counts = Counter(keys.tolist())
+    contexts = sorted({k >> 8 for k in counts})[::9] + [int.from_bytes(b"zqzq"), int.from_bytes(b"tzqz")]
+    rows = counts | {c << 8 | byte: counts[c << 8 | byte] for c in contexts for byte in range(256)}
+    priced = {r["run"]: r["log_p"] for r in context_tree.price_runs(spark.createDataFrame(list(rows.items()), "run long, n long")).collect()}
+    for c in contexts:
+        assert sum(10 ** priced[c << 8 | byte] for byte in range(256)) == pytest.approx(1)
+
+
+def test_word_order_counts(spark):
+    """Texts made up for this test; the held-out ones have the same words, once in the usual order."""
+    usual = "up we go to a new day in my old car as it is so far off"
+    mixed = usual.split()
+    random.Random(3).shuffle(mixed)
+    rows = [(i, " ".join(usual.split()[i % 5:])) for i in range(40)] + [(100, usual), (101, " ".join(mixed))]
+    scored = context_tree.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), held_out=lambda i: i >= 100)
+    found = {r["doc_id"]: r for r in scored.collect()}
+    assert found[100]["score"] > found[101]["score"] + 5 and found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+
+
+def test_blocks_of_any_size_give_equal_scores(docs, monkeypatch):
+    def scores():
+        return sorted((r["n_tokens"], round(r["base_score"], 4), round(r["score"], 2)) for r in context_tree.score_documents(docs).collect())
+
+    whole = scores()
+    monkeypatch.setattr(context_tree, "CHUNK_CHARS", 3000)
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 10)
+    assert scores() == whole
+
+
 def test_empty_tables(spark, tokenizer):
     none = spark.createDataFrame([], "doc_id long, text string")
     for done in (token_counts.count_tokens(none, tokenizer), packing.pack_documents(none, tokenizer), simhash.near_duplicate_groups(none),

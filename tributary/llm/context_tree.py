@@ -1,55 +1,44 @@
 """Context-tree weighting over bytes: a language model that prices every text.
 
-A text is read as its tokens, lower-cased words and one end.  Each byte is coded as eight binary
-decisions; at every decision the Krichevsky-Trofimov estimates of all contexts, from none over the
-one to five bytes before it to the whole beginning of the word, are mixed with the weights of
-context-tree weighting.  Contexts don't reach over the start of a word, so a word costs the same
-wherever it stands and is priced once.
-
-The tree prices spellings.  Above it stand two longer estimates: a word's own share of the training
-tokens, and the share of a whole phrase, which is what repeated lines and copied passages are made of.
-At both levels every known entry gives up a fixed part of one occurrence, set from how many occur once
-and twice, and the level below shares out what is given up.
-
-Counts go through Spark in two inverted lists, both cut into blocks: words by phrase, and byte
-runs by word.  A block holds each key once with the places where it occurs, so a frequent word is
-one row for each block, and the sums for a block's members are formed where its rows meet.
+A text is read as its words with A-Z lower-cased, a space after each, and one end.  Each byte is coded as
+eight binary decisions.  At every decision the Krichevsky-Trofimov estimates of all contexts, from none to
+the four bytes before, are mixed with the weights of context-tree weighting.  Contexts run on over the words
+before, but never over the start of a text.
+
+Texts are cut into blocks.  A block lists each byte with its context once, and so each word, with its number
+of training occurrences; the lists are added up over all blocks.  Then the weighted tree prices every listed
+byte, and each block gets back the prices of its own list, so no table has to fit into every task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.texts import groups_of, saved, text_or_empty
 from tributary.session import ship_package
 
-#: Bytes of context that a key holds as they are.
-CONTEXT = 5
-#: Bits of a key for a hash of the whole beginning of the word.
-BEGINNING = 15
+#: Bytes of context.
+CONTEXT = 4
 #: Where the contexts of a key begin, the longest first, down to those of two bytes.  Shorter ones are
 #: weighted on the driver, from at most 256 * 256 counts.
-SHIFTS = [8, *(8 + BEGINNING + 8 * k for k in range(CONTEXT - 1))]
-NEAREST = 8 + BEGINNING + 8 * (CONTEXT - 1)
-#: Characters of text, and words, in a block.
-BLOCK_CHARS = 8_000_000
-BLOCK_TERMS = 50_000
-#: The end of a text as a word; no UTF-8 text has this byte.
-END = b"\xff"
-#: Phrases are kept among the words under a key that starts with a space.
-PHRASE = b" "
-#: One word in 2 to the power of this many ends a phrase.
-PHRASE_BITS = 5
+SHIFTS = [8 * k for k in range(1, CONTEXT)]
+NEAREST = 8 * CONTEXT
+#: Characters that are worked on at once, and bytes of a block.
+CHUNK_CHARS = 4_000_000
+BLOCK_BYTES = 32_000_000
+#: The end of a text, as long as a context, so that nothing before it matters; no UTF-8 text has this byte.
+CLOSED = b"\xff"
+END = CLOSED * CONTEXT + b" "
+BLOCK = "block long, word boolean, key long, trained long, stream binary, members array<struct<doc_id: long, held_out: boolean>>"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-#: An odd multiplier for hashes of beginnings.
+#: An odd multiplier for hashes of words.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,153 +65,92 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma_of(zeros, HALVES, 0.5) + log_gamma_of(ones, HALVES, 0.5) - log_gamma_of(zeros + ones, WHOLES, 1.0) - np.log(np.pi)
 
 
-def place_type(owners: int) -> np.dtype:
-    """The integers that number so many owners."""
-    return np.dtype("<u2" if owners <= 1 << 16 else "<u4")
+def stream_of(texts: list[str]) -> np.ndarray:
+    """The bytes of some texts as the model reads them, with an end before the first and after each."""
+    raw = np.frombuffer(END + b"".join(t.encode().lower() + b" " + END for t in texts), np.uint8)
+    blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    kept = ~blank
+    kept[1:] |= ~blank[:-1]
+    stream = raw[kept]
+    stream[blank[kept]] = 32
+    return stream
 
 
-def owners_by_key(codes: np.ndarray, keys: int, owner_of: np.ndarray, owners: int) -> pa.Array:
-    """For each key, numbered by ``codes``, the owners of its occurrences as packed integers."""
-    kind = place_type(owners)
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=keys))]) * kind.itemsize
-    places = owner_of[np.argsort(codes, kind="stable")].astype(kind)
-    return pa.BinaryArray.from_buffers(pa.binary(), keys, [None, pa.py_buffer(offsets.astype("i4")), pa.py_buffer(places)])
-
-
-def owner_sums(places: pa.ChunkedArray, values: np.ndarray, owners: int) -> np.ndarray:
-    """For each owner the sum of the values of its keys, as often as they occur."""
-    lists = places.combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    offsets = np.frombuffer(lists.buffers()[1], "i4")[lists.offset:lists.offset + len(lists) + 1]
-    kind = place_type(owners)
-    found = np.frombuffer(lists.buffers()[2], kind, (offsets[-1] - offsets[0]) // kind.itemsize, offsets[0])
-    return np.bincount(found, np.repeat(values, np.diff(offsets) // kind.itemsize), owners)
-
+def word_hashes(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each token, word or end, and the number of the text that it stands in."""
+    starts = np.append(0, np.flatnonzero(stream == 32)[:-1] + 1)
+    sizes = np.diff(np.append(starts, len(stream)))
+    powers = np.multiply.accumulate(np.full(sizes.max(), MIX))
+    terms = (stream.astype(np.uint64) + np.uint64(1)) * powers[np.arange(len(stream)) - np.repeat(starts, sizes)]
+    sums = np.add.reduceat(terms, starts)
+    ends = stream[starts] == CLOSED[0]
+    return ((sums ^ (sums >> np.uint64(32))) * MIX).view(np.int64)[1:], (np.cumsum(ends) - ends - 1)[1:]
 
-def words_of(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of some texts with A-Z lower-cased, each text closed by an end, and which words are ends."""
-    data = np.frombuffer(b"".join(t.encode().lower() + b" " + END + b" " for t in texts), np.uint8)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype("i4")
-    words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    return words.dictionary_encode(), data[starts] == END[0]
 
+def byte_runs(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every coded byte with its context as one key, and the number of the text that it stands in.
 
-def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each sequence of values; ``starts`` says where the sequences, none of them empty, begin."""
-    sizes = np.diff(np.append(starts, len(values)))
-    powers = np.multiply.accumulate(np.full(sizes.max(initial=0), MIX))
-    sums = np.add.reduceat((values.astype(np.uint64) + np.uint64(1)) * powers[np.arange(len(values)) - np.repeat(starts, sizes)], starts)
-    return (sums ^ (sums >> np.uint64(32))) * MIX
+    From its highest bits on, a key has the bytes before, the nearest first, and the coded byte.  Of an
+    end only the first byte is coded.
+    """
+    keys = stream.astype(np.int64)
+    for k in range(1, CONTEXT + 1):
+        keys[k:] |= stream[:-k].astype(np.int64) << (8 * (CONTEXT + 1 - k))
+    closed = stream == CLOSED[0]
+    after = np.append(True, closed[:-1])
+    coded = ~(after & (closed | (stream == 32)))
+    first = closed & ~after
+    return keys[coded], (np.cumsum(first) - first)[coded]
 
 
-def phrases_of(words: pa.DictionaryArray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each word's phrase, and a hash of each phrase.
-
-    A phrase closes with the end of its text, or after a word that is drawn by a hash of itself and
-    the word before it, so copied passages fall into the same phrases wherever they stand.
-    """
-    offsets, letters = (np.frombuffer(b, k) for b, k in zip(words.dictionary.buffers()[1:], ("i4", np.uint8)))
-    size = len(words.dictionary)
-    spelled = sequence_hashes(letters[:offsets[size]], offsets[:size].astype(np.int64))[words.indices.to_numpy()]
-    pairs = (spelled ^ (np.roll(spelled, 1) >> np.uint64(7))) * MIX
-    closes = ends | (pairs >> np.uint64(64 - PHRASE_BITS) == 0)
-    starts = np.flatnonzero(np.concatenate([[True], closes[:-1]]))
-    return np.cumsum(closes) - closes, sequence_hashes(spelled, starts)
+def key_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every key once, with the sum of its counts."""
+    coded = pa.array(keys).dictionary_encode()
+    return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), counts, len(coded.dictionary)).astype(np.int64)
 
 
 def document_blocks(docs: DataFrame) -> DataFrame:
-    """Words by phrase: for each block and word its phrases and the number of training occurrences.
+    """Cut doc_id, text and held_out into blocks, as rows of ``BLOCK``.
 
-    The phrases themselves are further keys.  ``docs`` has doc_id, text and held_out.  Each block also
-    has one row without a key that lists its documents.  Blocks are numbered by partition, so ``docs``
-    must be a table.
+    A block has one row for each of its words and byte runs, with the number of training occurrences, and
+    rows with its documents and their compressed bytes.
     """
-    names = ["block", "term", "trained", "places", "members"]
+    names = ["block", "word", "key", "trained", "stream", "members"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in groups_of(texts, BLOCK_CHARS):
-                words, ends = words_of(texts[part])
-                phrase_of, hashes = phrases_of(words, ends)
-                phrases = pa.array(hashes).dictionary_encode()
-                size = len(phrases.dictionary)
-                spelled = np.full((size, 9), PHRASE[0], np.uint8)
-                spelled[:, 1:] = phrases.dictionary.to_numpy().view(np.uint8).reshape(size, 8)
-                keys = pa.BinaryArray.from_buffers(pa.binary(), size, [None, pa.py_buffer(np.arange(0, 9 * size + 1, 9, "i4")), pa.py_buffer(spelled)])
-                ids, held = (batch.column(i).slice(part.start, part.stop - part.start) for i in (0, 2))
-                document_of = np.cumsum(ends) - ends
-                last = np.flatnonzero(ends)
-                trained = ~held.to_numpy(zero_copy_only=False)[document_of]
-                closing = np.flatnonzero(np.diff(phrase_of, append=len(hashes)))
-                members = pa.StructArray.from_arrays(
-                    [ids, held, pa.array(np.diff(last, prepend=-1)), pa.array(np.diff(phrase_of[last], prepend=-1))], ["doc_id", "held_out", "n_tokens", "n_phrases"])
-                for terms, codes, owners, counted in (
-                        (words.dictionary, words.indices.to_numpy(), phrase_of, trained),
-                        (keys, phrases.indices.to_numpy(), np.arange(len(hashes)), trained[closing])):
-                    n = np.bincount(codes, counted, len(terms)).astype("i8")
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), block)), terms, pa.array(n), owners_by_key(codes, len(terms), owners, len(hashes)),
-                                                      pa.nulls(len(terms), pa.list_(members.type))], names)
-                listed = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), members)
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.binary()), pa.array([0]), pa.nulls(1, pa.binary()), listed], names)
-                block += 1
-
-    return docs.mapInArrow(run, "block long, term binary, trained long, places binary, "
-                                "members array<struct<doc_id: long, held_out: boolean, n_tokens: long, n_phrases: long>>")
-
-
-def byte_runs(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of some words with its context as one key, and the number of the word of each.
-
-    From its highest bits on, a key has the five bytes before, the nearest first, a hash of the whole
-    beginning of the word, and the coded byte.  A word ends with a space and is preceded by spaces.
-    """
-    words = [b" " * CONTEXT + t + b" " for t in terms.to_pylist()]
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
-    sizes = np.array([len(w) for w in words])
-    begins = np.cumsum(sizes) - sizes
-    owners = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(data)) - begins[owners]
-    powers = np.multiply.accumulate(np.full(sizes.max(), MIX))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(data.astype(np.uint64) * powers[at])])
-    beginnings = ((sums[:-1] - sums[begins][owners]) * MIX) >> np.uint64(64 - BEGINNING)
-    keys = data | (beginnings.astype(np.int64) << 8)
-    for k in range(1, CONTEXT + 1):
-        keys[k:] |= data[:-k] << (NEAREST - 8 * (k - 1))
-    return keys[at >= CONTEXT], owners[at >= CONTEXT]
-
+        block, size = TaskContext.get().partitionId() << 32, 0
+        listed: dict[bool, list] = {True: [], False: []}
 
-def term_blocks(vocabulary: DataFrame) -> DataFrame:
-    """Byte runs by word: for each block and run the words and the number of training occurrences."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, waiting = TaskContext.get().partitionId() << 32, []
-
-        def made() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(waiting).combine_chunks()
-            terms, counts = table["term"].combine_chunks(), table["n"].to_numpy()
-            keys, owners = byte_runs(terms)
-            coded = pa.array(keys).dictionary_encode()
-            runs, codes = coded.dictionary, coded.indices.to_numpy()
-            places = owners_by_key(codes, len(runs), owners, len(terms))
-            trained = pa.array(np.bincount(codes, counts[owners], len(runs)).astype("i8"))
-            listed = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), terms)
-            names = ["block", "run", "trained", "places", "terms"]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), block)), runs, trained, places, pa.nulls(len(runs), listed.type)], names)
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.int64()), pa.array([0]), pa.nulls(1, pa.binary()), listed], names)
+        def keys_of_block() -> Iterator[pa.RecordBatch]:
+            for word, parts in listed.items():
+                keys, counts = key_counts(*map(np.concatenate, zip(*parts)))
+                n = len(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.full(n, word)), pa.array(keys), pa.array(counts),
+                                                  pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(kind))], names)
+                parts.clear()
 
         for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BLOCK_TERMS:
-                yield from made()
-                block, waiting = block + 1, []
-        if sum(map(len, waiting)):
-            yield from made()
-
-    return vocabulary.mapInArrow(run, "block long, run long, trained long, places binary, terms array<binary>")
+            texts = batch.column(1).to_pylist()
+            for part in groups_of(texts, CHUNK_CHARS):
+                stream = stream_of(texts[part])
+                ids, held = (batch.column(i).slice(part.start, part.stop - part.start) for i in (0, 2))
+                members = pa.StructArray.from_arrays([ids, held], ["doc_id", "held_out"])
+                kind = members.type
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.int64()), pa.array([len(stream)]),
+                                                  pa.array([pa.compress(stream.tobytes(), "zstd", asbytes=True)]),
+                                                  pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), members)], names)
+                trained = ~held.to_numpy(zero_copy_only=False)
+                for word, found in ((True, word_hashes), (False, byte_runs)):
+                    keys, text_of = found(stream)
+                    listed[word].append(key_counts(keys, trained[text_of]))
+                size += len(stream)
+                if size >= BLOCK_BYTES:
+                    yield from keys_of_block()
+                    block, size = block + 1, 0
+        if size:
+            yield from keys_of_block()
+
+    return docs.mapInArrow(run, BLOCK)
 
 
 class Level:
@@ -338,30 +266,10 @@ def price_runs(runs: DataFrame) -> DataFrame:
     return shards.mapInArrow(price, "run long, log_p double")
 
 
-def price_terms(vocabulary: DataFrame) -> DataFrame:
-    """The base-10 logarithm of every word's probability: (term, log_p), from (term, n)."""
-    blocks = term_blocks(vocabulary)  # made twice; a saved copy would be larger than the texts' own words
-    runs = saved(blocks.where("run IS NOT NULL").groupBy("run").agg(F.sum("trained").alias("n")), "run-counts")
-    priced = blocks.join(price_runs(runs), "run", "left").select("block", "places", "terms", "log_p")
-
-    def add_up(table: pa.Table) -> pa.Table:
-        terms, rows = members_and_rows(table, "terms")
-        return pa.table({"term": terms, "log_p": owner_sums(rows["places"], rows["log_p"].to_numpy(), len(terms))})
-
-    return priced.groupBy("block").applyInArrow(add_up, "term binary, log_p double")
-
-
-def members_and_rows(table: pa.Table, members: str) -> tuple[pa.Array, pa.Table]:
-    """A block's members, from the one row that lists them, and its other rows."""
-    header = table.filter(table[members].is_valid())[members].combine_chunks()
-    header = header.chunk(0) if isinstance(header, pa.ChunkedArray) else header
-    return header.flatten(), table.filter(table["places"].is_valid())
-
-
-def given_up(level: Row) -> tuple[float, float]:
-    """What each known entry of a level gives up of its count, and the share that this makes of all."""
-    part = (level["once"] + 1) / (level["once"] + 2 * level["twice"] + 2)
-    return part, part * level["known"] / level["total"] if level["total"] else 1.0
+def values_of(keys: np.ndarray, known: pa.Table, otherwise: float) -> np.ndarray:
+    """The value of each key in a table of key and value."""
+    places = pc.fill_null(pc.index_in(pa.array(keys), known["key"].combine_chunks()), len(known))
+    return np.append(known["value"].to_numpy(), otherwise)[places.to_numpy()]
 
 
 def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -370,46 +278,40 @@ def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: s
     ``held_out`` turns the id column into a condition; by default a tenth of the ids, drawn by
     CRC-32, is held out.  Returns one row per row: doc_id, held_out, n_tokens (words and one end),
     n_known (tokens that training has), train_tokens, base_score (word frequencies with additive
-    smoothing) and score (phrases, words and the context tree), both as base-10 logarithms.  A null text is empty and
+    smoothing) and score (the context tree), both as base-10 logarithms.  A null text is empty and
     costs one end; a null id counts as the empty id; repeated rows are each scored and counted.
+    Words are told apart by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
     name = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
     held = F.crc32(name.cast("binary")) % 10 == 0 if held_out is None else held_out(F.col(doc_id))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"), held.alias("held_out"))
-    blocks = saved(document_blocks(rows), "words")
-    is_phrase = F.substring("term", 1, 1) == F.lit(PHRASE)
-    counted = saved(blocks.where("term IS NOT NULL").groupBy("term").agg(F.sum("trained").alias("n")), "vocabulary")
-    levels = {r["phrase"]: r for r in counted.groupBy(is_phrase.alias("phrase")).agg(
-        F.sum("n").alias("total"), *[F.count_if(c).alias(k) for k, c in (("known", F.col("n") > 0), ("once", F.col("n") == 1), ("twice", F.col("n") == 2))]).collect()}
-    if not levels:
-        return docs.sparkSession.createDataFrame([], SCORES)
-    total, distinct = levels[False]["total"], levels[False]["known"]
-    word_part, spelling = given_up(levels[False])
-    phrase_part, wording = given_up(levels[True])
-    vocabulary = counted.where(~is_phrase)
-    share = F.when(F.col("n") > 0, (F.col("n") - word_part) / max(total, 1)).otherwise(0.0)
-    log_p = F.when(share > 0, F.log10(share + F.pow(F.lit(10.0), F.col("log_p")) * spelling)).otherwise(F.col("log_p") + math.log10(spelling))
-    words = price_terms(vocabulary).join(vocabulary, "term").select("term", "n", log_p.alias("log_p"))
-    phrases = counted.where(is_phrase & (F.col("n") > 0)).select("term", "n", F.log10((F.col("n") - phrase_part) / max(levels[True]["total"], 1)).alias("log_p"))
-    prices = saved(words.unionByName(phrases), "prices")
+    blocks = saved(document_blocks(rows), "blocks")
+    listed = blocks.where("key IS NOT NULL")
+    counts = saved(listed.groupBy("word", "key").agg(F.sum("trained").alias("n")), "key-counts")
+    total, distinct = counts.where("word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    # Words that training has once are the most; blocks take them as given.
+    words = counts.where("word AND n != 1").select("word", "key", F.col("n").cast("double").alias("value"))
+    runs = price_runs(counts.where("NOT word").select(F.col("key").alias("run"), "n"))
+    values = words.union(runs.select(F.lit(False), "run", F.col("log_p").cast("float").cast("double")))
 
     def add_up(table: pa.Table) -> pa.Table:
-        members, found = members_and_rows(table, "members")
-        ids, held, tokens, sizes = members.flatten()
-        document_of = np.repeat(np.arange(len(ids)), sizes.to_numpy())
-        whole = found.filter(found["phrase"])
-        found = found.filter(pc.invert(found["phrase"]))
-        n = found["n"].to_numpy().astype(float)
-        base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        known, plain, worded = (owner_sums(found["places"], v, len(document_of)) for v in (n > 0, base, found["log_p"].to_numpy()))
-        whole = whole.filter(whole["log_p"].is_valid())
-        seen = owner_sums(whole["places"], np.ones(len(whole)), len(document_of)) > 0
-        own = np.where(seen, owner_sums(whole["places"], whole["log_p"].to_numpy(), len(document_of)), -np.inf)
-        score = np.logaddexp(own * np.log(10), (worded + np.log10(wording)) * np.log(10)) / np.log(10)
-        known, plain, score = (np.bincount(document_of, v, len(ids)) for v in (known, plain, score))
-        return pa.table({"doc_id": ids, "held_out": held, "n_tokens": tokens, "n_known": known.astype("i8"),
-                         "train_tokens": np.full(len(ids), total), "base_score": plain, "score": score})
-
-    priced = blocks.join(prices, "term", "left").select("block", F.coalesce(is_phrase, F.lit(False)).alias("phrase"), "places", "members", "n", "log_p")
-    return priced.groupBy("block").applyInArrow(add_up, SCORES)
+        known = table.filter(table["key"].is_valid())
+        words, runs = known.filter(known["word"]), known.filter(pc.invert(known["word"]))
+        found = []
+        for row in table.filter(table["stream"].is_valid()).select(["trained", "stream", "members"]).to_batches(1):
+            size, packed, members = (column[0] for column in row.columns)
+            stream = np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"), np.uint8)
+            ids, held = members.values.flatten()
+            hashes, text_of = word_hashes(stream)
+            n = values_of(hashes, words, 1.0)
+            tokens, base, trained = (np.bincount(text_of, v, len(ids)) for v in (None, np.log10((n + 0.1) / (total + 0.1 * (distinct + 1))), n > 0))
+            keys, text_of = byte_runs(stream)
+            score = np.bincount(text_of, values_of(keys, runs, 0.0), len(ids))
+            found.append(pa.table({"doc_id": ids, "held_out": held, "n_tokens": tokens, "n_known": trained.astype(np.int64),
+                                   "train_tokens": np.full(len(ids), total), "base_score": base, "score": score}))
+        return pa.concat_tables(found)
+
+    priced = listed.select("block", "word", "key").join(values, ["word", "key"]).select("block", "word", "key", "value")
+    streams = blocks.where("stream IS NOT NULL").select("block", "trained", "stream", "members")
+    return priced.unionByName(streams, allowMissingColumns=True).groupBy("block").applyInArrow(add_up, SCORES)
