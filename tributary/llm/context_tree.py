@@ -31,7 +31,7 @@ CONTEXT = 4
 SHIFTS = [8 * k for k in range(1, CONTEXT)]
 NEAREST = 8 * CONTEXT
 #: Characters that are worked on at once, and bytes of a block.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 BLOCK_BYTES = 32_000_000
 #: The end of a text, as long as a context, so that nothing before it matters; no UTF-8 text has this byte.
 CLOSED = b"\xff"
