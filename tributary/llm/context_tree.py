@@ -295,11 +295,10 @@ def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: s
     runs = price_runs(counts.where("NOT word").select(F.col("key").alias("run"), "n"))
     values = words.union(runs.select(F.lit(False), "run", F.col("log_p").cast("float").cast("double")))
 
-    def add_up(table: pa.Table) -> pa.Table:
-        known = table.filter(table["key"].is_valid())
+    def add_up(streams: pa.Table, known: pa.Table) -> pa.Table:
         words, runs = known.filter(known["word"]), known.filter(pc.invert(known["word"]))
         found = []
-        for row in table.filter(table["stream"].is_valid()).select(["trained", "stream", "members"]).to_batches(1):
+        for row in streams.select(["trained", "stream", "members"]).to_batches(1):
             size, packed, members = (column[0] for column in row.columns)
             stream = np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"), np.uint8)
             ids, held = members.values.flatten()
@@ -313,5 +312,5 @@ def score_documents(docs: DataFrame, held_out: Callable | None = None, doc_id: s
         return pa.concat_tables(found)
 
     priced = listed.select("block", "word", "key").join(values, ["word", "key"]).select("block", "word", "key", "value")
-    streams = blocks.where("stream IS NOT NULL").select("block", "trained", "stream", "members")
-    return priced.unionByName(streams, allowMissingColumns=True).groupBy("block").applyInArrow(add_up, SCORES)
+    streams = blocks.where("stream IS NOT NULL").select(F.col("block").alias("texts_of"), "trained", "stream", "members")
+    return streams.groupBy("texts_of").cogroup(priced.groupBy("block")).applyInArrow(add_up, SCORES)
