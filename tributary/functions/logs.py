@@ -30,11 +30,19 @@ def size_of(line: Column) -> Column:
     return F.regexp_extract(line, SIZE_PATTERN, 1).try_cast("int")
 
 
+def time_of(line: Column) -> Column:
+    """When the request was made, by the offset that its time carries; null without a valid time."""
+    return F.try_to_timestamp(F.regexp_extract(line, INSTANT_PATTERN, 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
 def hour_of(line: Column) -> Column:
-    """The start of the UTC hour in which the request was made, by the offset it carries; null
-    without a valid time."""
-    made = F.try_to_timestamp(F.regexp_extract(line, INSTANT_PATTERN, 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return F.timestamp_seconds(F.floor(F.unix_seconds(made) / 3600) * 3600)
+    """The start of the UTC hour in which the request was made; null without a valid time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time_of(line)) / 3600) * 3600)
+
+
+def endpoint_of(line: Column) -> Column:
+    """The page that was asked for, or ''."""
+    return F.regexp_extract(line, REQUEST_PATTERN, 2)
 
 
 def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +53,7 @@ def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
         F.regexp_extract(v, HOST_PATTERN, 1).alias("host"),
         F.regexp_extract(v, TIMESTAMP_PATTERN, 1).alias("timestamp"),
         F.regexp_extract(v, REQUEST_PATTERN, 1).alias("method"),
-        F.regexp_extract(v, REQUEST_PATTERN, 2).alias("endpoint"),
+        endpoint_of(v).alias("endpoint"),
         F.regexp_extract(v, REQUEST_PATTERN, 3).alias("protocol"),
         status_of(v).alias("status"),
         size_of(v).alias("content_size"),

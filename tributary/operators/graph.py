@@ -9,8 +9,9 @@ Two graph shapes are supported:
   counts, and one search hop goes vertex -> groups -> vertices through two joins, so a
   very large group costs rows, not rows squared.
 
-The search expands only the vertices first reached in the previous round, prunes groups
-already expanded, and checkpoints its state every round to keep the lineage short.
+The search expands only the vertices first reached in the previous round and prunes groups
+already expanded.  Every round is stored, which keeps the lineage short and tells the planner
+how large it is.  The co-membership rows are reduced and stored once before the first round.
 """
 
 from __future__ import annotations
@@ -18,10 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.relational import broadcast_if_small, top_k
-from tributary.session import use_checkpoint_dir
-
-FRONTIER_BROADCAST_ROWS = 5_000_000
+from tributary.operators.relational import top_k
+from tributary.session import stored
 
 
 # ------------------------------------------------------------------------------ degrees
@@ -76,16 +75,46 @@ def top_and_bottom_k(metric: DataFrame, names: DataFrame, col: str, k: int = 10)
     return most.unionByName(least).select("end", "rank", "vertex_id", "name", col)
 
 
+# ---------------------------------------------------------------------------- influence
+
+
+def co_membership_influence(members: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-4, most_rounds: int = 300) -> DataFrame:
+    """How much each vertex matters, where links from vertices that matter count for more.
+
+    Every vertex has ``1 - passed_on`` of its own and gets ``passed_on`` of what others hand on; each
+    hands its influence on in equal parts over its edges.  Rounds repeat until no value would still
+    change by more than a share of ``tolerance``.  As in the other measures, edges stay implicit: a
+    group collects what its members hand on, and each member gets that without its own part.
+    """
+    valid = members.where(F.col("group").isNotNull() & F.col("vertex").isNotNull())
+    m = stored(valid.groupBy("group", "vertex").agg(F.count("*").alias("c")), "members")
+    gc = m.join(m.groupBy("group").agg(F.sum("c").alias("n")), "group")
+    ends = stored(gc.groupBy("vertex").agg(F.sum(F.col("c") * (F.col("n") - F.col("c"))).cast("double").alias("edges"),
+                                           F.sum(F.col("c") * F.col("c")).cast("double").alias("own")), "edges")
+    linked, edges = ends.agg(F.count_if(F.col("edges") > 0), F.sum("edges")).first()
+    # In a graph whose edges all have a counterpart, influence is near a vertex's share of the edges.
+    start = F.col("edges") * (linked / edges if edges else 0.0) * passed_on + (1 - passed_on)
+    now = stored(ends.withColumn("influence", start), "influence")
+    for _ in range(most_rounds):
+        part = F.when(F.col("edges") > 0, F.col("influence") / F.col("edges")).otherwise(0.0)
+        given = m.join(now.select("vertex", part.alias("part")), "vertex").groupBy("group").agg(F.sum(F.col("c") * F.col("part")).alias("given"))
+        got = m.join(given, "group").groupBy("vertex").agg(F.sum(F.col("c") * F.col("given")).alias("got"))
+        after = (1 - passed_on) + passed_on * F.greatest(F.col("got") - F.col("own") * part, F.lit(0.0))
+        now = stored(now.join(got, "vertex").select("vertex", "edges", "own", after.alias("influence"), F.abs(after / F.col("influence") - 1).alias("change")), "influence")
+        change = now.agg(F.max("change")).first()[0] or 0.0
+        if change * passed_on / (1 - passed_on) < tolerance:
+            break
+    return now.select(F.col("vertex").alias("vertex_id"), "influence")
+
+
 # ------------------------------------------------------------------------------- search
 
 
 def _bfs(expand, root, max_hops: int, spark, target=None) -> DataFrame:
     """Generic frontier loop; ``expand(frontier, state, hop)`` gives vertices one hop further.
 
-    Each round's new vertices are checkpointed, so every round reads short lineages; the
-    visited set is the union of those checkpoints.
+    Each round's new vertices are stored; the visited set is their union.
     """
-    use_checkpoint_dir(spark)
     rounds = [spark.createDataFrame([(root, 0)], "vertex_id long, hops int")]
     frontier = rounds[0].select("vertex_id")
     state = {}
@@ -93,8 +122,8 @@ def _bfs(expand, root, max_hops: int, spark, target=None) -> DataFrame:
         visited = rounds[0].select("vertex_id")
         for r in rounds[1:]:
             visited = visited.unionByName(r.select("vertex_id"))
-        nxt = (expand(frontier, state, hop).join(visited, "vertex_id", "left_anti").distinct()
-               .select("vertex_id", F.lit(hop).alias("hops")).checkpoint(eager=True))
+        nxt = stored(expand(frontier, state, hop).join(visited, "vertex_id", "left_anti").distinct()
+                     .select("vertex_id", F.lit(hop).alias("hops")), "hop")
         if nxt.isEmpty():
             break
         rounds.append(nxt)
@@ -110,8 +139,7 @@ def _bfs(expand, root, max_hops: int, spark, target=None) -> DataFrame:
 def bfs_edges(edges: DataFrame, root, max_hops: int = 10, target=None) -> DataFrame:
     """Fewest directed edges from ``root`` to each vertex reached within ``max_hops``."""
     def expand(frontier, state, hop):
-        f = broadcast_if_small(frontier.withColumnRenamed("vertex_id", "src"), FRONTIER_BROADCAST_ROWS)
-        return edges.join(f, "src").select(F.col("dst").alias("vertex_id"))
+        return edges.join(frontier.withColumnRenamed("vertex_id", "src"), "src").select(F.col("dst").alias("vertex_id"))
     return _bfs(expand, root, max_hops, edges.sparkSession, target)
 
 
@@ -122,21 +150,19 @@ def bfs_co_membership(members: DataFrame, root, max_hops: int = 10, target=None)
     then.
     """
     spark = members.sparkSession
-    m = members.where(F.col("group").isNotNull() & F.col("vertex").isNotNull()).select("group", "vertex")
+    m = stored(members.where(F.col("group").isNotNull() & F.col("vertex").isNotNull()).select("group", "vertex").distinct(), "members")
 
     def expand(frontier, state, hop):
-        f = broadcast_if_small(frontier.withColumnRenamed("vertex_id", "vertex"), FRONTIER_BROADCAST_ROWS)
-        groups = m.join(f, "vertex").select("group").distinct()
+        groups = m.join(frontier.withColumnRenamed("vertex_id", "vertex"), "vertex").select("group").distinct()
         seen = state.get("groups", [])
         if seen:
             expanded = seen[0]
             for s in seen[1:]:
                 expanded = expanded.unionByName(s)
             groups = groups.join(expanded, "group", "left_anti")
-        groups = groups.checkpoint(eager=True)
+        groups = stored(groups, "groups")
         state.setdefault("groups", []).append(groups)
-        g = broadcast_if_small(groups, FRONTIER_BROADCAST_ROWS)
-        return m.join(g, "group").select(F.col("vertex").alias("vertex_id"))
+        return m.join(groups, "group").select(F.col("vertex").alias("vertex_id"))
     return _bfs(expand, root, max_hops, spark, target)
 
 

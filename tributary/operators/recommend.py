@@ -97,14 +97,36 @@ def similar_items_all(sims: DataFrame, min_score: float = 0.97, min_pairs: int =
     from tributary.operators.relational import ranked_within
 
     kept = sims.where((F.col("score") > min_score) & (F.col("pairs") > min_pairs))
-    both = kept.select(F.col("item1").alias("item_id"), F.col("item2").alias("similar_item"), "score", "pairs") \
-        .unionByName(kept.select(F.col("item2").alias("item_id"), F.col("item1").alias("similar_item"),
-                                 "score", "pairs"))
-    return ranked_within(both, ["item_id"], [F.col("score").desc(), F.col("pairs").desc(),
+    return ranked_within(both_ways(kept), ["item_id"], [F.col("score").desc(), F.col("pairs").desc(),
                                              F.col("similar_item").asc()], k).select(
         "item_id", "rank", "similar_item", "score", "pairs")
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of items under either of its items, from one pass over the pairs: item_id, similar_item, score and pairs."""
+    def seen_from(item: str, other: str):
+        return F.struct(F.col(item).alias("item_id"), F.col(other).alias("similar_item"), "score", "pairs")
+
+    return pairs.select(F.inline(F.array(seen_from("item1", "item2"), seen_from("item2", "item1"))))
+
+
+def recommend_unrated(ratings: DataFrame, sims: DataFrame, min_score: float = 0.97, min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """For every user the ``k`` best items that they never rated, predicted from their ratings of similar items.
+
+    ``sims`` has item pairs as ``item_cosine_similarity`` gives them; those strictly above both limits
+    count.  A prediction is the mean of the user's latest ratings of similar items, weighted by similarity.
+    Returns user_id, rank, item_id, prediction and based_on, the number of those ratings.
+    """
+    from tributary.operators.relational import ranked_within
+
+    latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating"))["rating"].alias("rating"))
+    near = sims.where((F.col("score") > min_score) & (F.col("pairs") > min_pairs))
+    found = latest.join(both_ways(near), "item_id").groupBy("user_id", F.col("similar_item").alias("item_id")).agg(
+        F.round(F.sum(F.col("score") * F.col("rating")) / F.sum("score"), 6).alias("prediction"), F.count("*").alias("based_on"))
+    fresh = found.join(latest.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    return ranked_within(fresh, ["user_id"], [F.desc("prediction"), F.desc("based_on"), "item_id"], k)
+
+
 def user_history(ratings: DataFrame, titles: DataFrame, user: int) -> DataFrame:
     """One user's ratings with titles."""
     mine = ratings.where(F.col("user_id") == user)

@@ -51,6 +51,10 @@ def stream_route_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.route_deletes_job(feed(spark, data_dir), *_dirs(spark, "routes"))
 
 
+def stream_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.post_archive_job(feed(spark, data_dir), *_dirs(spark, "archive"))
+
+
 # Records parsed as JSON where they are valid; posts are objects with a string text and no
 # delete field.
 _PARSED = """WITH r AS (SELECT partition, "offset", value, decode(value) AS t FROM feed_records),
@@ -96,3 +100,15 @@ FROM p"""
 
 TOPIC_CONSUME_RECORDS_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, topic, partition, "offset", timestamp FROM feed_records"""
+
+STREAM_POST_ARCHIVE_SQL = """
+WITH p AS (SELECT timestamp, topic, partition, "offset", CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM feed_records),
+posts AS (SELECT *, CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS post_id,
+                 CASE WHEN json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) END AS user_id,
+                 json_extract_string(j, '$.text') AS text FROM p
+          WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR' AND json_extract(j, '$.delete') IS NULL),
+notices AS (SELECT TRY_CAST(json_extract(j, '$.delete.status.id') AS BIGINT) AS post_id FROM p
+            WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')),
+last AS (SELECT post_id, arg_max({'user_id': user_id, 'text': text}, (timestamp, topic, partition, "offset")) AS post FROM posts
+         WHERE post_id IS NOT NULL AND post_id NOT IN (SELECT post_id FROM notices WHERE post_id IS NOT NULL) GROUP BY post_id)
+SELECT post_id, post.user_id AS user_id, post.text AS text FROM last"""

@@ -23,6 +23,12 @@ def top_degree_vertices(members: DataFrame, names: DataFrame, k: int = 10) -> Da
     return g.top_degrees(g.co_membership_degrees(members), names, k)
 
 
+def vertex_influence(members: DataFrame, names: DataFrame) -> DataFrame:
+    """The influence of every named vertex; one without edges has the least there is."""
+    found = names.join(g.co_membership_influence(members), "vertex_id", "left")
+    return found.select("vertex_id", "name", F.coalesce("influence", F.lit(0.15)).alias("influence"))
+
+
 def bfs_hop_distances(members: DataFrame, names: DataFrame, root: int, max_hops: int = 10) -> DataFrame:
     """Hops from ``root`` for every named vertex (null beyond ``max_hops`` or unreachable)."""
     return g.hop_distances(g.bfs_co_membership(members, root, max_hops), names)

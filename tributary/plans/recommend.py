@@ -185,3 +185,23 @@ def choose_regularization(ratings: DataFrame, model_path: str, choices: tuple[fl
 def als_choose_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of four regularizations; the best one trains the final model."""
     return choose_regularization(_ratings(spark, data_dir), f"{work_dir(spark, 'als')}/model")
+
+
+RECOMMEND_UNRATED_TITLES_SQL = _CO + f""",
+near AS (SELECT item1, item2, score FROM sims WHERE score > {MIN_SCORE} AND pairs > {MIN_PAIRS}
+         UNION ALL SELECT item2, item1, score FROM sims WHERE score > {MIN_SCORE} AND pairs > {MIN_PAIRS}),
+latest AS (SELECT user_id, item_id, arg_max(rating, (ts, rating)) AS rating FROM ratings GROUP BY ALL),
+found AS (SELECT l.user_id, n.item2 AS item_id, round(sum(n.score * l.rating) / sum(n.score), 6) AS prediction, count(*) AS based_on
+          FROM latest l JOIN near n ON n.item1 = l.item_id GROUP BY ALL),
+ranked AS (SELECT f.*, CAST(row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, based_on DESC, item_id) AS INTEGER) AS rank
+           FROM found f ANTI JOIN latest USING (user_id, item_id))
+SELECT user_id, rank, item_id, title, prediction, based_on FROM ranked LEFT JOIN titles USING (item_id) WHERE rank <= {TOP_K}
+"""
+
+
+def recommend_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten titles for every user that they have not rated, from their ratings of similar titles."""
+    ratings = _ratings(spark, data_dir)
+    found = rec.recommend_unrated(ratings, pair_table(spark, data_dir), MIN_SCORE, MIN_PAIRS, TOP_K)
+    named = found.join(read_table(spark, data_dir, "titles").select("item_id", "title"), "item_id", "left")
+    return named.select("user_id", "rank", "item_id", "title", "prediction", "based_on")

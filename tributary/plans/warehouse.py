@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import fits
@@ -227,3 +227,30 @@ def warehouse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.append(report.select(F.lit(name).alias("export_name"), "year", "month", region.alias("supplier_region"),
                                      "row_count", "files", "total_bytes", "largest_bytes"))
     return reduce(DataFrame.unionByName, reports)
+
+
+def profit_by_nation(star: dict[str, DataFrame]) -> DataFrame:
+    """Yearly revenue and profit by customer nation, with subtotals and the profit of the year before.
+
+    The fact is summed up by day and customer before it meets a dimension, so a customer with many
+    orders takes part with one row a day.
+    """
+    sums = [F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")]
+    fact = star["lineorder"].select("lo_orderdate", "lo_custkey", F.col("lo_revenue").cast("long").alias("revenue"),
+                                    (F.col("lo_revenue") - F.col("lo_supplycost")).cast("long").alias("profit"))
+    daily = fact.groupBy("lo_orderdate", "lo_custkey").agg(*sums)
+    days = star["dwdate"].select("d_datekey", F.col("d_year").alias("year"))
+    yearly = daily.join(days, F.col("lo_orderdate") == F.col("d_datekey")).groupBy("year", "lo_custkey").agg(*sums)
+    customers = star["ssb_customer"].select("c_custkey", "c_region", "c_nation")
+    by_nation = yearly.join(customers, F.col("lo_custkey") == F.col("c_custkey")).groupBy("year", "c_region", "c_nation").agg(*sums)
+    levels = by_nation.rollup("year", "c_region", "c_nation").agg(*sums, F.grouping_id().alias("summed")).where("summed < 7")
+    level = F.when(F.col("summed") == 0, "nation").when(F.col("summed") == 1, "region").otherwise("total")
+    before = F.lag(F.struct("year", "profit")).over(Window.partitionBy("summed", "c_region", "c_nation").orderBy("year"))
+    report = levels.withColumn("before", before)
+    return report.select("year", level.alias("level"), F.col("c_region").alias("customer_region"), F.col("c_nation").alias("customer_nation"),
+                         "revenue", "profit", F.when(F.col("before.year") == F.col("year") - 1, F.col("before.profit")).alias("previous_profit"))
+
+
+def ssb_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue and profit by customer nation, region and in total, saved as a table."""
+    return replace_table_as(spark, "profit_by_nation", profit_by_nation(star_views(spark, data_dir)), f"{work_dir(spark, 'warehouse')}/profit_by_nation")

@@ -46,6 +46,24 @@ def posts(records: DataFrame) -> DataFrame:
     )
 
 
+def whole_number(j: Column, path: str) -> Column:
+    """A JSON integer of at most 64 bits, or null."""
+    return F.when(_kind(F.try_variant_get(j, path, "variant")) == "BIGINT", F.try_variant_get(j, path, "bigint"))
+
+
+def archive_entries(records: DataFrame) -> DataFrame:
+    """What an archive of posts needs of each record: kind ('post' or 'notice'), the post's id, and the post.
+
+    place orders records of one id.  A notice without an id is dropped; posts without one are kept.
+    """
+    j = F.col("j")
+    kind = F.when(is_delete(j), "notice").when(is_post(j), "post")
+    entries = records.select(_json(F.col("value")).alias("j"), F.struct("timestamp", "topic", "partition", "offset").alias("place")).select(
+        kind.alias("kind"), F.when(kind == "notice", whole_number(j, "$.delete.status.id")).otherwise(whole_number(j, "$.id")).alias("post_id"),
+        whole_number(j, "$.user.id").alias("user_id"), F.when(kind == "post", F.try_variant_get(j, "$.text", "string")).alias("text"), "place")
+    return entries.where("kind = 'post' OR (kind = 'notice' AND post_id IS NOT NULL)")
+
+
 def followers(records: DataFrame) -> Column:
     """Integer ``user.followers_count``; 0 when absent, not an integer, or the value is not JSON."""
     j = _json(F.col("value"))
