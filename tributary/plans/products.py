@@ -300,3 +300,12 @@ def product_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     result = apply_change_log(products(spark, data_dir), changes, "product_id", CHANGED_FIELDS)
     result.write.mode("overwrite").parquet(f"{out_dir}/products")
     return spark.read.parquet(f"{out_dir}/products")
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every product under the change log, with the changes that started and ended it."""
+    from tributary.operators.documents import split_change_log
+    from tributary.operators.history import document_history
+
+    changes, _ = split_change_log(read_table(spark, data_dir, "product_changes"))
+    return document_history(products(spark, data_dir), changes, "product_id", CHANGED_FIELDS)
