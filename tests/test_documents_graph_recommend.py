@@ -3,6 +3,7 @@ import math
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,3 +224,30 @@ def test_als_beats_the_mean_on_planted_low_rank_data(spark):
     for u in (0, 1):
         preds = [x.prediction for x in sorted((x for x in recs if x.user_id == u), key=lambda x: x["rank"])]
         assert preds == sorted(preds, reverse=True) and len({x.item_id for x in recs if x.user_id == u}) == 5
+
+
+def test_similarities_shuffle_ratings_and_not_their_pairs(spark, monkeypatch):
+    """Tiles and steps of any size give the pairs of the plain definition, repeated rows included, after one shuffle."""
+    draw = random.Random(5)
+    rows = [(u, draw.randrange(25), draw.randrange(0, 6), t) for u in range(12) for t in range(30)]
+    rows += rows[:20]
+    expected = {}
+    for a in rows:
+        for b in rows:
+            if a[0] == b[0] and a[1] < b[1]:
+                sums = expected.setdefault((a[1], b[1]), [0, 0, 0, 0])
+                for k, v in enumerate((a[2] * b[2], a[2] ** 2, b[2] ** 2, 1)):
+                    sums[k] += v
+    expected = {k: (round(xy / math.sqrt(xx * yy), 9) if xx * yy else 0.0, n) for k, (xy, xx, yy, n) in expected.items()}
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating int, ts long")
+    for tile_pairs in (300, 10 ** 6):
+        sims = rec.item_cosine_similarity(r, tile_pairs)
+        found = [((x.item1, x.item2), (round(x.score, 9), x.pairs)) for x in sims.collect()]
+        assert len(found) == len(expected) and dict(found) == expected
+        assert sims._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+    # Steps of a few pairs cut the ratings of one item apart.
+    monkeypatch.setattr(rec, "STEP_PAIRS", 7)
+    columns = list(zip(*[(u, i, x, True, True) for u, i, x, _ in rows]))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["user_id", "item_id", "rating", "smaller", "larger"])
+    found = [tuple(row.values()) for out in rec._tile_similarity(iter([batch])) for row in out.to_pylist()]
+    assert {(i, j): (round(score, 9), n) for i, j, score, n in found} == expected and len(found) == len(expected)

@@ -1,20 +1,33 @@
 """Item similarity over co-ratings, and matrix-factorization recommendations (ALS).
 
-Co-ratings come from a self-join of the ratings on user.  A user with very many ratings
-would put all of their pairs in one task, so such users' rows are dealt
-to ``b`` chunks and each chunk pair (i, j) becomes its own join key, spreading the
-user's pairs over ``b * b`` tasks without changing which pairs exist.  The pair sums are
-aggregated with a partial aggregate before the shuffle by item pair.
+Users have far more pairs of ratings than ratings, so similarities are summed up where pairs arise
+and only ratings are shuffled: items are cut into blocks of neighbouring ids, and every two blocks
+meet in a tile, a task that holds the ratings of both and returns finished item pairs.
+
+``co_ratings`` lists the pairs themselves.  There, a user with very many ratings would put all of
+their pairs in one task, so such users' rows are dealt to ``b`` chunks and each chunk pair (i, j)
+becomes its own join key, spreading the user's pairs over ``b * b`` tasks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import broadcast_if_small, top_k
-from tributary.session import use_checkpoint_dir
+from tributary.session import ship_package, use_checkpoint_dir
+
+# Co-ratings of one tile and ratings of one block of items, about.
+TILE_PAIRS = 50_000_000
+BLOCK_ROWS = 4_000_000
+# Co-ratings that a tile holds in memory at once.
+STEP_PAIRS = 2_000_000
 
 # A user with more rating rows than this is split into chunks of about this many rows for
 # the pair self-join, so one task handles at most about this many squared pairs.
@@ -51,16 +64,81 @@ def co_ratings(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
             .select("item1", "item2", "x", "y"))
 
 
-def item_cosine_similarity(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def _sums(keys: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct keys in order, and the sum of each array of values for every key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return [keys[first], *(np.add.reduceat(v[order], first) for v in values)]
+
+
+def _tile_similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similarities of the item pairs of one tile, from its ratings.
+
+    The ratings of the smaller items are taken item by item; each meets all ratings of its user for larger items.
+    """
+    held = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches if batch.num_rows]
+    if not held:
+        return
+    user, item, rating, smaller, larger = (np.concatenate(c) for c in zip(*held))
+    del held
+    items, item = np.unique(item, return_inverse=True)
+    a, b = np.flatnonzero(smaller), np.flatnonzero(larger)
+    if not len(a) or not len(b):
+        return
+    a, b = a[np.argsort(item[a])], b[np.argsort(user[b])]
+    users, starts, counts = np.unique(user[b], return_index=True, return_counts=True)
+    place = np.minimum(np.searchsorted(users, user[a]), len(users) - 1)
+    met = users[place] == user[a]
+    a, start, count = a[met], starts[place[met]], counts[place[met]]
+    item1, x, item2, y = item[a], rating[a], item[b], rating[b]
+    before = np.concatenate([[0], np.cumsum(count)])
+    low, open_sums = 0, None
+    while low < len(a):
+        high = max(low + 1, int(np.searchsorted(before, before[low] + STEP_PAIRS, "right")) - 1)
+        n = count[low:high]
+        other = np.arange(before[high] - before[low]) + np.repeat(start[low:high] - before[low:high] + before[low], n)
+        keys, xs, ys = np.repeat(item1[low:high] * len(items), n) + item2[other], np.repeat(x[low:high], n), y[other]
+        ordered = np.repeat(item1[low:high], n) < item2[other]
+        if not ordered.all():
+            keys, xs, ys = keys[ordered], xs[ordered], ys[ordered]
+        found = _sums(keys, [xs * ys, xs * xs, ys * ys, np.ones(len(keys), np.int64)])
+        if open_sums:
+            found = [np.concatenate(both) for both in zip(open_sums, found)]
+            found = _sums(found[0], found[1:])
+        # The last item may go on in the next step.
+        done = len(found[0]) if high == len(a) else int(np.searchsorted(found[0], item1[high] * len(items)))
+        open_sums = [v[done:] for v in found]
+        keys, sxy, sxx, syy, pairs = (v[:done] for v in found)
+        norms = np.sqrt(sxx.astype(float)) * np.sqrt(syy.astype(float))
+        score = np.divide(sxy, norms, out=np.zeros(len(keys)), where=norms != 0)
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (items[keys // len(items)], items[keys % len(items)], score, pairs)],
+                                         ["item1", "item2", "score", "pairs"])
+        low = high
+
+
+def item_cosine_similarity(ratings: DataFrame, tile_pairs: int = TILE_PAIRS) -> DataFrame:
     """Per item pair: cosine of the co-rating vectors and the number of co-ratings; 0 when
-    a norm is 0."""
-    pairs = co_ratings(ratings, hot_rows)
-    sums = pairs.groupBy("item1", "item2").agg(
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"), F.count(F.lit(1)).alias("pairs"))
-    denom = F.sqrt(F.col("sxx").cast("double")) * F.sqrt(F.col("syy").cast("double"))
-    score = F.when(denom == 0, F.lit(0.0)).otherwise(F.col("sxy").cast("double") / denom)
-    return sums.select("item1", "item2", score.alias("score"), "pairs")
+    a norm is 0.  ``tile_pairs`` is the number of co-ratings that one task sums up, about."""
+    spark = ratings.sparkSession
+    ship_package(spark)
+    r = ratings.dropna(subset=["user_id", "item_id"]).select(
+        F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"), F.coalesce(F.col("rating").cast("bigint"), F.lit(0)).alias("rating"))
+    n = F.col("count").cast("double")
+    rows, pairs = r.groupBy("user_id").count().agg(F.sum(n), F.sum(n * n / 2)).first()
+    tiles = max((pairs or 0) / tile_pairs, min((pairs or 0) / 100_000, spark.sparkContext.defaultParallelism * 4))
+    blocks = max(1, math.ceil(math.sqrt(2 * tiles)), math.ceil((rows or 0) / BLOCK_ROWS))
+    item = F.col("item_id").cast("double")
+    cuts = [k / blocks for k in range(1, blocks)]
+    bounds = sorted(set(r.select(item.alias("item")).approxQuantile("item", cuts, 0.1 / blocks))) if cuts else []
+    block, other = F.col("block"), F.col("other")
+    high = F.greatest(block, other)
+    tile = F.shiftright(high * (high + 1), 1) + F.least(block, other)
+    dealt = (r.withColumn("block", sum(((item > bound).cast("int") for bound in bounds), F.lit(0)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(len(bounds)))))
+             .select("user_id", "item_id", "rating", (block <= other).alias("smaller"), (block >= other).alias("larger"), tile.alias("tile"))
+             .repartitionById((len(bounds) + 1) * (len(bounds) + 2) // 2, F.col("tile")).drop("tile"))
+    return dealt.mapInArrow(_tile_similarity, "item1 long, item2 long, score double, pairs long")
 
 
 def item_similarity_for(ratings: DataFrame, item: int) -> DataFrame:
