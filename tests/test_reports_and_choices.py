@@ -119,6 +119,22 @@ def test_recommendations_are_ranked_with_titles(spark, sf):
     assert [r.prediction for r in mine] == sorted((r.prediction for r in mine), reverse=True)
 
 
+def test_factorization_takes_ids_of_any_size(spark, tmp_path):
+    draw = random.Random(4)
+    far = 10 ** 12
+    rows = [(far + u, i - far, draw.randrange(1, 6), t) for u in range(25) for t, i in enumerate(draw.sample(range(40), 30))]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating int, ts long")
+    model = rec.als_train(ratings)
+    assert rec.rmse(model, ratings).first().scored_rows == len(rows)
+    everyone = rec.als_recommend_all(model, 5).collect()
+    assert len(everyone) == 125 and {r.user_id for r in everyone} == {r[0] for r in rows} and {r.item_id for r in everyone} <= {r[1] for r in rows}
+    mine = rec.als_recommend(model, spark.createDataFrame([(far,), (3,)], "user_id long"), 5).collect()
+    assert sorted(mine) == sorted(r for r in everyone if r.user_id == far)
+    path = str(tmp_path / "model")
+    assert sum(r.chosen for r in recommend.choose_regularization(ratings, path, choices=(0.01, 0.3)).collect()) == 1
+    assert spark.read.parquet(f"{path}/user_ids").count() == ALSModel.load(path).userFactors.count() == 25
+
+
 @pytest.mark.parametrize("hot_rows", [7, 10_000])
 def test_pairs_of_a_hot_user_are_exact(spark, hot_rows):
     """One user has most rows, repeated ones among them; chunks of any size give the same pairs."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.relational import broadcast_if_small, top_k
+from tributary.operators.relational import broadcast_if_small, global_rank, top_k
 from tributary.session import ship_package, use_checkpoint_dir
 
 # Co-ratings of one tile and ratings of one block of items, about.
@@ -214,38 +215,81 @@ def user_history(ratings: DataFrame, titles: DataFrame, user: int) -> DataFrame:
 # ------------------------------------------------------------------------------------ ALS
 
 
+@dataclass
+class RatingsModel:
+    """A factorization, and the numbers that stand in it for ids too large for an int.
+
+    ``users`` and ``items`` have the columns ``id`` and ``number``; None where ids stand for themselves.
+    """
+
+    factors: ALSModel
+    users: DataFrame | None = None
+    items: DataFrame | None = None
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Rows with user_id and item_id, where present, as in the factorization; rows with other ids are left out."""
+        for column, ids in (("user_id", self.users), ("item_id", self.items)):
+            if column in rows.columns:
+                rows = _as_numbers(rows, column, ids)
+        return rows
+
+    def save(self, path: str) -> None:
+        """Save the factorization at ``path``, with the ids of its numbers in ``user_ids`` and ``item_ids`` there."""
+        self.factors.write().overwrite().save(path)
+        for name, ids in (("user_ids", self.users), ("item_ids", self.items)):
+            if ids is not None:
+                ids.write.parquet(f"{path}/{name}")
+
+
+def _as_numbers(rows: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+    if ids is None:
+        return rows.withColumn(column, F.col(column).try_cast("int")).dropna(subset=[column])
+    return rows.withColumnRenamed(column, "id").join(ids, "id").drop("id").withColumnRenamed("number", column)
+
+
+def _numbers(ratings: DataFrame, column: str) -> DataFrame:
+    ids = global_rank(ratings.select(F.col(column).alias("id")).dropna().distinct(), ["id"], "number")
+    return ids.select("id", F.col("number").cast("int").alias("number"))
+
+
 def als_train(ratings: DataFrame, rank: int = 10, iterations: int = 6, reg: float = 0.01,
-              seed: int = 42) -> ALSModel:
-    """Explicit-feedback ALS on (user_id, item_id, rating); ids must fit in an int."""
+              seed: int = 42) -> RatingsModel:
+    """Explicit-feedback ALS on (user_id, item_id, rating).  ALS takes ids that fit in an int; where a
+    column has larger ones, its ids are numbered."""
     use_checkpoint_dir(ratings.sparkSession)
-    data = ratings.select(F.col("user_id").cast("int").alias("user_id"), F.col("item_id").cast("int").alias("item_id"),
-                          F.col("rating").cast("float").alias("rating"))
+    columns = ("user_id", "item_id")
+    most = ratings.agg(*(F.max(F.greatest(F.col(c), -1 - F.col(c))) for c in columns)).first()
+    users, items = (_numbers(ratings, c) if n is not None and n >= 2 ** 31 else None for c, n in zip(columns, most))
+    data = ratings.select(*columns, F.col("rating").cast("float").alias("rating"))
+    for column, ids in zip(columns, (users, items)):
+        data = data.withColumn(column, F.col(column).cast("int")) if ids is None else _as_numbers(data, column, ids)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="user_id", itemCol="item_id",
               ratingCol="rating", implicitPrefs=False, coldStartStrategy="drop", checkpointInterval=2)
-    return als.fit(data)
+    return RatingsModel(als.fit(data), users, items)
 
 
-def _explode_recs(recs: DataFrame) -> DataFrame:
-    return recs.select(F.col("user_id").cast("bigint").alias("user_id"),
-                       F.posexplode("recommendations").alias("pos", "rec")).select(
+def _explode_recs(recs: DataFrame, model: RatingsModel) -> DataFrame:
+    out = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
         "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item_id").cast("bigint").alias("item_id"), F.col("rec.rating").cast("double").alias("prediction"))
+        F.col("rec.item_id").alias("item_id"), F.col("rec.rating").cast("double").alias("prediction"))
+    for column, ids in (("user_id", model.users), ("item_id", model.items)):
+        if ids is not None:
+            out = out.withColumnRenamed(column, "number").join(ids, "number").withColumnRenamed("id", column)
+    return out.select(F.col("user_id").cast("bigint").alias("user_id"), "rank", F.col("item_id").cast("bigint").alias("item_id"), "prediction")
 
 
-def als_recommend(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
+def als_recommend(model: RatingsModel, users: DataFrame, k: int = 10) -> DataFrame:
     """Top-k predicted items per user in ``users(user_id)``; rated items are not removed."""
-    subset = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    return _explode_recs(model.recommendForUserSubset(subset, k))
+    subset = model.numbered(users.select("user_id")).distinct()
+    return _explode_recs(model.factors.recommendForUserSubset(subset, k), model)
 
 
-def als_recommend_all(model: ALSModel, k: int = 10) -> DataFrame:
-    return _explode_recs(model.recommendForAllUsers(k))
+def als_recommend_all(model: RatingsModel, k: int = 10) -> DataFrame:
+    return _explode_recs(model.factors.recommendForAllUsers(k), model)
 
 
-def rmse(model: ALSModel, rows: DataFrame) -> DataFrame:
+def rmse(model: RatingsModel, rows: DataFrame) -> DataFrame:
     """Scored rows, RMSE of the model and of the mean rating of the training rows."""
-    pred = model.transform(rows.select(F.col("user_id").cast("int").alias("user_id"),
-                                       F.col("item_id").cast("int").alias("item_id"),
-                                       F.col("rating").cast("double").alias("rating")))
+    pred = model.factors.transform(model.numbered(rows.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))))
     return pred.agg(F.count(F.lit(1)).alias("scored_rows"),
                     F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"))

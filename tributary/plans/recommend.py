@@ -177,7 +177,7 @@ def choose_regularization(ratings: DataFrame, model_path: str, choices: tuple[fl
             found[reg].append(rec.rmse(rec.als_train(base, ALS_RANK, ALS_ITERATIONS, reg, ALS_SEED), known).first())
     means = {reg: (a["rmse"] + b["rmse"]) / 2 for reg, (a, b) in found.items() if a["scored_rows"] and b["scored_rows"]}
     best = min(means or choices, key=lambda reg: (means.get(reg, 0.0), reg))
-    rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, best, ALS_SEED).write().overwrite().save(model_path)
+    rec.als_train(ratings, ALS_RANK, ALS_ITERATIONS, best, ALS_SEED).save(model_path)
     rows = [(reg, a["scored_rows"], b["scored_rows"], a["rmse"], b["rmse"], means.get(reg), reg == best) for reg, (a, b) in found.items()]
     return spark.createDataFrame(rows, "regularization double, scored_a long, scored_b long, rmse_a double, rmse_b double, mean_rmse double, chosen boolean")
 
