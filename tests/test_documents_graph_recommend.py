@@ -251,3 +251,25 @@ def test_similarities_shuffle_ratings_and_not_their_pairs(spark, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["user_id", "item_id", "rating", "smaller", "larger"])
     found = [tuple(row.values()) for out in rec._tile_similarity(iter([batch])) for row in out.to_pylist()]
     assert {(i, j): (round(score, 9), n) for i, j, score, n in found} == expected and len(found) == len(expected)
+
+
+def test_similarities_above_limits_from_compressed_ratings(spark, monkeypatch):
+    """Limits leave out just the pairs at or below them, and a rating that goes to a tile takes less than a plain number."""
+    draw = random.Random(6)
+    rows = [(10 ** 12 + u, 10 ** 12 + int(draw.random() ** 2 * 40), draw.randrange(1, 6), t) for u in range(60) for t in range(40)]
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating int, ts long")
+    every = rec.item_cosine_similarity(r, 10_000).collect()
+    expected = {tuple(x) for x in every if x.score > 0.85 and x.pairs > 50}
+    assert 0 < len(expected) < len(every)
+    assert {tuple(x) for x in rec.item_cosine_similarity(r, 10_000, min_score=0.85, min_pairs=50).collect()} == expected
+    # Steps that hold few items, and steps that cut the ratings of one item apart.
+    columns = list(zip(*[(u, i, x, True, True) for u, i, x, _ in rows]))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["user_id", "item_id", "rating", "smaller", "larger"])
+    for step in (5_000, 100):
+        monkeypatch.setattr(rec, "STEP_PAIRS", step)
+        found = [tuple(row.values()) for out in rec._tile_similarity(iter([batch]), 0.85, 50) for row in out.to_pylist()]
+        assert len(found) == len(expected) and set(found) == expected
+    many = pa.RecordBatch.from_pydict({"user_id": [10 ** 12 + n // 50 for n in range(50_000)], "item_id": [10 ** 12 + draw.randrange(5000) for _ in range(50_000)],
+                                       "rating": [draw.randrange(1, 6) for _ in range(50_000)], "block": [n % 2 for n in range(50_000)]})
+    pieces = [piece for out in rec._pieces(iter([many])) for piece in out["ratings"].to_pylist()]
+    assert len(pieces) == 2 and sum(map(len, pieces)) < 8 * many.num_rows

@@ -2,7 +2,8 @@
 
 Users have far more pairs of ratings than ratings, so similarities are summed up where pairs arise
 and only ratings are shuffled: items are cut into blocks of neighbouring ids, and every two blocks
-meet in a tile, a task that holds the ratings of both and returns finished item pairs.
+meet in a tile, a task that holds the ratings of both and returns finished item pairs.  As each block
+goes to many tiles, its ratings travel in compressed pieces.
 
 ``co_ratings`` lists the pairs themselves.  There, a user with very many ratings would put all of
 their pairs in one task, so such users' rows are dealt to ``b`` chunks and each chunk pair (i, j)
@@ -21,14 +22,17 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.relational import broadcast_if_small, global_rank, top_k
+from tributary.operators.relational import broadcast_if_small, global_rank, ranked_within, top_k
 from tributary.session import ship_package, use_checkpoint_dir
 
 # Co-ratings of one tile and ratings of one block of items, about.
-TILE_PAIRS = 50_000_000
+TILE_PAIRS = 200_000_000
 BLOCK_ROWS = 4_000_000
-# Co-ratings that a tile holds in memory at once.
+# Ratings that are cut into pieces at once.
+PIECE_ROWS = 1_000_000
+# Co-ratings that a tile holds in memory at once, and bins in which they are counted first.
 STEP_PAIRS = 2_000_000
+BINS = 2 ** 20
 
 # A user with more rating rows than this is split into chunks of about this many rows for
 # the pair self-join, so one task handles at most about this many squared pairs.
@@ -73,8 +77,40 @@ def _sums(keys: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
     return [keys[first], *(np.add.reduceat(v[order], first) for v in values)]
 
 
-def _tile_similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similarities of the item pairs of one tile, from its ratings.
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ratings with their block as ``(block, ratings)``: compressed pieces, each with ratings of one block."""
+    def cut(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("block", "user_id", "item_id")])
+        blocks, starts = np.unique(rows["block"].to_numpy(), return_index=True)
+        rows, pieces = rows.drop_columns("block"), []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            piece = pa.BufferOutputStream()
+            with pa.ipc.new_stream(piece, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(rows.slice(start, end - start).combine_chunks())
+            pieces.append(piece.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(pieces, pa.binary())], ["block", "ratings"])
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= PIECE_ROWS:
+            yield cut(held)
+            held = []
+    if held:
+        yield cut(held)
+
+
+def _ratings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ratings in pieces, each with the ``smaller`` and ``larger`` of its piece."""
+    for batch in batches:
+        for piece, *sides in zip(*(batch[c].to_pylist() for c in ("ratings", "smaller", "larger"))):
+            for rows in pa.ipc.open_stream(piece):
+                marks = [pa.array(np.full(rows.num_rows, side)) for side in sides]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *marks], [*rows.schema.names, "smaller", "larger"])
+
+
+def _tile_similarity(batches: Iterator[pa.RecordBatch], min_score: float = -math.inf, min_pairs: int = 0) -> Iterator[pa.RecordBatch]:
+    """Similarities of the item pairs of one tile above both limits, from its ratings.
 
     The ratings of the smaller items are taken item by item; each meets all ratings of its user for larger items.
     """
@@ -97,12 +133,22 @@ def _tile_similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     low, open_sums = 0, None
     while low < len(a):
         high = max(low + 1, int(np.searchsorted(before, before[low] + STEP_PAIRS, "right")) - 1)
+        if high < len(a) and item1[high] != item1[low]:
+            # A step ends between two items, unless one item alone is too large for it.
+            high = int(np.searchsorted(item1, item1[high]))
         n = count[low:high]
+        mine = np.repeat(np.arange(low, high), n)
         other = np.arange(before[high] - before[low]) + np.repeat(start[low:high] - before[low:high] + before[low], n)
-        keys, xs, ys = np.repeat(item1[low:high] * len(items), n) + item2[other], np.repeat(x[low:high], n), y[other]
-        ordered = np.repeat(item1[low:high], n) < item2[other]
-        if not ordered.all():
-            keys, xs, ys = keys[ordered], xs[ordered], ys[ordered]
+        first, second = item1[mine], item2[other]
+        keys = first * len(items) + second
+        kept = first < second
+        if min_pairs and (low == 0 or item1[low - 1] != item1[low]) and (high == len(a) or item1[high - 1] != item1[high]):
+            # All co-ratings of a pair lie in one bin, so those in bins with too few belong to no pair above the limit.
+            bins = keys & (BINS - 1)
+            kept &= (np.bincount(bins, minlength=BINS) > min_pairs)[bins]
+        if not kept.all():
+            keys, mine, other = keys[kept], mine[kept], other[kept]
+        xs, ys = x[mine], y[other]
         found = _sums(keys, [xs * ys, xs * xs, ys * ys, np.ones(len(keys), np.int64)])
         if open_sums:
             found = [np.concatenate(both) for both in zip(open_sums, found)]
@@ -113,14 +159,17 @@ def _tile_similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         keys, sxy, sxx, syy, pairs = (v[:done] for v in found)
         norms = np.sqrt(sxx.astype(float)) * np.sqrt(syy.astype(float))
         score = np.divide(sxy, norms, out=np.zeros(len(keys)), where=norms != 0)
+        above = (score > min_score) & (pairs > min_pairs)
+        keys, score, pairs = keys[above], score[above], pairs[above]
         yield pa.RecordBatch.from_arrays([pa.array(v) for v in (items[keys // len(items)], items[keys % len(items)], score, pairs)],
                                          ["item1", "item2", "score", "pairs"])
         low = high
 
 
-def item_cosine_similarity(ratings: DataFrame, tile_pairs: int = TILE_PAIRS) -> DataFrame:
+def item_cosine_similarity(ratings: DataFrame, tile_pairs: int = TILE_PAIRS, min_score: float = -math.inf, min_pairs: int = 0) -> DataFrame:
     """Per item pair: cosine of the co-rating vectors and the number of co-ratings; 0 when
-    a norm is 0.  ``tile_pairs`` is the number of co-ratings that one task sums up, about."""
+    a norm is 0.  Only pairs strictly above both limits are returned, by default all.
+    ``tile_pairs`` is the number of co-ratings that one task sums up, about."""
     spark = ratings.sparkSession
     ship_package(spark)
     r = ratings.dropna(subset=["user_id", "item_id"]).select(
@@ -135,11 +184,13 @@ def item_cosine_similarity(ratings: DataFrame, tile_pairs: int = TILE_PAIRS) ->
     block, other = F.col("block"), F.col("other")
     high = F.greatest(block, other)
     tile = F.shiftright(high * (high + 1), 1) + F.least(block, other)
-    dealt = (r.withColumn("block", sum(((item > bound).cast("int") for bound in bounds), F.lit(0)))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(len(bounds)))))
-             .select("user_id", "item_id", "rating", (block <= other).alias("smaller"), (block >= other).alias("larger"), tile.alias("tile"))
+    pieces = (r.withColumn("block", sum(((item > bound).cast("int") for bound in bounds), F.lit(0)))
+              .mapInArrow(_pieces, "block int, ratings binary"))
+    dealt = (pieces.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(len(bounds)))))
+             .select("ratings", (block <= other).alias("smaller"), (block >= other).alias("larger"), tile.alias("tile"))
              .repartitionById((len(bounds) + 1) * (len(bounds) + 2) // 2, F.col("tile")).drop("tile"))
-    return dealt.mapInArrow(_tile_similarity, "item1 long, item2 long, score double, pairs long")
+    return dealt.mapInArrow(lambda batches: _tile_similarity(_ratings_of(batches), min_score, min_pairs),
+                            "item1 long, item2 long, score double, pairs long")
 
 
 def item_similarity_for(ratings: DataFrame, item: int) -> DataFrame:
@@ -173,8 +224,6 @@ def similar_items(sims: DataFrame, titles: DataFrame | None, min_score: float =
 
 def similar_items_all(sims: DataFrame, min_score: float = 0.97, min_pairs: int = 50, k: int = 10) -> DataFrame:
     """For every item, its k most similar items above the limits."""
-    from tributary.operators.relational import ranked_within
-
     kept = sims.where((F.col("score") > min_score) & (F.col("pairs") > min_pairs))
     return ranked_within(both_ways(kept), ["item_id"], [F.col("score").desc(), F.col("pairs").desc(),
                                              F.col("similar_item").asc()], k).select(
@@ -196,8 +245,6 @@ def recommend_unrated(ratings: DataFrame, sims: DataFrame, min_score: float = 0.
     count.  A prediction is the mean of the user's latest ratings of similar items, weighted by similarity.
     Returns user_id, rank, item_id, prediction and based_on, the number of those ratings.
     """
-    from tributary.operators.relational import ranked_within
-
     latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating"))["rating"].alias("rating"))
     near = sims.where((F.col("score") > min_score) & (F.col("pairs") > min_pairs))
     found = latest.join(both_ways(near), "item_id").groupBy("user_id", F.col("similar_item").alias("item_id")).agg(

@@ -64,9 +64,9 @@ def _ratings(spark, data_dir):
     return read_table(spark, data_dir, "ratings")
 
 
-def pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The similarity of every co-rated item pair."""
-    return rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"))
+def pair_table(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
+    """The similarity of every co-rated item pair, or of those above ``min_score`` and ``min_pairs``."""
+    return rec.item_cosine_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating", "ts"), **limits)
 
 
 def item_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_titles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's ten most similar items above the limits."""
-    return rec.similar_items_all(pair_table(spark, data_dir), MIN_SCORE, MIN_PAIRS, TOP_K)
+    return rec.similar_items_all(pair_table(spark, data_dir, min_score=MIN_SCORE, min_pairs=MIN_PAIRS), MIN_SCORE, MIN_PAIRS, TOP_K)
 
 
 USER_RATING_HISTORY_SQL = """
@@ -202,6 +202,7 @@ SELECT user_id, rank, item_id, title, prediction, based_on FROM ranked LEFT JOIN
 def recommend_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten titles for every user that they have not rated, from their ratings of similar titles."""
     ratings = _ratings(spark, data_dir)
-    found = rec.recommend_unrated(ratings, pair_table(spark, data_dir), MIN_SCORE, MIN_PAIRS, TOP_K)
+    near = pair_table(spark, data_dir, min_score=MIN_SCORE, min_pairs=MIN_PAIRS)
+    found = rec.recommend_unrated(ratings, near, MIN_SCORE, MIN_PAIRS, TOP_K)
     named = found.join(read_table(spark, data_dir, "titles").select("item_id", "title"), "item_id", "left")
     return named.select("user_id", "rank", "item_id", "title", "prediction", "based_on")
