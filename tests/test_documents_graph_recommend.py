@@ -273,3 +273,28 @@ def test_similarities_above_limits_from_compressed_ratings(spark, monkeypatch):
                                        "rating": [draw.randrange(1, 6) for _ in range(50_000)], "block": [n % 2 for n in range(50_000)]})
     pieces = [piece for out in rec._pieces(iter([many])) for piece in out["ratings"].to_pylist()]
     assert len(pieces) == 2 and sum(map(len, pieces)) < 8 * many.num_rows
+
+
+@pytest.mark.parametrize("first_id", [0, 10 ** 12])
+def test_every_user_gets_the_items_with_the_best_predictions(spark, monkeypatch, first_id):
+    """Blocks of any size give each user the best of all items, under the ids of the ratings."""
+    for name, value in (("BLOCK_USERS", 9), ("BLOCK_ITEMS", 11), ("STEP_SCORES", 30)):
+        monkeypatch.setattr(rec, name, value)
+    draw = random.Random(7)
+    rows = [(first_id + u, first_id + 100 + i, draw.randrange(1, 6), 0) for u in range(25) for i in draw.sample(range(30), 12)]
+    model = rec.als_train(spark.createDataFrame(rows, "user_id long, item_id long, rating int, ts long"), rank=3, iterations=3)
+    pairs = spark.createDataFrame([(u, i) for u in {r[0] for r in rows} for i in {r[1] for r in rows}], "user_id long, item_id long")
+    numbers = {c: {x.id: x.number for x in ids.collect()} if ids else None for c, ids in (("user_id", model.users), ("item_id", model.items))}
+    factors = {c: {x.id: x.features for x in f.collect()} for c, f in (("user_id", model.factors.userFactors), ("item_id", model.factors.itemFactors))}
+
+    def of(column, known):
+        return factors[column][numbers[column][known] if numbers[column] else known]
+
+    expected = {}
+    for u, i in pairs.collect():
+        expected.setdefault(u, []).append((-sum(a * b for a, b in zip(of("user_id", u), of("item_id", i))), i))
+    for recs in (rec.als_recommend_all(model, 5), rec.als_recommend(model, pairs.select("user_id"), 5)):
+        found = {}
+        for x in recs.orderBy("user_id", "rank").collect():
+            found.setdefault(x.user_id, []).append((round(x.prediction, 4), x.item_id))
+        assert found == {u: [(round(-p, 4), i) for p, i in sorted(best)[:5]] for u, best in expected.items()}

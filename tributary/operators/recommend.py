@@ -34,6 +34,11 @@ PIECE_ROWS = 1_000_000
 STEP_PAIRS = 2_000_000
 BINS = 2 ** 20
 
+# Users and items of one tile of predictions, and predictions that it holds in memory at once.
+BLOCK_USERS = 10_000
+BLOCK_ITEMS = 50_000
+STEP_SCORES = 10_000_000
+
 # A user with more rating rows than this is split into chunks of about this many rows for
 # the pair self-join, so one task handles at most about this many squared pairs.
 HOT_USER_ROWS = 5_000
@@ -315,24 +320,73 @@ def als_train(ratings: DataFrame, rank: int = 10, iterations: int = 6, reg: floa
     return RatingsModel(als.fit(data), users, items)
 
 
-def _explode_recs(recs: DataFrame, model: RatingsModel) -> DataFrame:
-    out = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item_id").alias("item_id"), F.col("rec.rating").cast("double").alias("prediction"))
+def _with_ids(out: DataFrame, model: RatingsModel) -> DataFrame:
+    """Recommendations with the ids of the ratings instead of the numbers in the factorization."""
     for column, ids in (("user_id", model.users), ("item_id", model.items)):
         if ids is not None:
-            out = out.withColumnRenamed(column, "number").join(ids, "number").withColumnRenamed("id", column)
-    return out.select(F.col("user_id").cast("bigint").alias("user_id"), "rank", F.col("item_id").cast("bigint").alias("item_id"), "prediction")
+            out = out.withColumnRenamed(column, "number").join(ids, "number").drop("number").withColumnRenamed("id", column)
+    return out.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("rank").cast("int").alias("rank"), F.col("item_id").cast("bigint").alias("item_id"), "prediction")
 
 
 def als_recommend(model: RatingsModel, users: DataFrame, k: int = 10) -> DataFrame:
     """Top-k predicted items per user in ``users(user_id)``; rated items are not removed."""
-    subset = model.numbered(users.select("user_id")).distinct()
-    return _explode_recs(model.factors.recommendForUserSubset(subset, k), model)
+    subset = model.numbered(users.select("user_id")).select(F.col("user_id").alias("id"))
+    return _best_items(model, model.factors.userFactors.join(subset, "id", "left_semi"), k)
+
+
+def _best_of_tile(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best items of one tile for each of its users, from the factors of both."""
+    held = [[batch["id"].to_numpy(), batch["is_user"].to_numpy(zero_copy_only=False), batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)]
+            for batch in batches if batch.num_rows]
+    if not held:
+        return
+    ids, is_user, factors = (np.concatenate(c) for c in zip(*held))
+    users, wanted, items, offered = ids[is_user], factors[is_user], ids[~is_user], factors[~is_user].T.copy()
+    if not len(users) or not len(items):
+        return
+    k, step = min(k, len(items)), max(1, STEP_SCORES // len(items))
+    # The best of each group of items: the k-th of these is no better than the k-th of all items, and found sooner.
+    size = max(1, len(items) // (50 * k))
+    groups = len(items) // size
+    for low in range(0, len(users), step):
+        scores = wanted[low:low + step] @ offered
+        tops = scores[:, :groups * size].reshape(-1, size, groups).max(axis=1)
+        least = np.partition(tops, -k, axis=1)[:, -k]
+        user, item = np.nonzero(scores >= least[:, None])
+        # Summed up anew, so that a prediction doesn't depend on the others in its tile.
+        score = (wanted[low + user] * offered.T[item]).sum(axis=1)
+        # Items that tie with the last one are cut by their ids.
+        order = np.lexsort((items[item], -score, user))
+        user, item, score = user[order], item[order], score[order]
+        best = np.arange(len(user)) - np.searchsorted(user, user) < k
+        yield pa.RecordBatch.from_arrays([pa.array(users[low:low + step][user[best]]), pa.array(items[item[best]]), pa.array(score[best])],
+                                         ["user_id", "item_id", "rating"])
 
 
 def als_recommend_all(model: RatingsModel, k: int = 10) -> DataFrame:
-    return _explode_recs(model.factors.recommendForAllUsers(k), model)
+    """Top-k predicted items for every user; rated items are not removed."""
+    return _best_items(model, model.factors.userFactors, k)
+
+
+def _best_items(model: RatingsModel, users: DataFrame, k: int) -> DataFrame:
+    """Top-k predicted items for users given by their factors.
+
+    Users and items are cut into blocks, and each task scores the items of one block for the users of another.
+    """
+    items = model.factors.itemFactors
+    ship_package(users.sparkSession)
+    m, n = (max(1, math.ceil(factors.count() / rows)) for factors, rows in ((users, BLOCK_USERS), (items, BLOCK_ITEMS)))
+
+    def dealt(factors: DataFrame, own: int, others: int, is_user: bool) -> DataFrame:
+        mine, other = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        placed = factors.select("id", "features", F.lit(is_user).alias("is_user"), mine.alias("mine"), other.alias("other"))
+        tile = F.col("mine") * n + F.col("other") if is_user else F.col("other") * n + F.col("mine")
+        return placed.select("id", "features", "is_user", tile.alias("tile"))
+
+    tiles = dealt(users, m, n, True).union(dealt(items, n, m, False)).repartitionById(m * n, F.col("tile")).drop("tile")
+    best = tiles.mapInArrow(lambda batches: _best_of_tile(batches, k), "user_id int, item_id int, rating float")
+    ranked = ranked_within(best, ["user_id"], [F.desc("rating"), "item_id"], k)
+    return _with_ids(ranked.select("user_id", "rank", "item_id", F.col("rating").cast("double").alias("prediction")), model)
 
 
 def rmse(model: RatingsModel, rows: DataFrame) -> DataFrame:
