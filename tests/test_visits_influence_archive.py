@@ -79,3 +79,41 @@ def test_predictions_are_weighted_means_of_latest_ratings(spark):
                                  "item1 long, item2 long, score double, pairs long")
     found = {(r.user_id, r.item_id): (r["rank"], r.prediction, r.based_on) for r in rec.recommend_unrated(ratings, sims).collect()}
     assert found == {(1, 12): (1, round((0.98 * 4 + 0.99 * 2) / 1.97, 6), 2), (3, 10): (1, 3.0, 1), (3, 11): (2, 3.0, 1)}
+
+
+def shuffled_rows(plan) -> list[int]:
+    """Rows written by each exchange of a plan that has run."""
+    name = plan.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return shuffled_rows(plan.executedPlan())
+    if "QueryStage" in name:
+        return shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return own + [n for i in range(plan.children().size()) for n in shuffled_rows(plan.children().apply(i))]
+
+
+def test_unrated_items_are_found_without_shuffling_every_candidate(spark, monkeypatch):
+    """Ratings made up for this test, of items that are all similar to each other: tiles of any size give the rows of the plain definition."""
+    draw = random.Random(8)
+    first = 10 ** 12
+    rows = [(first + u, first + i, draw.randrange(1, 6), draw.randrange(3)) for u in range(300) for i in draw.choices(range(60), k=10)]
+    sims = {(first + i, first + j): draw.choice((0.98, 0.99, 1.0)) for i in range(60) for j in range(i + 1, 60)}
+    own = {}
+    for u, i, rating, ts in rows:
+        mine = own.setdefault(u, {})
+        mine[i] = max(mine.get(i, (ts, rating)), (ts, rating))
+    expected = {}
+    for u, mine in own.items():
+        found = []
+        for i in {first + i for i in range(60)} - set(mine):
+            weights = {j: sims[min(i, j), max(i, j)] for j in mine}
+            found.append((-round(sum(w * mine[j][1] for j, w in weights.items()) / sum(weights.values()), 6), -len(mine), i))
+        expected |= {(u, rank): (i, -p, -n) for rank, (p, n, i) in enumerate(sorted(found)[:10], 1)}
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating int, ts long")
+    pairs = spark.createDataFrame([(i, j, s, 60) for (i, j), s in sims.items()], "item1 long, item2 long, score double, pairs long")
+    out = rec.recommend_unrated(r, pairs)
+    assert {(x.user_id, x["rank"]): (x.item_id, x.prediction, x.based_on) for x in out.collect()} == expected
+    assert 0 < max(shuffled_rows(out._jdf.queryExecution().executedPlan())) <= len(rows) + 2 * len(sims)
+    for name, value in (("TILE_TERMS", 50_000), ("BLOCK_SIMILAR", 1_000), ("STEP_TERMS", 100)):
+        monkeypatch.setattr(rec, name, value)
+    assert {(x.user_id, x["rank"]): (x.item_id, x.prediction, x.based_on) for x in rec.recommend_unrated(r, pairs).collect()} == expected

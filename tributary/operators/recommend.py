@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.relational import broadcast_if_small, global_rank, ranked_within, top_k
-from tributary.session import ship_package, use_checkpoint_dir
+from tributary.session import ship_package, stored, use_checkpoint_dir
 
 # Co-ratings of one tile and ratings of one block of items, about.
 TILE_PAIRS = 200_000_000
@@ -39,6 +39,12 @@ BLOCK_USERS = 10_000
 BLOCK_ITEMS = 50_000
 STEP_SCORES = 10_000_000
 
+# Terms of the predictions from similar items that one tile sums up, pairs of similar items in it, about,
+# and terms or predictions that it holds in memory at once.
+TILE_TERMS = 200_000_000
+BLOCK_SIMILAR = 2_000_000
+STEP_TERMS = 2_000_000
+
 # A user with more rating rows than this is split into chunks of about this many rows for
 # the pair self-join, so one task handles at most about this many squared pairs.
 HOT_USER_ROWS = 5_000
@@ -249,13 +255,85 @@ def recommend_unrated(ratings: DataFrame, sims: DataFrame, min_score: float = 0.
     ``sims`` has item pairs as ``item_cosine_similarity`` gives them; those strictly above both limits
     count.  A prediction is the mean of the user's latest ratings of similar items, weighted by similarity.
     Returns user_id, rank, item_id, prediction and based_on, the number of those ratings.
+
+    Ratings meet far more similar items than there are ratings, so predictions are summed up and ranked in tiles
+    of some users and some items, and only ratings and pairs of items are shuffled.
+    """
+    ship_package(ratings.sparkSession)
+    near = stored(both_ways(sims.where((F.col("score") > min_score) & (F.col("pairs") > min_pairs))), "similar_items")
+    terms = broadcast_if_small(near.groupBy("item_id").agg(F.count("*").alias("terms")))
+    known = ratings.dropna(subset=["user_id"]).join(terms, "item_id")
+    m = max(1, math.ceil((known.agg(F.sum("terms")).first()[0] or 0) / TILE_TERMS))
+    n = max(1, math.ceil(near.count() / BLOCK_SIMILAR))
+    latest = known.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating"))["rating"].cast("double").alias("value"))
+    tiles = _tiles(latest.select(F.col("user_id").cast("bigint").alias("id"), F.col("item_id").cast("bigint"), "value"),
+                   near.select(F.col("similar_item").cast("bigint").alias("id"), F.col("item_id").cast("bigint"), F.col("score").alias("value")), m, n)
+    best = tiles.mapInArrow(lambda batches: _unrated_of_tile(batches, k), "user_id long, item_id long, prediction double, based_on long")
+    return ranked_within(best, ["user_id"], [F.desc("prediction"), F.desc("based_on"), "item_id"], k)
+
+
+def _tiles(users: DataFrame, items: DataFrame, m: int, n: int) -> DataFrame:
+    """Rows of users and of items, cut by ``id`` into ``m`` and ``n`` blocks: every two blocks meet in a partition of their own.
+
+    Both have the same columns; ``is_user`` tells them apart.
     """
-    latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating"))["rating"].alias("rating"))
-    near = sims.where((F.col("score") > min_score) & (F.col("pairs") > min_pairs))
-    found = latest.join(both_ways(near), "item_id").groupBy("user_id", F.col("similar_item").alias("item_id")).agg(
-        F.round(F.sum(F.col("score") * F.col("rating")) / F.sum("score"), 6).alias("prediction"), F.count("*").alias("based_on"))
-    fresh = found.join(latest.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return ranked_within(fresh, ["user_id"], [F.desc("prediction"), F.desc("based_on"), "item_id"], k)
+    def dealt(rows: DataFrame, own: int, others: int, is_user: bool) -> DataFrame:
+        mine, other = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        placed = rows.select("*", F.lit(is_user).alias("is_user"), mine.alias("mine"), other.alias("other"))
+        tile = F.col("mine") * n + F.col("other") if is_user else F.col("other") * n + F.col("mine")
+        return placed.withColumn("tile", tile).drop("mine", "other")
+
+    return dealt(users, m, n, True).union(dealt(items, n, m, False)).repartitionById(m * n, F.col("tile")).drop("tile")
+
+
+def _unrated_of_tile(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best unrated items of one tile for each of its users, from their ratings and the items similar to those."""
+    held = [[batch[c].to_numpy(zero_copy_only=False) for c in ("id", "item_id", "value", "is_user")] for batch in batches if batch.num_rows]
+    if not held:
+        return
+    ids, item, value, is_user = (np.concatenate(c) for c in zip(*held))
+    del held
+    users, user = np.unique(ids[is_user], return_inverse=True)
+    items, similar = np.unique(ids[~is_user], return_inverse=True)
+    if not len(users) or not len(items):
+        return
+    order = np.argsort(user, kind="stable")
+    user, rated, rating = user[order], item[is_user][order], value[is_user][order]
+    order = np.argsort(item[~is_user], kind="stable")
+    similar, score = similar[order], value[~is_user][order]
+    # Each rating counts for the items similar to its own: a run of ``count`` pairs from ``start`` on.
+    pairs_of = item[~is_user][order]
+    start = np.searchsorted(pairs_of, rated)
+    count = np.searchsorted(pairs_of, rated, "right") - start
+    own = np.minimum(np.searchsorted(items, rated), len(items) - 1)
+    offered = items[own] == rated
+    first = np.searchsorted(user, np.arange(len(users) + 1))
+    before = np.concatenate([[0], np.cumsum(count)])
+    low = 0
+    while low < len(users):
+        high = int(np.searchsorted(before[first], before[first[low]] + STEP_TERMS, "right")) - 1
+        high = min(max(low + 1, min(high, low + STEP_TERMS // len(items))), len(users))
+        a, b = first[low], first[high]
+        mine = np.repeat(np.arange(a, b), count[a:b])
+        pair = np.arange(before[b] - before[a]) + np.repeat(start[a:b] - before[a:b] + before[a], count[a:b])
+        place, size = (user[mine] - low) * len(items) + similar[pair], (high - low) * len(items)
+        weight = np.bincount(place, score[pair], size)
+        total = np.bincount(place, score[pair] * rating[mine], size)
+        based_on = np.bincount(place, minlength=size)
+        weight[((user[a:b] - low) * len(items) + own[a:b])[offered[a:b]]] = 0
+        prediction = np.full(size, -np.inf)
+        np.divide(total, weight, out=prediction, where=weight > 0)
+        prediction = (np.floor(prediction * 1e6 + 0.5) / 1e6).reshape(high - low, -1)
+        least = np.partition(prediction, -min(k, len(items)), axis=1)[:, -min(k, len(items))]
+        place = np.flatnonzero((prediction >= least[:, None]) & (prediction > -np.inf))
+        # Items that tie with the last one are cut by the number of ratings, then by their ids.
+        who, what, prediction, based_on = place // len(items), place % len(items), prediction.ravel()[place], based_on[place]
+        order = np.lexsort((what, -based_on, -prediction, who))
+        who, what, prediction, based_on = (v[order] for v in (who, what, prediction, based_on))
+        best = np.arange(len(who)) - np.searchsorted(who, who) < k
+        yield pa.RecordBatch.from_arrays([pa.array(v[best]) for v in (users[low + who], items[what], prediction, based_on)],
+                                         ["user_id", "item_id", "prediction", "based_on"])
+        low = high
 
 
 def user_history(ratings: DataFrame, titles: DataFrame, user: int) -> DataFrame:
@@ -376,14 +454,7 @@ def _best_items(model: RatingsModel, users: DataFrame, k: int) -> DataFrame:
     items = model.factors.itemFactors
     ship_package(users.sparkSession)
     m, n = (max(1, math.ceil(factors.count() / rows)) for factors, rows in ((users, BLOCK_USERS), (items, BLOCK_ITEMS)))
-
-    def dealt(factors: DataFrame, own: int, others: int, is_user: bool) -> DataFrame:
-        mine, other = F.pmod(F.xxhash64("id"), F.lit(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        placed = factors.select("id", "features", F.lit(is_user).alias("is_user"), mine.alias("mine"), other.alias("other"))
-        tile = F.col("mine") * n + F.col("other") if is_user else F.col("other") * n + F.col("mine")
-        return placed.select("id", "features", "is_user", tile.alias("tile"))
-
-    tiles = dealt(users, m, n, True).union(dealt(items, n, m, False)).repartitionById(m * n, F.col("tile")).drop("tile")
+    tiles = _tiles(users.select("id", "features"), items.select("id", "features"), m, n)
     best = tiles.mapInArrow(lambda batches: _best_of_tile(batches, k), "user_id int, item_id int, rating float")
     ranked = ranked_within(best, ["user_id"], [F.desc("rating"), "item_id"], k)
     return _with_ids(ranked.select("user_id", "rank", "item_id", F.col("rating").cast("double").alias("prediction")), model)
