@@ -73,6 +73,23 @@ def test_finished_spool_files_are_archived(spark, tmp_path):
     assert archived == {"f0.log", "f1.log", "f2.log", "f3.log", "f4.log", "later.log"}
 
 
+def test_spool_files_are_parsed_once_for_all_outputs(spark, tmp_path, monkeypatch):
+    """Lines made up for this test, one of them broken on purpose."""
+    (tmp_path / "spool").mkdir()
+    (tmp_path / "spool" / "a.log").write_text("1,one\nx,broken\n2,\n")
+    plans, wrap = [], sinks.wrap_json_envelope
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        return wrap(df, name)
+
+    monkeypatch.setattr(sinks, "wrap_json_envelope", watched)
+    found = jobs.spool_to_archive_job(spark, str(tmp_path / "spool"), "id bigint, name string", str(tmp_path / "work"))
+    assert {tuple(row) for row in found.collect()} == {(1, "one"), (2, None)}
+    assert [row.value for row in spark.read.option("recursiveFileLookup", "true").text(str(tmp_path / "work" / "errors")).collect()] == ["x,broken"]
+    assert plans and all("InMemoryRelation" in plan for plan in plans)
+
+
 def test_last_batch_id_of_a_missing_folder(spark, tmp_path):
     assert sinks.last_batch_id(spark, str(tmp_path / "none")) is None
 
