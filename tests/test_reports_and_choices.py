@@ -152,6 +152,26 @@ def test_factorization_takes_ids_of_any_size(spark, tmp_path):
     assert spark.read.parquet(f"{path}/user_ids").count() == ALSModel.load(path).userFactors.count() == 25
 
 
+def ratings_from(spark, folder, first: int) -> str:
+    """Write ratings and titles whose user and item ids start at ``first``."""
+    draw = random.Random(6)
+    rows = [(first + u, first + i, draw.randrange(1, 6), t) for u in range(25) for t, i in enumerate(draw.sample(range(40), 30))]
+    spark.createDataFrame(rows, "user_id long, item_id long, rating int, ts long").write.parquet(f"{folder}/ratings.parquet")
+    titles = [(first + i, f"Title {i}") for i in range(39)]
+    spark.createDataFrame(titles, "item_id long, title string").write.parquet(f"{folder}/titles.parquet")
+    return str(folder)
+
+
+def test_titles_are_recommended_alike_under_ids_of_any_size(spark, tmp_path):
+    found = []
+    for first in (1, 10 ** 12):
+        rows = recommend.als_recommend_titles(spark, ratings_from(spark, tmp_path / str(first), first), first).orderBy("rank").collect()
+        assert [(r.user_id, r["rank"]) for r in rows] == [(first, n) for n in range(1, 11)]
+        assert all(r.title == (f"Title {r.item_id - first}" if r.item_id - first < 39 else None) for r in rows)
+        found.append({r.item_id - first: r.prediction for r in rows})
+    assert found[0] == pytest.approx(found[1], rel=1e-4) and len(found[0]) == 10
+
+
 @pytest.mark.parametrize("hot_rows", [7, 10_000])
 def test_pairs_of_a_hot_user_are_exact(spark, hot_rows):
     """One user has most rows, repeated ones among them; chunks of any size give the same pairs."""
