@@ -172,6 +172,12 @@ def test_titles_are_recommended_alike_under_ids_of_any_size(spark, tmp_path):
     assert found[0] == pytest.approx(found[1], rel=1e-4) and len(found[0]) == 10
 
 
+def test_held_out_errors_are_alike_under_ids_of_any_size(spark, tmp_path):
+    small, large = (recommend.als_holdout_rmse(spark, ratings_from(spark, tmp_path / str(first), first)).first() for first in (1, 10 ** 12))
+    assert (small.test_rows, small.scored_rows) == (large.test_rows, large.scored_rows) == (250, 250)
+    assert small.asDict() == pytest.approx(large.asDict(), rel=1e-4)
+
+
 @pytest.mark.parametrize("hot_rows", [7, 10_000])
 def test_pairs_of_a_hot_user_are_exact(spark, hot_rows):
     """One user has most rows, repeated ones among them; chunks of any size give the same pairs."""
