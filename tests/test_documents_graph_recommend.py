@@ -2,6 +2,7 @@ import json
 import math
 import random
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -275,6 +276,26 @@ def test_similarities_above_limits_from_compressed_ratings(spark, monkeypatch):
     assert len(pieces) == 2 and sum(map(len, pieces)) < 8 * many.num_rows
 
 
+def test_sums_of_pairs_do_not_depend_on_how_densely_items_are_rated(monkeypatch):
+    """Few keys are summed up in place and scattered ones after a sort, with the same results."""
+    keys = np.array([4, 1, 4, 9, 1, 4])
+    values = [np.ones(6), np.arange(6.0)]
+    expected = [[1, 4, 9], [2, 3, 1], [5, 7, 3]]
+    assert [list(v) for v in rec._sums(keys, values, 10 ** 9)] == expected
+    with monkeypatch.context() as m:
+        m.setattr(np, "argsort", None)
+        assert [list(v) for v in rec._sums(np.tile(keys, 2), [np.tile(v, 2) / 2 for v in values], 10)] == expected
+
+
+def test_similarity_of_the_largest_ratings_missing_ratings_and_repeated_rows(spark):
+    """Sums of squares may pass the range of a long; a missing rating counts as 0, and rows without a user or an item don't count."""
+    top = 2 ** 31 - 1
+    rows = [(u, i, top) for u in range(4) for i in (1, 2)] + [(9, 1, 3), (9, 3, None), (9, 3, None), (8, 4, 3), (8, 5, 4), (8, 5, 4), (None, 1, 5), (None, 2, 5), (8, None, 5)]
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    found = {(x.item1, x.item2): (round(x.score, 9), x.pairs) for x in rec.item_cosine_similarity(r).collect()}
+    assert found == {(1, 2): (1.0, 4), (1, 3): (0.0, 2), (4, 5): (1.0, 2)}
+
+
 @pytest.mark.parametrize("first_id", [0, 10 ** 12])
 def test_every_user_gets_the_items_with_the_best_predictions(spark, monkeypatch, first_id):
     """Blocks of any size give each user the best of all items, under the ids of the ratings."""

Sum up co-ratings in place instead of sorting them

Symptom: similar_titles_all spent most of its CPU time on pairs of ratings, which grow faster than the ratings.
Evidence: Over 2,452,666 ratings, 21 of 25 CPU seconds went to Python tasks that sorted co-ratings and looked up both ratings of every pair, although 78% of the co-ratings belong to item pairs with 50 or fewer.
Fix: Each rating meets only larger items of its user. Pairs are counted by their place in a table of items, and only those above the limit get their ratings looked up; sorting is left for thinly rated items. Steps are smaller, and sums no longer overflow with very large ratings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1311 -> 492 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 11532 -> 4862 s, shuffle 11.03 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -31,8 +31,8 @@ BLOCK_ROWS = 4_000_000
 # Ratings that are cut into pieces at once.
 PIECE_ROWS = 1_000_000
 # Co-ratings that a tile holds in memory at once, and bins in which they are counted first.
-STEP_PAIRS = 2_000_000
-BINS = 2 ** 20
+STEP_PAIRS = 500_000
+BINS = 2 ** 18
 
 # Users and items of one tile of predictions, and predictions that it holds in memory at once.
 BLOCK_USERS = 10_000
@@ -80,8 +80,15 @@ def co_ratings(ratings: DataFrame, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
             .select("item1", "item2", "x", "y"))
 
 
-def _sums(keys: np.ndarray, values: list[np.ndarray]) -> list[np.ndarray]:
-    """The distinct keys in order, and the sum of each array of values for every key."""
+def _sums(keys: np.ndarray, values: list[np.ndarray], size: int) -> list[np.ndarray]:
+    """The distinct keys in order, and the sum of each array of values for every key.
+
+    Keys lie below ``size``, and the first values are above 0.  Only keys that are few for their range are sorted.
+    """
+    if size <= len(keys):
+        sums = [np.bincount(keys, v, size) for v in values]
+        found = np.flatnonzero(sums[0])
+        return [found, *(v[found] for v in sums)]
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -130,51 +137,62 @@ def _tile_similarity(batches: Iterator[pa.RecordBatch], min_score: float = -math
         return
     user, item, rating, smaller, larger = (np.concatenate(c) for c in zip(*held))
     del held
-    items, item = np.unique(item, return_inverse=True)
     a, b = np.flatnonzero(smaller), np.flatnonzero(larger)
     if not len(a) or not len(b):
         return
-    a, b = a[np.argsort(item[a])], b[np.argsort(user[b])]
-    users, starts, counts = np.unique(user[b], return_index=True, return_counts=True)
-    place = np.minimum(np.searchsorted(users, user[a]), len(users) - 1)
-    met = users[place] == user[a]
-    a, start, count = a[met], starts[place[met]], counts[place[met]]
+    user = np.unique(user, return_inverse=True)[1]
+    items, item = np.unique(item, return_inverse=True)
+    # Each rating meets those of its user for larger items: a run of ``count`` ratings from ``start`` on.
+    place = user * len(items) + item
+    b = b[np.argsort(place[b], kind="stable")]
+    start = np.searchsorted(place[b], place[a], "right")
+    count = np.searchsorted(place[b], np.arange(1, user.max() + 2) * len(items))[user[a]] - start
+    order = np.argsort(item[a], kind="stable")
+    order = order[count[order] > 0]
+    a, start, count = a[order], start[order], count[order]
+    rating = rating.astype(float)
     item1, x, item2, y = item[a], rating[a], item[b], rating[b]
+    del user, item, rating, smaller, larger, place, a, b, order
+    least, width = item2.min(), item2.max() - item2.min() + 1
+    item2 -= least
     before = np.concatenate([[0], np.cumsum(count)])
-    low, open_sums = 0, None
-    while low < len(a):
-        high = max(low + 1, int(np.searchsorted(before, before[low] + STEP_PAIRS, "right")) - 1)
-        if high < len(a) and item1[high] != item1[low]:
+    high, open_sums = 0, None
+    while high < len(item1):
+        low, high = high, max(high + 1, int(np.searchsorted(before, before[high] + STEP_PAIRS, "right")) - 1)
+        if high < len(item1) and item1[high] != item1[low]:
             # A step ends between two items, unless one item alone is too large for it.
             high = int(np.searchsorted(item1, item1[high]))
+        goes_on = high < len(item1) and item1[high] == item1[low]
         n = count[low:high]
-        mine = np.repeat(np.arange(low, high), n)
-        other = np.arange(before[high] - before[low]) + np.repeat(start[low:high] - before[low:high] + before[low], n)
-        first, second = item1[mine], item2[other]
-        keys = first * len(items) + second
-        kept = first < second
-        if min_pairs and (low == 0 or item1[low - 1] != item1[low]) and (high == len(a) or item1[high - 1] != item1[high]):
+        other = np.repeat(start[low:high] - before[low:high] + before[low], n)
+        other += np.arange(len(other))
+        keys = item2[other]
+        keys += np.repeat((item1[low:high] - item1[low]) * width, n)
+        size = int((item1[high - 1] - item1[low] + 1) * width)
+        xs = np.repeat(x[low:high], n)
+        if min_pairs and not open_sums and not goes_on:
             # All co-ratings of a pair lie in one bin, so those in bins with too few belong to no pair above the limit.
-            bins = keys & (BINS - 1)
-            kept &= (np.bincount(bins, minlength=BINS) > min_pairs)[bins]
-        if not kept.all():
-            keys, mine, other = keys[kept], mine[kept], other[kept]
-        xs, ys = x[mine], y[other]
-        found = _sums(keys, [xs * ys, xs * xs, ys * ys, np.ones(len(keys), np.int64)])
+            bins = keys if size <= len(keys) else keys & (BINS - 1)
+            enough = np.bincount(bins) > min_pairs
+            if not enough.any():
+                continue
+            kept = np.flatnonzero(enough[bins])
+            keys, xs, other = keys[kept], xs[kept], other[kept]
+        ys = y[other]
+        found = _sums(keys, [np.ones(len(keys)), xs * ys, xs * xs, ys * ys], size)
         if open_sums:
             found = [np.concatenate(both) for both in zip(open_sums, found)]
-            found = _sums(found[0], found[1:])
-        # The last item may go on in the next step.
-        done = len(found[0]) if high == len(a) else int(np.searchsorted(found[0], item1[high] * len(items)))
-        open_sums = [v[done:] for v in found]
-        keys, sxy, sxx, syy, pairs = (v[:done] for v in found)
-        norms = np.sqrt(sxx.astype(float)) * np.sqrt(syy.astype(float))
+            found = _sums(found[0], found[1:], size)
+        open_sums = found if goes_on else None
+        if goes_on:
+            continue
+        keys, pairs, sxy, sxx, syy = found
+        norms = np.sqrt(sxx) * np.sqrt(syy)
         score = np.divide(sxy, norms, out=np.zeros(len(keys)), where=norms != 0)
         above = (score > min_score) & (pairs > min_pairs)
-        keys, score, pairs = keys[above], score[above], pairs[above]
-        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (items[keys // len(items)], items[keys % len(items)], score, pairs)],
+        keys, score, pairs = keys[above], score[above], pairs[above].astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (items[item1[low] + keys // width], items[least + keys % width], score, pairs)],
                                          ["item1", "item2", "score", "pairs"])
-        low = high
 
 
 def item_cosine_similarity(ratings: DataFrame, tile_pairs: int = TILE_PAIRS, min_score: float = -math.inf, min_pairs: int = 0) -> DataFrame:
