@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.oracle import assert_same_rows
@@ -117,3 +118,21 @@ def test_unrated_items_are_found_without_shuffling_every_candidate(spark, monkey
     for name, value in (("TILE_TERMS", 50_000), ("BLOCK_SIMILAR", 1_000), ("STEP_TERMS", 100)):
         monkeypatch.setattr(rec, name, value)
     assert {(x.user_id, x["rank"]): (x.item_id, x.prediction, x.based_on) for x in rec.recommend_unrated(r, pairs).collect()} == expected
+
+
+def test_many_items_with_the_best_prediction_are_not_all_put_in_order(monkeypatch):
+    """Where most items tie, those based on the most ratings are picked out first; users with few or no candidates keep what they have."""
+    items = range(100, 1100)
+    similar = [(i, rated, 1.0) for i in items for rated in range(1 + i % 5)]
+    rated = [(1, item, 5.0) for item in range(5)] + [(2, 0, 3.0), (2, 100, 1.0), (3, 7, 4.0)]
+    rows = [(*r, True) for r in rated] + [(*s, False) for s in similar if s[0] < 1099]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["id", "item_id", "value", "is_user"])
+    ordered, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: ordered.append(len(keys[0])) or lexsort(keys))
+    for k in (3, 2000):
+        found = [tuple(row.values()) for out in rec._unrated_of_tile(iter([batch]), k) for row in out.to_pylist()]
+        first = sorted((-(1 + i % 5), i) for i in items if i < 1099)[:k]
+        second = [i for i in items if 100 < i < 1099][:k]
+        assert found == [(1, i, 5.0, -n) for n, i in first] + [(2, i, 3.0, 1) for i in second]
+        if k == 3:
+            assert sum(ordered) < 1300

Pick tied recommendations out before putting them in order

Symptom: recommend_unrated_titles took much CPU time for its size, most of it in Python.
Evidence: Over 2,452,666 ratings, 12.6 million items tied with the last recommendation of their user and were all sorted to return 250,000 rows, a third of that task's CPU time; scores and ratings of every term were also looked up twice.
Fix: Of the items that tie, those based on the most ratings are picked out first, so few are sorted. Each term is looked up once, in smaller steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1747 -> 524 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 54 -> 10 s, peak JVM execution memory of a task 43 -> 43 MB; at 6 GB of input CPU 15201 -> 4648 s, shuffle 11.03 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -43,7 +43,7 @@ STEP_SCORES = 10_000_000
 # and terms or predictions that it holds in memory at once.
 TILE_TERMS = 200_000_000
 BLOCK_SIMILAR = 2_000_000
-STEP_TERMS = 2_000_000
+STEP_TERMS = 500_000
 
 # A user with more rating rows than this is split into chunks of about this many rows for
 # the pair self-join, so one task handles at most about this many squared pairs.
@@ -332,18 +332,26 @@ def _unrated_of_tile(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.R
         high = int(np.searchsorted(before[first], before[first[low]] + STEP_TERMS, "right")) - 1
         high = min(max(low + 1, min(high, low + STEP_TERMS // len(items))), len(users))
         a, b = first[low], first[high]
-        mine = np.repeat(np.arange(a, b), count[a:b])
-        pair = np.arange(before[b] - before[a]) + np.repeat(start[a:b] - before[a:b] + before[a], count[a:b])
-        place, size = (user[mine] - low) * len(items) + similar[pair], (high - low) * len(items)
-        weight = np.bincount(place, score[pair], size)
-        total = np.bincount(place, score[pair] * rating[mine], size)
+        n, row, size = count[a:b], (user[a:b] - low) * len(items), (high - low) * len(items)
+        pair = np.repeat(start[a:b] - before[a:b] + before[a], n)
+        pair += np.arange(len(pair))
+        place = similar[pair]
+        place += np.repeat(row, n)
+        term = score[pair]
+        weight = np.bincount(place, term, size)
+        term *= np.repeat(rating[a:b], n)
+        total = np.bincount(place, term, size)
         based_on = np.bincount(place, minlength=size)
-        weight[((user[a:b] - low) * len(items) + own[a:b])[offered[a:b]]] = 0
+        weight[(row + own[a:b])[offered[a:b]]] = 0
         prediction = np.full(size, -np.inf)
         np.divide(total, weight, out=prediction, where=weight > 0)
         prediction = (np.floor(prediction * 1e6 + 0.5) / 1e6).reshape(high - low, -1)
-        least = np.partition(prediction, -min(k, len(items)), axis=1)[:, -min(k, len(items))]
-        place = np.flatnonzero((prediction >= least[:, None]) & (prediction > -np.inf))
+        best_k = -min(k, len(items))
+        least = np.partition(prediction, best_k, axis=1)[:, best_k, None]
+        # Very many items may tie with the last one; at most k of them are wanted, those based on the most ratings.
+        tied = np.where(prediction == least, based_on.reshape(prediction.shape), 0)
+        wanted = (prediction > least) | (tied >= np.maximum(np.partition(tied, best_k, axis=1)[:, best_k, None], 1))
+        place = np.flatnonzero(wanted & (prediction > -np.inf))
         # Items that tie with the last one are cut by the number of ratings, then by their ids.
         who, what, prediction, based_on = place // len(items), place % len(items), prediction.ravel()[place], based_on[place]
         order = np.lexsort((what, -based_on, -prediction, who))
