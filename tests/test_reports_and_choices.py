@@ -31,6 +31,27 @@ def test_traffic_counts_late_lines_in_their_own_hour(spark, tmp_path):
     assert again == {"2024-03-02 02:00:00": (4, 1, 20), "2024-03-04 18:00:00": (1, 0, 10), "None": (3, 0, 20)}
 
 
+def test_small_log_files_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
+    """Made-up log files: tasks take many small ones each, every line counts, and the session keeps its settings."""
+    logs, started, write = tmp_path / "logs", [], sinks.write_batches
+    logs.mkdir()
+    for n in range(100):
+        (logs / f"{n}.log").write_text(log_line(f"01/Mar/2024:{n % 24:02}:00:00 +0000") + "\n")
+    monkeypatch.setattr(sinks, "write_batches", lambda *args, **kwargs: started.append(write(*args, **kwargs)) or started[-1])
+    keys = ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
+    before = [spark.conf.get(key) for key in keys]
+    spark.conf.set(keys[1], "8m")
+    try:
+        out = jobs.traffic_by_hour_job(spark, str(logs), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(keys[0]) == before[0]
+        assert sum(r.requests for r in out.collect()) == 100
+    finally:
+        spark.conf.set(keys[1], before[1])
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(str(started[0].runId)) for s in status.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def write_posts(spark, folder, texts):
     """Made-up posts as one file of topic records."""
     rows = [(None, f'{{"text": "{t}"}}'.encode(), "posts", 0, i, None) for i, t in enumerate(texts)]
