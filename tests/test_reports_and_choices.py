@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from tributary.functions.logs import size_of, status_of
 from tributary.operators import recommend as rec
 from tributary.plans import recommend, warehouse
 from tributary.sources.sinks import exported_files, export_partitioned, files_read
@@ -52,6 +53,14 @@ def test_small_log_files_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
     assert max(s.numTasks for s in stages if s) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_numbers_missing_from_a_log_line_are_null(spark):
+    """Made-up lines: complete, without a size, with numbers too large or written with zeros, cut off, empty, and missing."""
+    lines = {'a "GET /" 200 15': (200, 15), 'a "GET /" 304 -': (304, None), 'a "GET /" 200 99999999999': (200, None), 'a "GET /" 007 0012': (7, 12),
+             "cut off": (None, None), "": (None, None), None: (None, None)}
+    rows = spark.createDataFrame([(line,) for line in lines], "value string").select("value", status_of(F.col("value")), size_of(F.col("value")))
+    assert {row[0]: tuple(row[1:]) for row in rows.collect()} == lines
+
+
 def write_posts(spark, folder, texts):
     """Made-up posts as one file of topic records."""
     rows = [(None, f'{{"text": "{t}"}}'.encode(), "posts", 0, i, None) for i, t in enumerate(texts)]

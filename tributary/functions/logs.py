@@ -20,14 +20,19 @@ INSTANT_PATTERN = (r"\[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec
                    r":\d{2}:\d{2}:\d{2} [+-]\d{4})\]")
 
 
+def _number_of(line: Column, pattern: str) -> Column:
+    """The number that a pattern finds, or null.  Casting '' would give null as well, by way of an exception for every line."""
+    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit("")).try_cast("int")
+
+
 def status_of(line: Column) -> Column:
     """HTTP status: the first three-digit run between white space, or null."""
-    return F.regexp_extract(line, STATUS_PATTERN, 1).try_cast("int")
+    return _number_of(line, STATUS_PATTERN)
 
 
 def size_of(line: Column) -> Column:
     """Bytes sent: digits at the end of the line, or null."""
-    return F.regexp_extract(line, SIZE_PATTERN, 1).try_cast("int")
+    return _number_of(line, SIZE_PATTERN)
 
 
 def time_of(line: Column) -> Column:
